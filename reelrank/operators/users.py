@@ -46,7 +46,8 @@ def favorite_genre(members: DataFrame, current: DataFrame, catalog: DataFrame) -
     counts = _rated_genres(current, catalog).groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("n"), F.min(walk_key).alias("first_seen"))
     best = counts.groupBy("user_id").agg(
-        F.max_by("genre", F.struct("n", "first_seen")).alias("favorite_genre"))
+        F.max(F.struct("n", "first_seen", "genre")).alias("_best")).select(
+        "user_id", F.col("_best.genre").alias("favorite_genre"))
     return members.select("user_id").join(best, "user_id", "left").select(
         "user_id", F.coalesce("favorite_genre", F.lit(NO_FAVORITE)).alias("favorite_genre"))
 
