@@ -52,10 +52,11 @@ def cold_start_rows(cold: DataFrame, pool: Column, seed: int = SEED, score: floa
     The order is a seeded md5 of (seed, query, movie): it varies between queries and
     repeats for the same query and seed. Pure per-row expressions, no join.
     """
-    shuffled = F.array_sort(F.transform(pool, lambda m: F.struct(
+    with_pool = cold.filter(F.col("k") >= 1).select("query_id", "k", pool.alias("_pool"))
+    shuffled = F.array_sort(F.transform("_pool", lambda m: F.struct(
         F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("query_id").cast("string"), m.cast("string"))).alias("h"),
         m.alias("movie_id"))))
-    picked = cold.filter(F.col("k") >= 1).select("query_id", F.slice(shuffled, 1, F.col("k")).alias("_p"))
+    picked = with_pool.select("query_id", F.slice(shuffled, 1, F.col("k")).alias("_p"))
     return picked.select("query_id", F.posexplode("_p").alias("_pos", "_m")).select(
         "query_id", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_m.movie_id").alias("movie_id"),
         F.lit(score).alias("score"))
@@ -96,11 +97,11 @@ def enrich_and_filter(recs: DataFrame, key: str, catalog: DataFrame, wanted: Dat
     filter (an empty filter keeps all), then keep the first k in rank order."""
     cat = catalog.select("movie_id", "title", "genres")
     kept = recs.join(cat, "movie_id", "inner").join(wanted, key, "left")
+    limit = F.lit(k) if isinstance(k, int) else k
     w = F.coalesce(F.col("wanted_genres"), F.array().cast("array<string>"))
     kept = kept.filter((F.size(w) == 0) | F.arrays_overlap("genres", w))
     order = Window.partitionBy(key).orderBy("rank")
     ranked = kept.withColumn("_r", F.row_number().over(order))
-    limit = F.lit(k) if isinstance(k, int) else k
     return ranked.filter(F.col("_r") <= limit).select(
         key, F.col("_r").cast("int").alias("rank"), "movie_id", "score", "title", "genres", "source")
 
