@@ -86,6 +86,24 @@ FROM ids LEFT JOIN c USING (movie_id)
 WHERE ids.movie_id IS NOT NULL
 """
 
+# Current app ratings: the last valid event per (user, movie) by (rated_at, seq).
+_APP_STATS_SQL = """
+SELECT movie_id, avg(rating) AS average_rating, count(*) AS total_ratings FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, seq DESC) AS rn
+  FROM rating_events
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+    AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)) t
+WHERE rn = 1 GROUP BY movie_id
+"""
+
+CATALOG_WITH_APP_AVERAGES_SQL = f"""
+WITH c AS ({IMPORTED_CATALOG_SQL}), s AS ({_APP_STATS_SQL})
+SELECT c.movie_id, c.title, c.genres, c.release_year,
+       coalesce(s.average_rating, c.average_rating) AS average_rating,
+       coalesce(s.total_ratings, c.total_ratings) AS total_ratings, c.created_at
+FROM c LEFT JOIN s USING (movie_id)
+"""
+
 # The search term the registered search job uses.
 DEFAULT_TERM = "the"
 
