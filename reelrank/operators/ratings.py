@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from reelrank.functions import ratings as rules
 from reelrank.functions.vectors import unit_hash
+from reelrank.session import ensure_checkpoint_dir
 
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "seq"]
 
@@ -125,6 +126,7 @@ def rank_within(df: DataFrame, group: str, order: list, out: str = "rank") -> Da
     """
     order_cols = [group] + list(order)
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sorted_rows = (df.repartitionByRange(n, *order_cols)
                    .sortWithinPartitions(*order_cols)

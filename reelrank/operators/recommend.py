@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelrank.functions import vectors
 from reelrank.operators import factors as fx
 from reelrank.operators import scoring
 
@@ -107,36 +108,40 @@ def enrich_and_filter(recs: DataFrame, key: str, catalog: DataFrame, wanted: Dat
 
 
 def member_tiers(members: DataFrame, likes: DataFrame, movie_factors: DataFrame,
-                 user_factors: DataFrame, stand_in: int = STAND_IN_USER) -> DataFrame:
-    """Per member: n_liked, n_matched, source and the scoring vector (profiles only).
+                 user_factors: DataFrame, stand_in: int = STAND_IN_USER,
+                 rank: int = fx.MODEL_RANK) -> DataFrame:
+    """Per member: n_liked, n_matched, source, the taste vector and the liked ids.
 
     'profile' when some like has a usable vector; 'cold_start' when likes exist but
     none has one; with no likes, 'stand_in' when the stand-in user has a valid
-    vector, else 'cold_start'.
+    vector, else 'cold_start'. Counts, the mean vector and the exclusion list come
+    from one aggregation over likes left-joined to usable vectors (likes are unique
+    per user and movie, so no de-duplication is needed).
     """
-    n_liked = likes.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("n_liked"))
-    prof = fx.taste_profiles(likes, movie_factors, "user_id")
+    vecs = fx.usable(movie_factors, rank).select(F.col("id").alias("movie_id"), "features")
+    per_user = likes.select("user_id", "movie_id").join(vecs, "movie_id", "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_liked"),
+        F.count("features").cast("int").alias("n_matched"),
+        vectors.mean_vector(F.col("features"), rank).alias("profile"),
+        F.collect_list("movie_id").alias("exclude"))
     has_stand_in = user_factors.filter(F.col("id") == stand_in).select(
         (F.count(F.lit(1)) > 0).alias("h")).scalar()
-    t = (members.select("user_id").join(n_liked, "user_id", "left").join(prof, "user_id", "left")
+    t = (members.select("user_id").join(per_user, "user_id", "left")
          .select("user_id", F.coalesce("n_liked", F.lit(0)).alias("n_liked"),
-                 F.coalesce("n_matched", F.lit(0)).alias("n_matched"), "profile"))
+                 F.coalesce("n_matched", F.lit(0)).alias("n_matched"), "profile", "exclude"))
     source = (F.when(F.col("n_matched") > 0, "profile")
               .when(F.col("n_liked") > 0, "cold_start")
               .when(has_stand_in, "stand_in").otherwise("cold_start"))
     return t.withColumn("source", source)
 
 
-def _member_candidates(tiers: DataFrame, likes: DataFrame, user_factors: DataFrame,
-                       movie_factors: DataFrame, fetch: int, stand_in: int,
-                       n_members: int | None, n_movies: int | None, scorer) -> DataFrame:
+def _member_candidates(tiers: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, fetch: int,
+                       stand_in: int, n_members: int | None, n_movies: int | None, scorer) -> DataFrame:
     """Over-fetched, ranked candidates per member from the three tiers."""
     items = movie_factors.select(F.col("id").alias("movie_id"), "features")
-    liked_ids = likes.groupBy("user_id").agg(F.collect_list("movie_id").alias("exclude"))
-    prof_q = (tiers.filter(F.col("source") == "profile").join(liked_ids, "user_id", "left")
-              .select(F.col("user_id").alias("query_id"), F.col("profile").alias("vector"),
-                      F.lit(fetch).alias("k"),
-                      F.coalesce("exclude", F.array().cast("array<bigint>")).alias("exclude")))
+    prof_q = tiers.filter(F.col("source") == "profile").select(
+        F.col("user_id").alias("query_id"), F.col("profile").alias("vector"), F.lit(fetch).alias("k"),
+        F.coalesce("exclude", F.array().cast("array<bigint>")).alias("exclude"))
     prof_rows = scorer(prof_q, items, n_members, n_movies).withColumn("source", F.lit("profile"))
 
     # The stand-in user's list is the same for every member without likes: score it
@@ -147,7 +152,8 @@ def _member_candidates(tiers: DataFrame, likes: DataFrame, user_factors: DataFra
     stand_list = scoring.top_k_dot(stand_q, items, n_queries=1, n_items=n_movies).agg(
         F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score"))).alias("l")).scalar()
     stand_rows = (tiers.filter(F.col("source") == "stand_in")
-                  .select(F.col("user_id").alias("query_id"), F.explode(stand_list).alias("_s"))
+                  .select(F.col("user_id").alias("query_id"), stand_list.alias("_l"))
+                  .select("query_id", F.explode("_l").alias("_s"))
                   .select("query_id", F.col("_s.rank").cast("int").alias("rank"), "_s.movie_id", "_s.score")
                   .withColumn("source", F.lit("stand_in")))
 
@@ -172,6 +178,6 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
     The filter runs after the over-fetch cut, so short or empty lists are expected.
     """
     tiers = member_tiers(members, likes, movie_factors, user_factors, stand_in)
-    cands = _member_candidates(tiers, likes, user_factors, movie_factors, k * overfetch, stand_in,
+    cands = _member_candidates(tiers, user_factors, movie_factors, k * overfetch, stand_in,
                                n_members, n_movies, scorer)
     return enrich_and_filter(cands, "user_id", catalog, wanted, k)

@@ -24,10 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Rows of one scoring task. 1024 x 8192 doubles is 64 MiB of scores at most, and
-# the task works through it 256 queries at a time.
+# Rows of one scoring group: 256 queries x 8192 movies is 16 MiB of scores, worked
+# through 256 queries at a time. Small query chunks keep every core busy even when
+# the query table is small; the movie block bounds memory when the catalog is large.
 QUERY_CHUNK = 1024
 ITEM_BLOCK = 8192
+# Upper bound on the scoring shuffle's partitions.
+MAX_SCORING_PARTITIONS = 4096
 _SUB_BATCH = 256
 
 SCORED_SCHEMA = "query_id long, rank int, movie_id long, score double"
@@ -132,17 +135,24 @@ def top_k_dot(queries: DataFrame, items: DataFrame, *, digits: int | None = 4,
     n_chunks = _blocks(n_queries, query_chunk)
     n_blocks = _blocks(n_items, item_block)
     q = queries.select(*qcols,
-                       F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).alias("_qc"),
+                       F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).cast("int").alias("_qc"),
                        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_ib"))
     it = items.select("movie_id", "features",
-                      F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).alias("_ib"),
+                      F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).cast("int").alias("_ib"),
                       F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_qc"))
-    return _score_and_merge(q, it, digits, has_exclude, queries, merge=n_blocks > 1)
+    return _score_and_merge(q, it, digits, has_exclude, queries, merge=n_blocks > 1,
+                            n_groups=n_chunks * n_blocks)
 
 
 def _score_and_merge(q: DataFrame, it: DataFrame, digits, has_exclude, queries: DataFrame,
-                     merge: bool) -> DataFrame:
+                     merge: bool, n_groups: int | None = None) -> DataFrame:
     scorer = _make_block_scorer(digits, has_exclude)
+    if n_groups:
+        # Scoring is compute-heavy for its data size: pin one partition per group so
+        # adaptive coalescing does not fold the groups into a single task.
+        n = max(1, min(n_groups, MAX_SCORING_PARTITIONS))
+        q = q.repartition(n, "_qc", "_ib")
+        it = it.repartition(n, "_qc", "_ib")
     scored = (q.groupBy("_qc", "_ib").cogroup(it.groupBy("_qc", "_ib"))
               .applyInPandas(scorer, SCORED_SCHEMA))
     if not merge:
@@ -156,7 +166,7 @@ def _score_and_merge(q: DataFrame, it: DataFrame, digits, has_exclude, queries:
 
 
 def top_k_dot_probed(queries: DataFrame, items: DataFrame, *, digits: int | None = 4,
-                     n_queries: int, query_chunk: int = QUERY_CHUNK) -> DataFrame:
+                     n_queries: int, n_blocks: int, query_chunk: int = QUERY_CHUNK) -> DataFrame:
     """Top-k over only the movie blocks each query chooses to probe.
 
     queries carry `probe` array<int> of block ids; items carry `_ib`, their block.
@@ -166,8 +176,9 @@ def top_k_dot_probed(queries: DataFrame, items: DataFrame, *, digits: int | None
     qcols = ["query_id", "vector", "k"] + (["exclude"] if has_exclude else [])
     queries = queries.filter(F.col("k") >= 1)
     n_chunks = _blocks(n_queries, query_chunk)
-    q = queries.select(*qcols, F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).alias("_qc"),
+    q = queries.select(*qcols, F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).cast("int").alias("_qc"),
                        F.explode("probe").alias("_ib"))
-    it = items.select("movie_id", "features", "_ib",
+    it = items.select("movie_id", "features", F.col("_ib").cast("int"),
                       F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_qc"))
-    return _score_and_merge(q, it, digits, has_exclude, queries.select(*qcols), merge=True)
+    return _score_and_merge(q, it, digits, has_exclude, queries.select(*qcols), merge=True,
+                            n_groups=n_chunks * n_blocks)

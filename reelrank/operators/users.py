@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import numeric, text
+from reelrank.session import ensure_checkpoint_dir
 
 NO_FAVORITE = "N/A"
 
@@ -118,6 +119,7 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
     Returns one row per attempt: seq, username, email, preferences, requested_at,
     accepted, reject_reason.
     """
+    ensure_checkpoint_dir(signups.sparkSession)
     norm = normalise_signups(signups)
     complete = (F.col("username").isNotNull() & (F.col("username") != "")
                 & F.col("email").isNotNull() & (F.col("email") != ""))

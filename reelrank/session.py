@@ -29,22 +29,38 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
+    if checkpoint_dir and not _configured_dir(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     ensure_checkpoint_dir(spark)
     return spark
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not path:
+        try:
+            path = spark.conf.get(CHECKPOINT_CONF, None)
+        except Exception:
+            path = None
+    return path or spark.sparkContext.getCheckpointDir()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder and register it with the SparkContext.
 
-    The folder comes from the session setting `spark.checkpoint.dir`; jobs that need
-    to cut lineage or keep streaming state write only below it.
+    The folder comes from the session setting `spark.checkpoint.dir` (or one already
+    registered on the SparkContext); jobs that cut lineage or keep streaming state
+    write only below it. A local-mode session without one gets a fresh temporary
+    folder; on a cluster the setting is required, since executors must share it.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    path = _configured_dir(spark)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="reelrank-checkpoint-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -52,7 +68,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of `job`."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+    ensure_checkpoint_dir(spark)
+    base = (spark.sparkContext.getCheckpointDir() or ensure_checkpoint_dir(spark)).rstrip("/")
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
