@@ -29,3 +29,17 @@ def test_matches_sql(spark, medium, duck_medium, mod, name):
     got = getattr(mod, name)(spark, medium).toPandas()
     want = duck_medium.sql(getattr(mod, name.upper() + "_SQL")).df()
     assert_same(got, want)
+
+
+STREAMS = ["stream_rating_upserts", "stream_rating_quarantine", "stream_item_averages", "stream_user_rating_stats",
+           "stream_recent_ratings", "stream_liked_profiles", "stream_recommendation_refresh",
+           "stream_user_registration", "stream_preference_merge"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_matches_sql(spark, medium, duck_medium, name):
+    from reelrank.plans import streams
+
+    got = getattr(streams, name)(spark, medium).toPandas()
+    want = duck_medium.sql(getattr(streams, name.upper() + "_SQL")).df()
+    assert_same(got, want[list(got.columns)] if set(want.columns) == set(got.columns) else want)
