@@ -295,3 +295,14 @@ f AS (SELECT cand.*, c.title, c.genres FROM cand JOIN ({IMPORTED_CATALOG_SQL}) c
 o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rank) AS r2 FROM f)
 SELECT user_id, CAST(r2 AS INTEGER) AS rank, movie_id, score, title, genres, source FROM o WHERE r2 <= 10
 """
+
+
+def approx_personalized_recommendations(spark: SparkSession, base: str, probe_fraction: float = 0.5) -> DataFrame:
+    """The recommendation page with candidates from the k-means inverted-file search
+    (exact scores, approximate candidate set); other rules as the exact page."""
+    from reelrank.operators import approx
+
+    def scorer(q, items, n_q, n_i):
+        return approx.approx_top_k(q, items, n_q, n_i, probe_fraction)
+
+    return personalized_recommendations(spark, base, scorer=scorer)
