@@ -53,14 +53,15 @@ def _fixed(spark, base, *names):
     return out
 
 
-def _run(spark, base, job, derive=(), fixed=None, root=None):
+def _run(spark, base, job, derive=(), fixed=None, root=None, max_files=None):
     root = root or scratch_path(spark, job)
-    events = stream_table(spark, base, "rating_events")
+    events = stream_table(spark, base, "rating_events", max_files)
     return ratings_stream.run_rating_stream(spark, events, root, derive, fixed)
 
 
-def stream_rating_upserts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    return _run(spark, base, "stream_rating_upserts", root=root).current.read(spark)
+def stream_rating_upserts(spark: SparkSession, base: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    return _run(spark, base, "stream_rating_upserts", root=root, max_files=max_files).current.read(spark)
 
 
 def stream_rating_quarantine(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -69,8 +70,9 @@ def stream_rating_quarantine(spark: SparkSession, base: str, root: str | None =
     return spark.read.parquet(path).select("seq", "user_id", "movie_id", "rating", "rated_at", "reject_reason")
 
 
-def stream_item_averages(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    state = _run(spark, base, "stream_item_averages", ("movie_sums",), root=root)
+def stream_item_averages(spark: SparkSession, base: str, root: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    state = _run(spark, base, "stream_item_averages", ("movie_sums",), root=root, max_files=max_files)
     return state.movie_sums.read(spark).select(
         "movie_id", (F.col("sum_rating") / F.col("n")).alias("average_rating"), F.col("n").alias("total_ratings"))
 
