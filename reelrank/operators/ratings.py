@@ -25,18 +25,31 @@ def validate_ratings(events: DataFrame) -> DataFrame:
     return events.withColumn("reject_reason", reason).withColumn("valid", F.col("reject_reason").isNull())
 
 
+def latest_order_key(rated_at: str = "rated_at", seq: str = "seq"):
+    """One exact decimal key that orders events by (rated_at, seq).
+
+    micros * 2^64 + (seq + 2^63) fits in decimal(38, 0) and keeps the aggregation a
+    hash aggregate (a struct key would force a sort-based one).
+    """
+    shift = F.expr("CAST('18446744073709551616' AS DECIMAL(38,0))")
+    offset = F.expr("CAST('9223372036854775808' AS DECIMAL(38,0))")
+    return (F.unix_micros(rated_at).cast("decimal(38,0)") * shift
+            + (F.col(seq).cast("decimal(38,0)") + offset))
+
+
 def current_ratings(events: DataFrame) -> DataFrame:
     """Last valid write wins per (user, movie), ordered by (rated_at, seq).
 
     Arrival order is irrelevant, so replays and late events are harmless. The winner
-    is a `max` over a (rated_at, seq, rating) struct: a partial aggregate runs before
-    the shuffle, which bounds what a hot user or a replay storm sends over the network.
+    comes from `max_by` over one decimal ordering key: a partial hash aggregate runs
+    before the shuffle, which bounds what a hot user or a replay storm sends over the
+    network.
     """
     valid = events.filter(rules.is_valid_event(F.col("user_id"), F.col("movie_id"), F.col("rating")))
-    best = valid.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "seq", "rating")).alias("w"))
-    return best.select("user_id", "movie_id", F.col("w.rating").alias("rating"),
-                       F.col("w.rated_at").alias("rated_at"), F.col("w.seq").alias("seq"))
+    keyed = valid.select("user_id", "movie_id", "rating", "rated_at", "seq", latest_order_key().alias("_k"))
+    return keyed.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "_k").alias("rating"), F.max_by("rated_at", "_k").alias("rated_at"),
+        F.max_by("seq", "_k").alias("seq"))
 
 
 def merge_current(current: DataFrame, events: DataFrame) -> DataFrame:

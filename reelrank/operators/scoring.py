@@ -55,44 +55,76 @@ def score_matrix(q: np.ndarray, v: np.ndarray, digits: int | None) -> np.ndarray
     bit-identical to `aggregate(zip_with(...))`; padded zeros add nothing.
     """
     s = np.zeros((q.shape[0], v.shape[0]), dtype=np.float64)
+    tmp = np.empty_like(s)
     for d in range(min(q.shape[1], v.shape[1])):
-        s += q[:, d:d + 1] * v[None, :, d]
+        np.multiply(q[:, d:d + 1], v[None, :, d], out=tmp)
+        s += tmp
     if digits is not None:
         scale = float(10 ** digits)
-        s = np.floor(s * scale + 0.5) / scale
+        s *= scale
+        s += 0.5
+        np.floor(s, out=s)
+        s /= scale
     return s
 
 
+def _exclude(scores: np.ndarray, excl, item_ids: np.ndarray) -> None:
+    """Set the scores of each row's excluded ids to -inf (one vectorised lookup)."""
+    lens = np.fromiter((0 if e is None else len(e) for e in excl), dtype=np.int64, count=len(excl))
+    if not lens.sum():
+        return
+    flat = np.concatenate([np.asarray(e, dtype=np.int64) for e in excl if e is not None and len(e)])
+    rows = np.repeat(np.arange(len(excl)), lens)
+    cols = pd.Index(item_ids).get_indexer(flat)
+    hit = cols >= 0
+    scores[rows[hit], cols[hit]] = -np.inf
+
+
 def _top_rows(qids, kvals, excl, item_ids, scores):
-    """The k best items per query row (score desc, id asc), excluded ids removed."""
+    """The k best items per query row (score desc, id asc), excluded ids removed.
+
+    Items are in ascending id order. A partial selection finds each row's k-th best
+    score; everything above it is taken, and ties at it are filled in id order, so
+    the result equals a full sort without paying for one.
+    """
     if excl is not None:
-        pos = pd.Index(item_ids)
-        for i, ex in enumerate(excl):
-            if ex is not None and len(ex):
-                hit = pos.get_indexer(np.asarray(ex, dtype=np.int64))
-                hit = hit[hit >= 0]
-                if len(hit):
-                    scores[i, hit] = -np.inf
-    kmax = int(kvals.max())
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :kmax]
-    picked = np.take_along_axis(scores, order, axis=1)
-    keep = (np.arange(order.shape[1])[None, :] < kvals[:, None]) & np.isfinite(picked)
-    rows, cols = np.nonzero(keep)
+        _exclude(scores, excl, item_ids)
+    n = scores.shape[1]
+    kmax = int(min(kvals.max(), n))
+    if kmax <= 0:
+        return _empty()
+    if kmax < n:
+        kth = np.partition(scores, n - kmax, axis=1)[:, n - kmax][:, None]
+        above = scores > kth
+        tied = scores == kth
+        need = kmax - above.sum(axis=1, keepdims=True)
+        take = above | (tied & (np.cumsum(tied, axis=1) <= need))
+    else:
+        take = np.ones_like(scores, dtype=bool)
+    rows, cols = np.nonzero(take)
+    vals = scores[rows, cols]
+    order = np.lexsort((cols, -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    starts = np.searchsorted(rows, np.arange(scores.shape[0]))
+    rank = np.arange(len(rows)) - starts[rows] + 1
+    keep = (rank <= kvals[rows]) & np.isfinite(vals)
     return pd.DataFrame({
-        "query_id": np.asarray(qids)[rows],
-        "rank": (cols + 1).astype(np.int32),
-        "movie_id": item_ids[order[rows, cols]],
-        "score": picked[rows, cols],
+        "query_id": np.asarray(qids)[rows[keep]],
+        "rank": rank[keep].astype(np.int32),
+        "movie_id": item_ids[cols[keep]],
+        "score": vals[keep],
     })
 
 
+def _empty() -> pd.DataFrame:
+    return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "rank": pd.Series([], dtype="int32"),
+                         "movie_id": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
+
+
 def _make_block_scorer(digits: int | None, has_exclude: bool):
     def score_block(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if q.empty or items.empty:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"),
-                                 "rank": pd.Series([], dtype="int32"),
-                                 "movie_id": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
+            return _empty()
         items = items.sort_values("movie_id", kind="stable")
         item_ids = items["movie_id"].to_numpy(np.int64)
         v = _matrix(items["features"])
