@@ -306,3 +306,25 @@ def approx_personalized_recommendations(spark: SparkSession, base: str, probe_fr
         return approx.approx_top_k(q, items, n_q, n_i, probe_fraction)
 
     return personalized_recommendations(spark, base, scorer=scorer)
+
+
+def personalized_recommendations_job(spark: SparkSession, base: str, out_dir: str) -> int:
+    """Write every member's list to `out_dir`, replacing the previous lists.
+
+    The table is rewritten whole, so a member whose new list is empty has no rows
+    left from an earlier run. Returns the number of rows written.
+    """
+    personalized_recommendations(spark, base).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir).count()
+
+
+def export_factors_job(spark: SparkSession, base: str, out_dir: str) -> dict:
+    """Write the valid vectors of each side as a headered `id,features` file set
+    (`{out_dir}/user_factors`, `{out_dir}/movie_factors`), replacing an earlier export.
+    A failed write raises."""
+    from reelrank.sources import models as store
+
+    store.export_factors(inputs.user_factors(spark, base), f"{out_dir}/user_factors")
+    store.export_factors(inputs.movie_factors(spark, base), f"{out_dir}/movie_factors")
+    return {side: store.read_factor_csv(spark, f"{out_dir}/{side}_factors", side).count()
+            for side in ("user", "movie")}
