@@ -16,9 +16,11 @@ def parse_titles(raw: DataFrame) -> DataFrame:
     """One row per distinct movie_id with the raw title, display title, year and a
     flag for titles the import would reject (null, or empty once trimmed).
 
-    Repeated catalog rows are exact copies, so dropping duplicates by key is exact.
+    Repeated catalog rows are exact copies, so a whole-row `distinct` is exact; it
+    plans as a hash aggregate (keeping strings through `dropDuplicates` would force a
+    sort-based one).
     """
-    raw = raw.select("movie_id", "title").dropDuplicates(["movie_id"])
+    raw = raw.select("movie_id", "title").distinct()
     shown = text.display_title(F.col("title"))
     return raw.select(
         "movie_id",
@@ -48,7 +50,7 @@ def import_catalog(raw: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]
     marker, rating statistics start at zero and `created_at` is `as_of`. Rows with
     no title after trimming are rejected; `rejected` keeps them with a reason.
     """
-    parsed = _parsed_catalog(raw.dropDuplicates(["movie_id"]))
+    parsed = _parsed_catalog(raw.select("movie_id", "title", "genres").distinct())
     catalog = parsed.filter("has_title").select(
         "movie_id", "title", "genres", "release_year",
         F.lit(0.0).alias("average_rating"), F.lit(0).cast("bigint").alias("total_ratings"),

@@ -43,7 +43,10 @@ def favorite_genre(members: DataFrame, current: DataFrame, catalog: DataFrame) -
     walked newest first and each movie's genres in list order. The first appearance
     is min(-rated_at, position), so the rule is two aggregations with no window.
     """
-    walk_key = F.struct((-F.unix_micros("rated_at")).alias("t"), F.col("pos").alias("p"))
+    # (-rated_at, position) as one exact decimal, so the per-(user, genre) aggregate
+    # stays a hash aggregate: -micros * 2^32 + pos.
+    walk_key = ((-F.unix_micros("rated_at")).cast("decimal(38,0)") * F.lit(4294967296).cast("decimal(38,0)")
+                + F.col("pos").cast("decimal(38,0)"))
     counts = _rated_genres(current, catalog).groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("n"), F.min(walk_key).alias("first_seen"))
     best = counts.groupBy("user_id").agg(
