@@ -37,13 +37,15 @@ def build_index(items: DataFrame, n_items: int, dims: int = 10, seed: int = 42,
     model = KMeans(k=n_clusters, seed=seed, maxIter=8, initMode="random", featuresCol="v",
                    predictionCol="cluster").fit(pts)
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    assigned = model.transform(pts)
-    # Radius and size per cluster: one small aggregate (one row per cluster).
-    centers_col = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in centers])
+    spark = items.sparkSession
+    # Centroids as a small table (about sqrt(n) rows) joined on the cluster id.
+    cen = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)],
+                                "cluster int, center array<double>")
+    assigned = model.transform(pts).join(cen, "cluster")
     dist = F.sqrt(F.aggregate(
-        F.zip_with(vector_to_array("v"), F.element_at(centers_col, F.col("cluster") + 1),
-                   lambda a, b: (a - b) * (a - b)),
+        F.zip_with(vector_to_array("v"), F.col("center"), lambda a, b: (a - b) * (a - b)),
         F.lit(0.0), lambda acc, x: acc + x))
+    # Radius and size per cluster: one small aggregate (one row per cluster).
     per = assigned.groupBy("cluster").agg(F.max(dist).alias("r"), F.count(F.lit(1)).alias("n")).collect()
     radii = np.zeros(len(centers))
     sizes = np.zeros(len(centers), dtype=np.int64)
@@ -52,10 +54,10 @@ def build_index(items: DataFrame, n_items: int, dims: int = 10, seed: int = 42,
         sizes[r["cluster"]] = r["n"]
     n_sub = np.maximum(1, np.ceil(sizes / block)).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(n_sub)[:-1]])
-    sub_col = F.element_at(F.array(*[F.lit(int(x)) for x in n_sub]), F.col("cluster") + 1)
-    off_col = F.element_at(F.array(*[F.lit(int(x)) for x in offsets]), F.col("cluster") + 1)
-    blocked = assigned.select("movie_id", "features",
-                              (off_col + F.pmod(F.xxhash64("movie_id"), sub_col)).cast("int").alias("_ib"))
+    layout = spark.createDataFrame([(i, int(n_sub[i]), int(offsets[i])) for i in range(len(centers))],
+                                   "cluster int, n_sub long, offset long")
+    blocked = assigned.join(layout, "cluster").select(
+        "movie_id", "features", (F.col("offset") + F.pmod(F.xxhash64("movie_id"), F.col("n_sub"))).cast("int").alias("_ib"))
     return blocked, centers, radii, sizes, n_sub, offsets
 
 
