@@ -97,26 +97,37 @@ def _identity_hash(rows: DataFrame, cols: list[str], salt: str, seed: int):
 
 
 def sample_ratings(rows: DataFrame, fraction: float, seed: int = 42,
-                   identity: list[str] | None = None) -> DataFrame:
+                   identity: list[str] | None = None, method: str = "hash") -> DataFrame:
     """Seeded Bernoulli sample without replacement, independent of partitioning.
 
     `rows` must carry `_copy` (see `with_row_identity`) unless `identity` already
     names a unique key. Each row is kept when its portable hash is below `fraction`.
+    `method="random"` uses Spark's own `sample`, which needs no identity but depends
+    on how the rows are partitioned.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
+    if method == "random":
+        return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if method != "hash":
+        raise ValueError(f"unknown sampling method {method!r}")
     cols = identity or [c for c in rows.columns if c != "_copy"]
     return rows.filter(_identity_hash(rows, cols, "sample", seed) < F.lit(fraction))
 
 
 def split_ratings(rows: DataFrame, weights=(0.8, 0.2), seed: int = 42,
-                  identity: list[str] | None = None) -> DataFrame:
+                  identity: list[str] | None = None, method: str = "hash") -> DataFrame:
     """Adds `part` ('train' or 'validation'): each row goes to train independently
     with probability weights[0] / sum(weights), decided by a salted portable hash."""
     w_train, w_val = weights
     if w_train < 0 or w_val < 0 or w_train + w_val <= 0:
         raise ValueError(f"bad weights {weights}")
     p = w_train / (w_train + w_val)
+    if method == "random":
+        train, validation = rows.randomSplit([w_train, w_val], seed)
+        return train.withColumn("part", F.lit("train")).unionByName(validation.withColumn("part", F.lit("validation")))
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     cols = identity or [c for c in rows.columns if c != "_copy"]
     part = F.when(_identity_hash(rows, cols, "split", seed) < F.lit(p), "train").otherwise("validation")
     return rows.withColumn("part", part)

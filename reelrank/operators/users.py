@@ -10,6 +10,9 @@ from reelrank.session import ensure_checkpoint_dir
 
 NO_FAVORITE = "N/A"
 
+# Optional sign-up email format: something@something.something, no blanks or extra @.
+EMAIL_FORMAT = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
+
 
 def user_rating_stats(members: DataFrame, current: DataFrame) -> DataFrame:
     """Per member: number of current ratings and their mean shown to one decimal.
@@ -109,7 +112,8 @@ def normalise_signups(signups: DataFrame) -> DataFrame:
                           F.lower(F.col("email")).alias("email"), "preferences", "requested_at")
 
 
-def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_000,
+                   check_email: bool = False) -> DataFrame:
     """Decide sign-up attempts as if one at a time in seq order.
 
     An attempt is accepted when both normalised fields are non-empty and neither is
@@ -126,6 +130,8 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
     norm = normalise_signups(signups)
     complete = (F.col("username").isNotNull() & (F.col("username") != "")
                 & F.col("email").isNotNull() & (F.col("email") != ""))
+    if check_email:
+        complete = complete & F.col("email").rlike(EMAIL_FORMAT)
     taken_u = members.select("username")
     taken_e = members.select("email")
     pending = (norm.filter(complete).select("seq", "username", "email")
@@ -153,7 +159,8 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
         accepted = norm.sparkSession.createDataFrame([], "seq bigint, _acc boolean")
     decided = norm.join(accepted, "seq", "left").withColumn("accepted", F.coalesce("_acc", F.lit(False)))
     reason = (F.when(F.col("accepted"), F.lit(None).cast("string"))
-              .when(~complete, F.lit("username and email are required"))
+              .when(~complete, F.lit("username and a valid email are required" if check_email
+                                     else "username and email are required"))
               .otherwise(F.lit("username or email already taken")))
     return decided.select("seq", "username", "email", "preferences", "requested_at", "accepted",
                           reason.alias("reject_reason"))
