@@ -27,14 +27,21 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
 
     The table folder is watched; each new part file joins the next micro-batch.
     """
-    import os
-
     schema = schemas.TABLES[name]
     path = table_path(base, name)
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A single-file table: watch its folder and pick only that file.
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+        folder, _, file_name = path.rpartition("/")
+        return reader.option("pathGlobFilter", file_name).load(folder)
     return reader.load(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a plain file, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
