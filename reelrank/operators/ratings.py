@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from reelrank.functions import ratings as rules
 from reelrank.functions.vectors import unit_hash
-from reelrank.session import ensure_checkpoint_dir
+from reelrank.session import materialize
 
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "seq"]
 
@@ -145,18 +145,16 @@ def rank_within(df: DataFrame, group: str, order: list, out: str = "rank") -> Da
     A window partitioned by the group would put a hot user's rows in one task. Here
     the rows are range-partitioned on (group, order), which splits a large group over
     several tasks; each task numbers its rows locally and a small table of per-task
-    counts supplies each slice's offset. The numbered rows are checkpointed (to the
-    shared checkpoint folder) so both uses of them see the same numbering.
+    counts supplies each slice's offset. The numbered rows are written once (below
+    the shared checkpoint folder) so both uses of them see the same numbering.
     """
     order_cols = [group] + list(order)
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    sorted_rows = (df.repartitionByRange(n, *order_cols)
-                   .sortWithinPartitions(*order_cols)
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_pos", F.monotonically_increasing_id())
-                   .checkpoint(eager=True))
+    sorted_rows = materialize(df.repartitionByRange(n, *order_cols)
+                              .sortWithinPartitions(*order_cols)
+                              .withColumn("_pid", F.spark_partition_id())
+                              .withColumn("_pos", F.monotonically_increasing_id()), "ranked_rows")
     slices = sorted_rows.groupBy("_pid", group).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

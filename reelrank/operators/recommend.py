@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from reelrank.functions import vectors
 from reelrank.operators import factors as fx
 from reelrank.operators import scoring
-from reelrank.session import ensure_checkpoint_dir
+from reelrank.session import materialize
 
 DEFAULT_K = 10
 OVERFETCH = 4
@@ -78,11 +78,10 @@ def recommend_from_factors(requests: DataFrame, user_factors: DataFrame, movie_f
     requests get shuffled pool movies at 4.0 tagged 'fallback_shuffled'.
     """
     resolved = resolve_request_profiles(requests, user_factors, movie_factors)
-    ensure_checkpoint_dir(requests.sparkSession)
     req = requests.select("request_id", (request_k() * F.lit(overfetch)).alias("k"),
                           F.filter("liked_movie_ids", lambda x: x.isNotNull()).alias("exclude"))
     # Scored and cold-start branches share this table: write it once.
-    base = resolved.join(req, "request_id").filter(F.col("k") >= 1).checkpoint()
+    base = materialize(resolved.join(req, "request_id").filter(F.col("k") >= 1), "request_profiles")
     scored_q = base.filter(F.col("source") != "cold_start").select(
         F.col("request_id").alias("query_id"), "vector", "k",
         F.coalesce("exclude", F.array().cast("array<bigint>")).alias("exclude"))
@@ -180,10 +179,9 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
 
     The filter runs after the over-fetch cut, so short or empty lists are expected.
     """
-    # The tiers feed three branches; writing them once (to the shared checkpoint
+    # The tiers feed three branches; writing them once (below the shared checkpoint
     # folder) keeps the rating aggregation from being recomputed per branch.
-    ensure_checkpoint_dir(members.sparkSession)
-    tiers = member_tiers(members, likes, movie_factors, user_factors, stand_in).checkpoint()
+    tiers = materialize(member_tiers(members, likes, movie_factors, user_factors, stand_in), "member_tiers")
     cands = _member_candidates(tiers, user_factors, movie_factors, k * overfetch, stand_in,
                                n_members, n_movies, scorer)
     return enrich_and_filter(cands, "user_id", catalog, wanted, k)

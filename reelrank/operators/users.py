@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import numeric, text
-from reelrank.session import ensure_checkpoint_dir
+from reelrank.session import materialize
 
 NO_FAVORITE = "N/A"
 
@@ -121,12 +121,12 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
     nothing. Done in rounds: an undecided attempt that is the earliest on both its
     username and its email must be accepted, and every later attempt sharing either
     field with it must be rejected. Each round accepts at least the earliest attempt,
-    and the loop's lineage is cut with `checkpoint()` every round.
+    and the loop's lineage is cut every round by writing the undecided attempts as a
+    table below the shared checkpoint folder.
 
     Returns one row per attempt: seq, username, email, preferences, requested_at,
     accepted, reject_reason.
     """
-    ensure_checkpoint_dir(signups.sparkSession)
     norm = normalise_signups(signups)
     complete = (F.col("username").isNotNull() & (F.col("username") != "")
                 & F.col("email").isNotNull() & (F.col("email") != ""))
@@ -136,18 +136,18 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
     taken_e = members.select("email")
     pending = (norm.filter(complete).select("seq", "username", "email")
                .join(taken_u, "username", "left_anti").join(taken_e, "email", "left_anti"))
-    pending = pending.checkpoint()
+    pending = materialize(pending, "signup_round")
     accepted_parts = []
     for _ in range(max_rounds):
         if pending.isEmpty():
             break
         first_u = pending.groupBy("username").agg(F.min("seq").alias("seq"))
         first_e = pending.groupBy("email").agg(F.min("seq").alias("seq"))
-        winners = (pending.join(first_u, ["username", "seq"], "left_semi")
-                   .join(first_e, ["email", "seq"], "left_semi")).checkpoint()
+        winners = materialize(pending.join(first_u, ["username", "seq"], "left_semi")
+                              .join(first_e, ["email", "seq"], "left_semi"), "signup_round")
         accepted_parts.append(winners.select("seq"))
-        pending = (pending.join(winners.select("username"), "username", "left_anti")
-                   .join(winners.select("email"), "email", "left_anti")).checkpoint()
+        pending = materialize(pending.join(winners.select("username"), "username", "left_anti")
+                              .join(winners.select("email"), "email", "left_anti"), "signup_round")
     else:
         raise RuntimeError("sign-up resolution did not settle")
     if accepted_parts:

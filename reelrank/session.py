@@ -79,3 +79,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in {"1", "true", "yes"}
+
+
+def materialize(df, job: str):
+    """Write `df` once as a Parquet table in a fresh folder below the shared
+    checkpoint folder and return a DataFrame reading it back.
+
+    Used to cut lineage or to share one result between several branches of a plan:
+    unlike `checkpoint()`, the rows are computed once (no second pass to write
+    them), and the written table is columnar and survives executor loss.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
