@@ -214,3 +214,21 @@ def top_k_dot_probed(queries: DataFrame, items: DataFrame, *, digits: int | None
                       F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_qc"))
     return _score_and_merge(q, it, digits, has_exclude, queries.select(*qcols), merge=True,
                             n_groups=n_chunks * n_blocks)
+
+
+def score_pairs(pairs: DataFrame, queries: DataFrame, items: DataFrame, digits: int | None = 4) -> DataFrame:
+    """Scores of given (query_id, movie_id) pairs: two equi-joins and the dot product
+    expression, all inside whole-stage code generation.
+
+    For re-scoring a supplied candidate table (for example a user's history, or the
+    candidates of an approximate search); the candidates are never generated here.
+    queries: query_id, vector; items: movie_id, features.
+    """
+    from reelrank.functions import numeric, vectors
+
+    joined = (pairs.select("query_id", "movie_id").join(queries.select("query_id", "vector"), "query_id")
+              .join(items.select("movie_id", "features"), "movie_id"))
+    score = vectors.dot(F.col("vector"), F.col("features"))
+    if digits is not None:
+        score = numeric.round_half_up(score, digits)
+    return joined.select("query_id", "movie_id", score.alias("score"))

@@ -32,3 +32,18 @@ def test_scores_follow_index_order_sum():
     assert s[0, 0] == (0.0 + 0.1 * 0.7) + 0.2 * 0.11 + 0.3 * 0.0
     r = scoring.score_matrix(np.array([[0.00005]]), np.array([[1.0]]), 4)
     assert r[0, 0] == 0.0001
+
+
+def test_pair_scores_equal_block_scores(spark, small):
+    from pyspark.sql import functions as F
+
+    from reelrank.plans import inputs
+
+    uf = inputs.user_factors(spark, small)
+    q = uf.select(F.col("id").alias("query_id"), F.col("features").cast("array<double>").alias("vector"),
+                  F.lit(5).alias("k"))
+    items = inputs.movie_factors(spark, small).select(F.col("id").alias("movie_id"), "features")
+    top = scoring.top_k_dot(q, items).toPandas()
+    again = scoring.score_pairs(spark.createDataFrame(top[["query_id", "movie_id"]]), q, items).toPandas()
+    merged = top.merge(again, on=["query_id", "movie_id"], suffixes=("_block", "_pair"))
+    assert len(merged) == len(top) and (merged.score_block == merged.score_pair).all()
