@@ -47,3 +47,41 @@ def test_restart_resumes(spark, small):
     got = streams.stream_item_averages(spark, base, root=root, max_files=1).toPandas()
     want = ratings.app_item_averages(spark, small).toPandas()
     assert_same(got, want)
+
+
+def test_retried_batch_is_harmless(spark, small):
+    from reelrank.sources.tables import read_table
+    from reelrank.streaming import ratings_stream
+
+    root = tempfile.mkdtemp(prefix="retry-")
+    state = ratings_stream.RatingStreamState(root, n_buckets=8)
+    events = read_table(spark, small, "rating_events")
+    first, second = events.randomSplit([0.5, 0.5], seed=3)
+    ratings_stream._process_batch(state, ("movie_sums",), {}, first, 0)
+    ratings_stream._process_batch(state, ("movie_sums",), {}, second, 1)
+    # Batch 1 fails after writing and is run again by the engine: same input, same id.
+    ratings_stream._process_batch(state, ("movie_sums",), {}, second, 1)
+    got = state.current.read(spark).toPandas()
+    assert_same(got, ratings.upsert_ratings(spark, small).toPandas())
+    sums = state.movie_sums.read(spark).toPandas()
+    want = ratings.app_item_averages(spark, small).toPandas()
+    assert sorted(zip(sums.movie_id, sums.n)) == sorted(zip(want.movie_id, want.total_ratings))
+
+
+def test_registration_restart_decides_once(spark, small):
+    from reelrank.plans import profiles
+
+    base = tempfile.mkdtemp(prefix="signups-")
+    for t in TABLES:
+        if t != "signup_requests":
+            os.symlink(f"{small}/{t}.parquet", f"{base}/{t}.parquet")
+    table = pq.read_table(f"{small}/signup_requests.parquet").sort_by("seq")
+    os.makedirs(f"{base}/signup_requests.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{base}/signup_requests.parquet/part-0.parquet")
+    root = tempfile.mkdtemp(prefix="reg-")
+    streams.stream_user_registration(spark, base, root=root)
+    pq.write_table(table.slice(half), f"{base}/signup_requests.parquet/part-1.parquet")
+    got = streams.stream_user_registration(spark, base, root=root).toPandas()
+    assert got.seq.is_unique and len(got) == table.num_rows
+    assert_same(got, profiles.register_users(spark, small).toPandas())
