@@ -30,4 +30,7 @@ def reject_reason(user: Column, movie: Column, rating: Column) -> Column:
 
 
 def is_valid_event(user: Column, movie: Column, rating: Column) -> Column:
-    return reject_reason(user, movie, rating).isNull()
+    """The same rule as `reject_reason(...) IS NULL`, written as a conjunction so the
+    null and range tests are pushed down to the Parquet scan."""
+    return (user.isNotNull() & movie.isNotNull() & rating.isNotNull() & ~F.isnan(rating)
+            & (rating >= 0.5) & (rating <= 5.0) & (rating * 2.0 == F.floor(rating * 2.0)))
