@@ -11,8 +11,8 @@ NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # A bracketed list or parenthesised tuple of numbers with an optional trailing comma.
 # A one-element tuple needs its comma, as in Python. Blanks may surround the numbers.
-LIST_TEXT = rf"^[ \t]*\[\s*(?:{NUMBER}\s*(?:,\s*{NUMBER}\s*)*,?\s*)?\]\s*$"
-TUPLE_TEXT = rf"^[ \t]*\(\s*(?:{NUMBER}\s*,\s*(?:{NUMBER}\s*(?:,\s*{NUMBER}\s*)*,?\s*)?)?\)\s*$"
+LIST_TEXT = rf"^\s*\[\s*(?:{NUMBER}\s*(?:,\s*{NUMBER}\s*)*,?\s*)?\]\s*$"
+TUPLE_TEXT = rf"^\s*\(\s*(?:{NUMBER}\s*,\s*(?:{NUMBER}\s*(?:,\s*{NUMBER}\s*)*,?\s*)?)?\)\s*$"
 
 
 def clean_vector_text(text: Column) -> Column:

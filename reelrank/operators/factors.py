@@ -25,10 +25,14 @@ def load_factors(raw: DataFrame, side: str) -> DataFrame:
     return parse_factor_lines(raw, side).filter("valid").drop("valid")
 
 
-def factor_parse_report(lines: DataFrame) -> DataFrame:
-    """Lines per (side, length), with n_dims = -1 for lines that did not parse."""
+def factor_parse_report(lines: DataFrame, sides=("user", "movie")) -> DataFrame:
+    """Lines per (side, length), plus one n_dims = -1 row per side counting the lines
+    that did not parse (0 when every line parsed)."""
     dims = F.when(F.col("valid"), F.col("n_dims")).otherwise(F.lit(-1)).cast("int")
-    return lines.groupBy("side", dims.alias("n_dims")).agg(F.count(F.lit(1)).alias("n_lines"))
+    counted = lines.groupBy("side", dims.alias("n_dims")).agg(F.count(F.lit(1)).alias("n_lines"))
+    spark = lines.sparkSession
+    zero = spark.createDataFrame([(s, -1, 0) for s in sides], "side string, n_dims int, n_lines bigint")
+    return counted.unionByName(zero).groupBy("side", "n_dims").agg(F.sum("n_lines").alias("n_lines"))
 
 
 def factor_info(ids: DataFrame, factors: DataFrame, id_col: str) -> DataFrame:

@@ -34,8 +34,11 @@ SELECT side, id, features, CAST(len(features) AS INTEGER) AS n_dims FROM ({_LINE
 """
 
 FACTOR_PARSE_REPORT_SQL = f"""
-SELECT side, CAST(CASE WHEN valid THEN len(features) ELSE -1 END AS INTEGER) AS n_dims, count(*) AS n_lines
-FROM ({_LINES_SQL}) GROUP BY ALL
+SELECT side, n_dims, CAST(sum(n) AS BIGINT) AS n_lines FROM (
+  SELECT side, CAST(CASE WHEN valid THEN len(features) ELSE -1 END AS INTEGER) AS n_dims, 1 AS n
+  FROM ({_LINES_SQL})
+  UNION ALL SELECT 'user', -1, 0 UNION ALL SELECT 'movie', -1, 0)
+GROUP BY side, n_dims
 """
 
 FACTOR_INFO_USERS_SQL = f"""

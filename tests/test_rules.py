@@ -144,3 +144,19 @@ def test_sample_is_partition_independent(spark, small):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     n = base.count()
     assert abs(a.count() - 0.3 * n) <= 4 * math.sqrt(n * 0.3 * 0.7) + 1
+
+
+def test_vector_text_line_break_inside_quotes(spark):
+    # Made-up factor line: quoted list text with a line break after the opening quote.
+    df = spark.createDataFrame([(1, '"\n[1, 2]"')], "id long, features string")
+    c = vectors.clean_vector_text(F.col("features"))
+    r = df.select(vectors.vector_text_is_valid(c).alias("ok"), vectors.parse_vector_text(c).alias("v")).first()
+    assert r.ok and r.v == [1.0, 2.0]
+
+
+def test_parse_report_always_has_invalid_row(spark):
+    from reelrank.operators import factors as fx
+
+    raw = spark.createDataFrame([(1, "[1, 2]")], "id long, features string")
+    rep = {(r.side, r.n_dims): r.n_lines for r in fx.factor_parse_report(fx.parse_factor_lines(raw, "user")).collect()}
+    assert rep == {("user", 2): 1, ("user", -1): 0, ("movie", -1): 0}
