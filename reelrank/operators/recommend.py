@@ -173,7 +173,8 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
                                  wanted: DataFrame, user_factors: DataFrame, movie_factors: DataFrame,
                                  k: int = DEFAULT_K, overfetch: int = OVERFETCH,
                                  stand_in: int = STAND_IN_USER, n_members: int | None = None,
-                                 n_movies: int | None = None, scorer=exact_scorer) -> DataFrame:
+                                 n_movies: int | None = None, scorer=exact_scorer,
+                                 rank: int = fx.MODEL_RANK) -> DataFrame:
     """The recommendation page for every member: likes -> taste vector (or stand-in
     user, or cold start) -> k * overfetch candidates -> catalog -> genre filter -> k.
 
@@ -181,7 +182,7 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
     """
     # The tiers feed three branches; writing them once (below the shared checkpoint
     # folder) keeps the rating aggregation from being recomputed per branch.
-    tiers = materialize(member_tiers(members, likes, movie_factors, user_factors, stand_in), "member_tiers")
+    tiers = materialize(member_tiers(members, likes, movie_factors, user_factors, stand_in, rank), "member_tiers")
     cands = _member_candidates(tiers, user_factors, movie_factors, k * overfetch, stand_in,
                                n_members, n_movies, scorer)
     return enrich_and_filter(cands, "user_id", catalog, wanted, k)
