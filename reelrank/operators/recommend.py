@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelrank.functions import vectors
+from reelrank.functions import numeric, vectors
 from reelrank.operators import factors as fx
 from reelrank.operators import scoring
 from reelrank.session import materialize
@@ -147,12 +147,19 @@ def _member_candidates(tiers: DataFrame, user_factors: DataFrame, movie_factors:
     prof_rows = scorer(prof_q, items, n_members, n_movies).withColumn("source", F.lit("profile"))
 
     # The stand-in user's list is the same for every member without likes: score it
-    # once and hand it to those members as a bounded (fetch-row) constant array.
-    stand_q = user_factors.filter(F.col("id") == stand_in).select(
-        F.col("id").alias("query_id"), F.col("features").cast("array<double>").alias("vector"),
-        F.lit(fetch).alias("k"))
-    stand_list = scoring.top_k_dot(stand_q, items, n_queries=1, n_items=n_movies).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score"))).alias("l")).scalar()
+    # once and hand it to those members as a bounded (fetch-row) constant array. One
+    # vector against every movie is a projection plus a top-n, all in the JVM.
+    stand_vec = user_factors.filter(F.col("id") == stand_in).select(
+        F.col("features").cast("array<double>")).limit(1).scalar()
+    stand_scores = items.select("movie_id", stand_vec.alias("_sv"), "features").select(
+        "movie_id", numeric.round_half_up(vectors.dot(F.col("_sv"), F.col("features")), 4).alias("score"))
+    stand_top = stand_scores.filter(F.col("score").isNotNull()).orderBy(
+        F.col("score").desc(), "movie_id").limit(fetch)
+    stand_list = stand_top.agg(F.collect_list(F.struct("score", "movie_id")).alias("l")).select(
+        F.transform(F.array_sort(F.transform("l", lambda x: F.struct(
+            (-x["score"]).alias("neg"), x["movie_id"].alias("movie_id")))),
+            lambda x, i: F.struct((i + 1).alias("rank"), x["movie_id"].alias("movie_id"),
+                                  (-x["neg"]).alias("score")))).scalar()
     stand_rows = (tiers.filter(F.col("source") == "stand_in")
                   .select(F.col("user_id").alias("query_id"), stand_list.alias("_l"))
                   .select("query_id", F.explode("_l").alias("_s"))
