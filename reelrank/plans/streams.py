@@ -77,8 +77,9 @@ def stream_item_averages(spark: SparkSession, base: str, root: str | None = None
         "movie_id", (F.col("sum_rating") / F.col("n")).alias("average_rating"), F.col("n").alias("total_ratings"))
 
 
-def stream_user_rating_stats(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    state = _run(spark, base, "stream_user_rating_stats", ("user_stats",), root=root)
+def stream_user_rating_stats(spark: SparkSession, base: str, root: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    state = _run(spark, base, "stream_user_rating_stats", ("user_stats",), root=root, max_files=max_files)
     stats = state.user_stats.read(spark)
     members = read_table(spark, base, "members").select("user_id")
     j = members.join(stats, "user_id", "left")
@@ -87,20 +88,24 @@ def stream_user_rating_stats(spark: SparkSession, base: str, root: str | None =
     return j.select("user_id", n.alias("n_ratings"), mean.alias("mean_rating"))
 
 
-def stream_recent_ratings(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    state = _run(spark, base, "stream_recent_ratings", ("recent",), _fixed(spark, base, "catalog"), root=root)
+def stream_recent_ratings(spark: SparkSession, base: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    state = _run(spark, base, "stream_recent_ratings", ("recent",), _fixed(spark, base, "catalog"), root=root,
+                 max_files=max_files)
     return state.recent.read(spark)
 
 
-def stream_liked_profiles(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def stream_liked_profiles(spark: SparkSession, base: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     state = _run(spark, base, "stream_liked_profiles", ("profiles",), _fixed(spark, base, "catalog", "factors"),
-                 root=root)
+                 root=root, max_files=max_files)
     return state.profiles.read(spark).select("user_id", "profile", "n_liked", "n_matched")
 
 
-def stream_recommendation_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def stream_recommendation_refresh(spark: SparkSession, base: str, root: str | None = None,
+                                  max_files: int | None = None) -> DataFrame:
     fixed = _fixed(spark, base, "catalog", "factors", "members")
-    state = _run(spark, base, "stream_recommendation_refresh", ("recs",), fixed, root=root)
+    state = _run(spark, base, "stream_recommendation_refresh", ("recs",), fixed, root=root, max_files=max_files)
     return state.recs.read(spark)
 
 

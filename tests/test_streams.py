@@ -85,3 +85,23 @@ def test_registration_restart_decides_once(spark, small):
     got = streams.stream_user_registration(spark, base, root=root).toPandas()
     assert got.seq.is_unique and len(got) == table.num_rows
     assert_same(got, profiles.register_users(spark, small).toPandas())
+
+
+def test_derived_streams_across_batches(spark, small):
+    from reelrank.operators import ratings as rt
+    from reelrank.plans import profiles, recommend
+
+    base, chunks = _split_feed(small, 3)
+    for i, c in enumerate(chunks):
+        pq.write_table(c, f"{base}/rating_events.parquet/part-{i}.parquet")
+    recs = streams.stream_recommendation_refresh(spark, base, max_files=1).toPandas()
+    events = spark.read.parquet(f"{small}/rating_events.parquet")
+    touched = rt.validate_ratings(events).filter("valid").select("user_id").distinct()
+    want = recommend.personalized_recommendations(spark, small).join(touched, "user_id", "left_semi").toPandas()
+    assert_same(recs, want[list(recs.columns)])
+    stats = streams.stream_user_rating_stats(spark, base, max_files=1).toPandas()
+    assert_same(stats, profiles.user_rating_stats(spark, small).toPandas())
+    prof = streams.stream_liked_profiles(spark, base, max_files=1).toPandas()
+    assert_same(prof, recommend.liked_taste_profiles(spark, small).toPandas()[list(prof.columns)])
+    recent = streams.stream_recent_ratings(spark, base, max_files=1).toPandas()
+    assert_same(recent, ratings.recent_ratings(spark, small).toPandas())
