@@ -124,3 +124,29 @@ def stream_preference_merge(spark: SparkSession, base: str, root: str | None = N
     return members.join(prefs, "user_id", "left").select(
         "user_id", F.coalesce(prefs["genres"], F.col("preferences.genres")).alias("genres"),
         F.coalesce(prefs["favorite_genres"], F.col("preferences.favorite_genres")).alias("favorite_genres"))
+
+
+def stream_member_profile_page(spark: SparkSession, base: str, root: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
+    """The profile page for every member, kept current from the rating feed: rating
+    count and one-decimal mean, favourite genre and the 20 newest titles, each
+    recomputed only for the users a batch touches."""
+    fixed = _fixed(spark, base, "catalog")
+    state = _run(spark, base, "stream_member_profile_page", ("user_stats", "favorites", "recent"), fixed,
+                 root=root, max_files=max_files)
+    members = read_table(spark, base, "members")
+    stats = state.user_stats.read(spark)
+    fav = state.favorites.read(spark)
+    recent = state.recent.read(spark).groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "title"))).alias("_r"))
+    n = F.coalesce("n_ratings", F.lit(0)).cast("bigint")
+    mean = F.when(n == 0, F.lit(0.0)).otherwise(numeric.round_half_up_exact_1(F.col("sum_rating") / F.col("n_ratings")))
+    return (members.join(stats, "user_id", "left").join(fav, "user_id", "left").join(recent, "user_id", "left")
+            .select("user_id", "username", "email", F.col("preferences.genres").alias("genres"),
+                    F.col("preferences.favorite_genres").alias("favorite_genres"), n.alias("n_ratings"),
+                    mean.alias("mean_rating"), F.coalesce("favorite_genre", F.lit("N/A")).alias("favorite_genre"),
+                    F.coalesce(F.transform("_r", lambda x: x["title"]), F.array().cast("array<string>"))
+                    .alias("recent_titles")))
+
+
+STREAM_MEMBER_PROFILE_PAGE_SQL = profiles.MEMBER_PROFILE_PAGE_SQL

@@ -37,12 +37,13 @@ PROFILES = StructType([StructField("user_id", LongType()), StructField("profile"
                        StructField("n_liked", IntegerType()), StructField("n_matched", IntegerType())])
 MOVIE_SUMS = StructType([StructField("movie_id", LongType()), StructField("sum_rating", DoubleType()),
                          StructField("n", LongType())])
+FAVORITES = StructType([StructField("user_id", LongType()), StructField("favorite_genre", StringType())])
 RECS = StructType([StructField("user_id", LongType()), StructField("rank", IntegerType()),
                    StructField("movie_id", LongType()), StructField("score", DoubleType()),
                    StructField("title", StringType()), StructField("genres", ArrayType(StringType())),
                    StructField("source", StringType())])
 
-DERIVED = ("user_stats", "recent", "profiles", "movie_sums", "recs")
+DERIVED = ("user_stats", "recent", "profiles", "movie_sums", "recs", "favorites")
 
 
 class RatingStreamState:
@@ -56,6 +57,7 @@ class RatingStreamState:
         self.profiles = BucketedStore(f"{self.root}/profiles", "user_id", PROFILES, n_buckets)
         self.movie_sums = BucketedStore(f"{self.root}/movie_sums", "movie_id", MOVIE_SUMS, n_buckets)
         self.recs = BucketedStore(f"{self.root}/recs", "user_id", RECS, n_buckets)
+        self.favorites = BucketedStore(f"{self.root}/favorites", "user_id", FAVORITES, n_buckets)
 
 
 def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch: DataFrame, batch_id: int) -> None:
@@ -75,6 +77,10 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
         state.user_stats.commit(spark, batch_id, stats, touched)
     if "recent" in derive:
         state.recent.commit(spark, batch_id, rt.recent_ratings(new, fixed["catalog"], 20), touched)
+    if "favorites" in derive:
+        users = new.select("user_id").distinct()
+        fav = us.favorite_genre(users, new, fixed["catalog"])
+        state.favorites.commit(spark, batch_id, fav, touched)
     if "profiles" in derive or "recs" in derive:
         likes = rt.liked_movies(new, fixed["catalog_ids"])
     if "profiles" in derive:

@@ -33,7 +33,7 @@ def test_matches_sql(spark, medium, duck_medium, mod, name):
 
 STREAMS = ["stream_rating_upserts", "stream_rating_quarantine", "stream_item_averages", "stream_user_rating_stats",
            "stream_recent_ratings", "stream_liked_profiles", "stream_recommendation_refresh",
-           "stream_user_registration", "stream_preference_merge"]
+           "stream_user_registration", "stream_preference_merge", "stream_member_profile_page"]
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -105,3 +105,13 @@ def test_derived_streams_across_batches(spark, small):
     assert_same(prof, recommend.liked_taste_profiles(spark, small).toPandas()[list(prof.columns)])
     recent = streams.stream_recent_ratings(spark, base, max_files=1).toPandas()
     assert_same(recent, ratings.recent_ratings(spark, small).toPandas())
+
+
+def test_profile_page_stream_across_batches(spark, small):
+    from reelrank.plans import profiles
+
+    base, chunks = _split_feed(small, 3)
+    for i, c in enumerate(chunks):
+        pq.write_table(c, f"{base}/rating_events.parquet/part-{i}.parquet")
+    got = streams.stream_member_profile_page(spark, base, max_files=1).toPandas()
+    assert_same(got, profiles.member_profile_page(spark, small).toPandas())
