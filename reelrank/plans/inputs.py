@@ -11,7 +11,7 @@ from reelrank.operators import ratings as rt
 from reelrank.sources.tables import read_table
 
 # Import time stamped on catalog rows when a job is not given one.
-DEFAULT_AS_OF = "2026-01-01 00:00:00"
+DEFAULT_AS_OF = "2026-01-01T00:00:00Z"
 
 
 def as_of_column(as_of: str | None):
