@@ -210,8 +210,12 @@ def top_k_dot_probed(queries: DataFrame, items: DataFrame, *, digits: int | None
     n_chunks = _blocks(n_queries, query_chunk)
     q = queries.select(*qcols, F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).cast("int").alias("_qc"),
                        F.explode("probe").alias("_ib"))
-    it = items.select("movie_id", "features", F.col("_ib").cast("int"),
-                      F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_qc"))
+    # Each movie block goes only to the query chunks that probe it: an equi-join with
+    # the distinct (chunk, block) pairs instead of a copy per chunk.
+    pairs = q.select(F.col("_qc").alias("_pq"), F.col("_ib").alias("_pb")).distinct()
+    it = (items.select("movie_id", "features", F.col("_ib").cast("int").alias("_b"))
+          .join(pairs, F.col("_b") == F.col("_pb"))
+          .select("movie_id", "features", F.col("_b").alias("_ib"), F.col("_pq").alias("_qc")))
     return _score_and_merge(q, it, digits, has_exclude, queries.select(*qcols), merge=True,
                             n_groups=n_chunks * n_blocks)
 
