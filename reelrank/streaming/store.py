@@ -1,7 +1,7 @@
 """A keyed table on plain Parquet that micro-batches update bucket by bucket.
 
 Rows are spread over `n_buckets` hash buckets of a key. A batch rewrites only the
-buckets it touches, as a new version under `data/batch=<id>/_bucket=<b>`, and then
+buckets it touches, as a new version under `data/batch=<id>/bucket_id=<b>`, and then
 appends `(bucket, batch)` entries to `manifest/batch=<id>`. A bucket's current
 version is the newest manifest entry. A batch derives its input from the versions
 older than its own id, so a retried batch rewrites exactly the same files and is
@@ -41,7 +41,7 @@ class BucketedStore:
         wanted = versions if buckets is None else {b: v for b, v in versions.items() if b in set(buckets)}
         if not wanted:
             return spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/data/batch={v}/_bucket={b}" for b, v in sorted(wanted.items())]
+        paths = [f"{self.root}/data/batch={v}/bucket_id={b}" for b, v in sorted(wanted.items())]
         return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
     def commit(self, spark: SparkSession, batch_id: int, rows: DataFrame, touched: list[int]) -> None:
@@ -50,10 +50,10 @@ class BucketedStore:
         written as an empty version so that its old rows disappear."""
         if not touched:
             return
-        out = rows.select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of(F.col(self.key)))
-        out = out.filter(F.col("_bucket").isin(touched))
+        out = rows.select(*self.schema.fieldNames()).withColumn("bucket_id", self.bucket_of(F.col(self.key)))
+        out = out.filter(F.col("bucket_id").isin(touched))
         data = f"{self.root}/data/batch={batch_id}"
-        out.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(data)
+        out.repartition("bucket_id").write.mode("overwrite").partitionBy("bucket_id").parquet(data)
         self._fill_empty(spark, data, touched)
         manifest = spark.createDataFrame([(b,) for b in touched], "bucket int")
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
@@ -62,11 +62,11 @@ class BucketedStore:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for b in touched:
-            path = jvm.org.apache.hadoop.fs.Path(f"{data}/_bucket={b}")
+            path = jvm.org.apache.hadoop.fs.Path(f"{data}/bucket_id={b}")
             fs = path.getFileSystem(conf)
             if not fs.exists(path):
                 spark.createDataFrame([], self.schema).coalesce(1).write.mode("overwrite").parquet(
-                    f"{data}/_bucket={b}")
+                    f"{data}/bucket_id={b}")
 
 
 def touched_buckets(store: BucketedStore, batch: DataFrame, key: str) -> list[int]:
