@@ -33,7 +33,7 @@ ITEM_BLOCK = 8192
 MAX_SCORING_PARTITIONS = 4096
 _SUB_BATCH = 256
 
-SCORED_SCHEMA = "query_id long, rank int, movie_id long, score double"
+SCORED_SCHEMA = "query_id long, rank int, movie_id long, score double, k int"
 
 
 def _matrix(col: pd.Series) -> np.ndarray:
@@ -113,12 +113,14 @@ def _top_rows(qids, kvals, excl, item_ids, scores):
         "rank": rank[keep].astype(np.int32),
         "movie_id": item_ids[cols[keep]],
         "score": vals[keep],
+        "k": kvals[rows[keep]].astype(np.int32),
     })
 
 
 def _empty() -> pd.DataFrame:
     return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "rank": pd.Series([], dtype="int32"),
-                         "movie_id": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
+                         "movie_id": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64"),
+                         "k": pd.Series([], dtype="int32")})
 
 
 def _make_block_scorer(digits: int | None, has_exclude: bool):
@@ -189,10 +191,10 @@ def _score_and_merge(q: DataFrame, it: DataFrame, digits, has_exclude, queries:
               .applyInPandas(scorer, SCORED_SCHEMA))
     if not merge:
         # One movie block: each task's ranks are already final.
-        return scored
+        return scored.drop("k")
+    # Each block's survivors carry their query's k, so the merge needs no join back.
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("movie_id"))
-    ks = queries.select("query_id", "k")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).join(ks, "query_id")
+    ranked = scored.withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= F.col("k")).select(
         "query_id", F.col("rank").cast("int"), "movie_id", "score")
 

@@ -47,3 +47,20 @@ def test_pair_scores_equal_block_scores(spark, small):
     again = scoring.score_pairs(spark.createDataFrame(top[["query_id", "movie_id"]]), q, items).toPandas()
     merged = top.merge(again, on=["query_id", "movie_id"], suffixes=("_block", "_pair"))
     assert len(merged) == len(top) and (merged.score_block == merged.score_pair).all()
+
+
+def test_many_blocks_equal_one_block(spark, small):
+    from pyspark.sql import functions as F
+
+    from reelrank.plans import inputs
+
+    uf = inputs.user_factors(spark, small)
+    q = uf.select(F.col("id").alias("query_id"), F.col("features").cast("array<double>").alias("vector"),
+                  (F.col("id") % 7 + 1).cast("int").alias("k"),
+                  F.array(F.lit(1).cast("bigint"), F.lit(2).cast("bigint")).alias("exclude"))
+    items = inputs.movie_factors(spark, small).select(F.col("id").alias("movie_id"), "features")
+    one = scoring.top_k_dot(q, items).toPandas().sort_values(["query_id", "rank"]).reset_index(drop=True)
+    many = scoring.top_k_dot(q, items, query_chunk=5, item_block=9).toPandas().sort_values(
+        ["query_id", "rank"]).reset_index(drop=True)
+    assert len(one) > 0
+    assert one.equals(many)
