@@ -77,6 +77,8 @@ def recommend_from_factors(requests: DataFrame, user_factors: DataFrame, movie_f
     requests get the k best valid-vector movies except their liked ids; cold-start
     requests get shuffled pool movies at 4.0 tagged 'fallback_shuffled'.
     """
+    if overfetch < 1:
+        raise ValueError(f"overfetch must be at least 1, got {overfetch}")
     resolved = resolve_request_profiles(requests, user_factors, movie_factors)
     req = requests.select("request_id", (request_k() * F.lit(overfetch)).alias("k"),
                           F.filter("liked_movie_ids", lambda x: x.isNotNull()).alias("exclude"))
@@ -187,6 +189,8 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
 
     The filter runs after the over-fetch cut, so short or empty lists are expected.
     """
+    if k < 1 or overfetch < 1:
+        raise ValueError(f"k and overfetch must be at least 1, got k={k}, overfetch={overfetch}")
     # The tiers feed three branches; writing them once (below the shared checkpoint
     # folder) keeps the rating aggregation from being recomputed per branch.
     tiers = materialize(member_tiers(members, likes, movie_factors, user_factors, stand_in, rank), "member_tiers")

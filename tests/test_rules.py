@@ -160,3 +160,13 @@ def test_parse_report_always_has_invalid_row(spark):
     raw = spark.createDataFrame([(1, "[1, 2]")], "id long, features string")
     rep = {(r.side, r.n_dims): r.n_lines for r in fx.factor_parse_report(fx.parse_factor_lines(raw, "user")).collect()}
     assert rep == {("user", 2): 1, ("user", -1): 0, ("movie", -1): 0}
+
+
+def test_bad_arguments_raise(spark):
+    from reelrank.operators import model, recommend
+
+    empty = spark.createDataFrame([], "id long, features array<float>")
+    with pytest.raises(ValueError):
+        model.recommend_top_k(empty, empty, k=0)
+    with pytest.raises(ValueError):
+        recommend.personalized_recommendations(empty, empty, empty, empty, empty, empty, k=0)
