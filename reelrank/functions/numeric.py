@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 
 def round_half_up(x: Column, digits: int) -> Column:
-    """floor(x * 10^d + 0.5) / 10^d in double arithmetic (the scores' rounding)."""
+    """floor(x * 10^d + 0.5) / 10^d in double arithmetic (the scores' rounding).
+
+    Values too large to have a fractional part (and infinities) pass through, so
+    `floor`'s integer result can never overflow.
+    """
     scale = float(10 ** digits)
-    return (F.floor(x * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale))
+    rounded = F.floor(x * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
+    return F.when(F.abs(x) < F.lit(1e15), rounded).otherwise(x)
 
 
 def round_half_up_exact_1(x: Column) -> Column:

@@ -170,3 +170,9 @@ def test_bad_arguments_raise(spark):
         model.recommend_top_k(empty, empty, k=0)
     with pytest.raises(ValueError):
         recommend.personalized_recommendations(empty, empty, empty, empty, empty, empty, k=0)
+
+
+def test_rounding_passes_huge_values(spark):
+    df = spark.createDataFrame([(1.23456,), (float("inf"),), (1e300,), (-0.00005,)], "x double")
+    got = [r.r for r in df.select(numeric.round_half_up(F.col("x"), 4).alias("r")).collect()]
+    assert got == [1.2346, float("inf"), 1e300, 0.0]
