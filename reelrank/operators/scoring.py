@@ -61,10 +61,15 @@ def score_matrix(q: np.ndarray, v: np.ndarray, digits: int | None) -> np.ndarray
         s += tmp
     if digits is not None:
         scale = float(10 ** digits)
+        raw = s.copy() if np.any(np.abs(s) >= 1e15) else None
         s *= scale
         s += 0.5
         np.floor(s, out=s)
         s /= scale
+        if raw is not None:
+            # Same rule as the SQL expression: huge values pass through unrounded.
+            big = np.abs(raw) >= 1e15
+            s[big] = raw[big]
     return s
 
 

@@ -64,3 +64,10 @@ def test_many_blocks_equal_one_block(spark, small):
         ["query_id", "rank"]).reset_index(drop=True)
     assert len(one) > 0
     assert one.equals(many)
+
+
+def test_huge_scores_pass_through():
+    q = np.array([[1e10, 1.0]])
+    v = np.array([[1e10, 0.5], [1.0, 0.25]])
+    s = scoring.score_matrix(q, v, 4)
+    assert s[0, 0] == 1e20 + 0.5 and s[0, 1] == 1e10 + 0.25
