@@ -180,7 +180,7 @@ def exact_scorer(q: DataFrame, items: DataFrame, n_q, n_i) -> DataFrame:
 
 def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog: DataFrame,
                                  wanted: DataFrame, user_factors: DataFrame, movie_factors: DataFrame,
-                                 k: int = DEFAULT_K, overfetch: int = OVERFETCH,
+                                 k: int = DEFAULT_K, overfetch: int | None = OVERFETCH,
                                  stand_in: int = STAND_IN_USER, n_members: int | None = None,
                                  n_movies: int | None = None, scorer=exact_scorer,
                                  rank: int = fx.MODEL_RANK) -> DataFrame:
@@ -188,7 +188,16 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
     user, or cold start) -> k * overfetch candidates -> catalog -> genre filter -> k.
 
     The filter runs after the over-fetch cut, so short or empty lists are expected.
+    With `overfetch=None` the catalog and genre filter run before the cut instead:
+    each member gets the k best movies among those that pass it.
     """
+    if overfetch is None:
+        if k < 1:
+            raise ValueError(f"k must be at least 1, got {k}")
+        tiers = materialize(member_tiers(members, likes, movie_factors, user_factors, stand_in, rank),
+                            "member_tiers")
+        return _filter_first_page(tiers, catalog, wanted, user_factors, movie_factors, k, stand_in,
+                                  n_members, n_movies)
     if k < 1 or overfetch < 1:
         raise ValueError(f"k and overfetch must be at least 1, got k={k}, overfetch={overfetch}")
     # The tiers feed three branches; writing them once (below the shared checkpoint
@@ -197,3 +206,45 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
     cands = _member_candidates(tiers, user_factors, movie_factors, k * overfetch, stand_in,
                                n_members, n_movies, scorer)
     return enrich_and_filter(cands, "user_id", catalog, wanted, k)
+
+
+def _filter_first_page(tiers: DataFrame, catalog: DataFrame, wanted: DataFrame, user_factors: DataFrame,
+                       movie_factors: DataFrame, k: int, stand_in: int, n_members: int | None,
+                       n_movies: int | None) -> DataFrame:
+    """The page with the catalog and genre filter applied before the top-k cut.
+
+    Scored members (own profile or stand-in vector) are ranked by the block scorer
+    over catalog movies only, with each member's genre filter as a mask; stand-in
+    members are scored one by one because their filters differ. Cold-start members
+    walk the whole shuffled pool and keep the first k movies that pass.
+    """
+    cat = catalog.select("movie_id", "title", "genres")
+    items = movie_factors.select(F.col("id").alias("movie_id"), "features").join(
+        cat.select("movie_id", "genres"), "movie_id")
+    empty_ids = F.array().cast("array<bigint>")
+    empty_genres = F.array().cast("array<string>")
+    w = wanted.select("user_id", F.coalesce("wanted_genres", empty_genres).alias("wanted"))
+    stand_vec = user_factors.filter(F.col("id") == stand_in).select(
+        F.col("features").cast("array<double>")).limit(1).scalar()
+    scored_tiers = tiers.filter(F.col("source").isin("profile", "stand_in")).join(w, "user_id", "left")
+    q = scored_tiers.select(
+        F.col("user_id").alias("query_id"),
+        F.when(F.col("source") == "profile", F.col("profile")).otherwise(stand_vec).alias("vector"),
+        F.lit(k).alias("k"),
+        F.when(F.col("source") == "profile", F.coalesce("exclude", empty_ids)).otherwise(empty_ids).alias("exclude"),
+        F.coalesce("wanted", empty_genres).alias("wanted"))
+    top = scoring.top_k_dot(q, items, n_queries=n_members, n_items=n_movies)
+    scored = top.join(tiers.select(F.col("user_id").alias("query_id"), "source"), "query_id").select(
+        F.col("query_id").alias("user_id"), "rank", "movie_id", "score", "source")
+
+    cold = tiers.filter(F.col("source") == "cold_start").select(
+        F.col("user_id").alias("query_id"), F.lit(COLD_POOL).alias("k"))
+    walk = cold_start_rows(cold, cold_pool(movie_factors)).withColumnRenamed("query_id", "user_id")
+    passing = (walk.join(cat.select("movie_id", "genres"), "movie_id").join(w, "user_id", "left")
+               .filter((F.size(F.coalesce("wanted", empty_genres)) == 0) | F.arrays_overlap("genres", "wanted")))
+    order = Window.partitionBy("user_id").orderBy("rank")
+    cold_rows = (passing.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k)
+                 .select("user_id", F.col("_r").cast("int").alias("rank"), "movie_id", "score",
+                         F.lit("fallback_shuffled").alias("source")))
+    return scored.unionByName(cold_rows).join(cat, "movie_id").select(
+        "user_id", "rank", "movie_id", "score", "title", "genres", "source")

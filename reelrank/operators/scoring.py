@@ -85,6 +85,35 @@ def _exclude(scores: np.ndarray, excl, item_ids: np.ndarray) -> None:
     scores[rows[hit], cols[hit]] = -np.inf
 
 
+def _genre_mask(scores: np.ndarray, wanted, item_genres) -> None:
+    """Set -inf where a query's non-empty wanted list shares no genre with the item.
+
+    Genres are matched exactly through a query x genre and an item x genre incidence
+    matrix; their product counts shared genres (exact in float32 for small counts).
+    """
+    vocab: dict = {}
+    rows, cols = [], []
+    for j, gs in enumerate(item_genres):
+        for g in (gs if gs is not None else []):
+            rows.append(j)
+            cols.append(vocab.setdefault(g, len(vocab)))
+    inc = np.zeros((len(item_genres), max(1, len(vocab))), dtype=np.float32)
+    if rows:
+        inc[rows, cols] = 1.0
+    want = np.zeros((len(wanted), inc.shape[1]), dtype=np.float32)
+    active = np.zeros(len(wanted), dtype=bool)
+    for i, ws in enumerate(wanted):
+        if ws is not None and len(ws):
+            active[i] = True
+            for g in ws:
+                k = vocab.get(g)
+                if k is not None:
+                    want[i, k] = 1.0
+    if active.any():
+        shares = (want @ inc.T) > 0
+        scores[active[:, None] & ~shares] = -np.inf
+
+
 def _top_rows(qids, kvals, excl, item_ids, scores):
     """The k best items per query row (score desc, id asc), excluded ids removed.
 
@@ -128,7 +157,7 @@ def _empty() -> pd.DataFrame:
                          "k": pd.Series([], dtype="int32")})
 
 
-def _make_block_scorer(digits: int | None, has_exclude: bool):
+def _make_block_scorer(digits: int | None, has_exclude: bool, has_genres: bool = False):
     def score_block(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if q.empty or items.empty:
             return _empty()
@@ -139,10 +168,14 @@ def _make_block_scorer(digits: int | None, has_exclude: bool):
         qids = q["query_id"].to_numpy(np.int64)
         kvals = q["k"].to_numpy(np.int64)
         excl = q["exclude"].tolist() if has_exclude else None
+        wanted = q["wanted"].tolist() if has_genres else None
+        item_genres = items["genres"].tolist() if has_genres else None
         out = []
         for start in range(0, len(q), _SUB_BATCH):
             stop = start + _SUB_BATCH
             s = score_matrix(qm[start:stop], v, digits)
+            if has_genres:
+                _genre_mask(s, wanted[start:stop], item_genres)
             out.append(_top_rows(qids[start:stop], kvals[start:stop],
                                  None if excl is None else excl[start:stop], item_ids, s))
         return pd.concat(out, ignore_index=True)
@@ -158,15 +191,19 @@ def top_k_dot(queries: DataFrame, items: DataFrame, *, digits: int | None = 4,
               query_chunk: int = QUERY_CHUNK, item_block: int = ITEM_BLOCK) -> DataFrame:
     """Exact top-k movies per query by dot product.
 
-    queries: query_id bigint, vector array<double>, k int, optional exclude array<bigint>
-    items:   movie_id bigint, features array<float|double>
+    queries: query_id bigint, vector array<double>, k int, optional exclude array<bigint>,
+             optional wanted array<string> (with items' genres: keep only movies sharing a
+             genre with a non-empty wanted list)
+    items:   movie_id bigint, features array<float|double>, optional genres array<string>
     Returns query_id, rank, movie_id, score. `n_queries` / `n_items` are upper
     bounds used only to size the blocks; they are counted when not given.
     """
     has_exclude = "exclude" in queries.columns
-    qcols = ["query_id", "vector", "k"] + (["exclude"] if has_exclude else [])
+    has_genres = "wanted" in queries.columns and "genres" in items.columns
+    qcols = ["query_id", "vector", "k"] + (["exclude"] if has_exclude else []) + (["wanted"] if has_genres else [])
+    icols = ["movie_id", "features"] + (["genres"] if has_genres else [])
     queries = queries.select(*qcols).filter(F.col("k") >= 1)
-    items = items.select("movie_id", "features")
+    items = items.select(*icols)
     if n_items is None:
         n_items = items.count()
     if n_queries is None:
@@ -176,16 +213,16 @@ def top_k_dot(queries: DataFrame, items: DataFrame, *, digits: int | None = 4,
     q = queries.select(*qcols,
                        F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).cast("int").alias("_qc"),
                        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_ib"))
-    it = items.select("movie_id", "features",
+    it = items.select(*icols,
                       F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).cast("int").alias("_ib"),
                       F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_qc"))
     return _score_and_merge(q, it, digits, has_exclude, queries, merge=n_blocks > 1,
-                            n_groups=n_chunks * n_blocks)
+                            n_groups=n_chunks * n_blocks, has_genres=has_genres)
 
 
 def _score_and_merge(q: DataFrame, it: DataFrame, digits, has_exclude, queries: DataFrame,
-                     merge: bool, n_groups: int | None = None) -> DataFrame:
-    scorer = _make_block_scorer(digits, has_exclude)
+                     merge: bool, n_groups: int | None = None, has_genres: bool = False) -> DataFrame:
+    scorer = _make_block_scorer(digits, has_exclude, has_genres)
     if n_groups:
         # Scoring is compute-heavy for its data size: pin one partition per group so
         # adaptive coalescing does not fold the groups into a single task.

@@ -331,3 +331,39 @@ def export_factors_job(spark: SparkSession, base: str, out_dir: str) -> dict:
     store.export_factors(inputs.movie_factors(spark, base), f"{out_dir}/movie_factors")
     return {side: store.read_factor_csv(spark, f"{out_dir}/{side}_factors", side).count()
             for side in ("user", "movie")}
+
+
+# The page with the catalog and genre filter applied before the top-k cut.
+PERSONALIZED_FILTER_FIRST_SQL = f"""
+WITH liked AS ({LIKED_MOVIES_SQL}),
+tiers AS ({MEMBER_PROFILE_TIERS_SQL}),
+cat AS ({IMPORTED_CATALOG_SQL}),
+w AS (SELECT user_id, coalesce(preferences.favorite_genres, preferences.genres, CAST([] AS VARCHAR[])) AS wanted
+      FROM members),
+mv AS (SELECT m.movie_id, m.b, c.genres FROM ({_ALL_MOVIES_SQL}) m JOIN cat c USING (movie_id)),
+um AS (SELECT l.user_id, v.features FROM liked l JOIN ({_USABLE_MOVIES_SQL}) v USING (movie_id)),
+e AS (SELECT user_id, i, avg(CAST(features[i] AS DOUBLE)) AS a FROM um, range(1, 11) r(i) GROUP BY user_id, i),
+prof AS (SELECT user_id, list(a ORDER BY i) AS a FROM e GROUP BY user_id),
+stand AS (SELECT CAST(features AS DOUBLE[]) AS a FROM ({LOAD_FACTORS_SQL}) WHERE side = 'user' AND id = 1),
+q AS (SELECT t.user_id, t.source, CASE WHEN t.source = 'profile' THEN p.a ELSE (SELECT a FROM stand) END AS a,
+             w.wanted
+      FROM tiers t JOIN w USING (user_id) LEFT JOIN prof p USING (user_id)
+      WHERE t.source IN ('profile', 'stand_in')),
+s AS (SELECT q.user_id, q.source, mv.movie_id, {_SCORE} AS score
+      FROM q, mv
+      WHERE (len(q.wanted) = 0 OR len(list_intersect(mv.genres, q.wanted)) > 0)
+        AND mv.movie_id NOT IN (SELECT movie_id FROM liked l WHERE l.user_id = q.user_id)),
+sr AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM s),
+cw AS (SELECT t.user_id, pool.movie_id,
+              row_number() OVER (PARTITION BY t.user_id
+                                 ORDER BY md5(concat_ws(':', '42', t.user_id, pool.movie_id)), pool.movie_id) AS pos
+       FROM tiers t, ({_POOL_SQL}) pool WHERE t.source = 'cold_start'),
+cf AS (SELECT cw.user_id, cw.movie_id, cw.pos FROM cw JOIN cat c USING (movie_id) JOIN w USING (user_id)
+       WHERE len(w.wanted) = 0 OR len(list_intersect(c.genres, w.wanted)) > 0),
+cr AS (SELECT user_id, movie_id, 4.0::DOUBLE AS score, 'fallback_shuffled' AS source,
+              row_number() OVER (PARTITION BY user_id ORDER BY pos) AS rank FROM cf),
+all_rows AS (SELECT user_id, rank, movie_id, score, source FROM sr WHERE rank <= 10
+             UNION ALL SELECT user_id, rank, movie_id, score, source FROM cr WHERE rank <= 10)
+SELECT a.user_id, CAST(a.rank AS INTEGER) AS rank, a.movie_id, a.score, c.title, c.genres, a.source
+FROM all_rows a JOIN cat c USING (movie_id)
+"""

@@ -43,3 +43,12 @@ def test_stream_matches_sql(spark, medium, duck_medium, name):
     got = getattr(streams, name)(spark, medium).toPandas()
     want = duck_medium.sql(getattr(streams, name.upper() + "_SQL")).df()
     assert_same(got, want[list(got.columns)] if set(want.columns) == set(got.columns) else want)
+
+
+def test_filter_first_page_matches_sql(spark, medium, duck_medium):
+    got = recommend.personalized_recommendations(spark, medium, overfetch=None).toPandas()
+    want = duck_medium.sql(recommend.PERSONALIZED_FILTER_FIRST_SQL).df()
+    assert_same(got, want)
+    # Filtering first never yields fewer rows than filtering after the cut.
+    after = recommend.personalized_recommendations(spark, medium).toPandas()
+    assert len(got) >= len(after)

@@ -66,3 +66,14 @@ def test_profile_statistics(spark, world):
     assert stats == {100: (3, 3.8), 101: (1, 2.0), 102: (1, 4.0), 103: (0, 0.0)}
     fav = {r.user_id: r.favorite_genre for r in us.favorite_genre(members, current, catalog).collect()}
     assert fav == {100: "Comedy", 101: "Comedy", 102: "Drama", 103: "N/A"}
+
+
+def test_filter_before_the_cut(spark, world):
+    catalog, movies, users, current, likes = world
+    members = spark.createDataFrame([(u,) for u in (100, 101, 102, 103)], "user_id long")
+    w = spark.createDataFrame([(u, ["Drama"]) for u in (100, 101, 102, 103)], "user_id long, wanted_genres array<string>")
+    out = rec.personalized_recommendations(members, likes, catalog, w, users, movies, k=1, overfetch=None, rank=2)
+    got = {r.user_id: (r.movie_id, r.source) for r in out.collect()}
+    assert got[101] == (4, "stand_in") and got[103] == (4, "stand_in") and got[100] == (4, "profile")
+    # The cold-start pool holds only movies with a vector; 4 is its one Drama movie.
+    assert got[102] == (4, "fallback_shuffled")
