@@ -16,25 +16,50 @@ from pyspark.sql.types import StructType
 
 
 class BucketedStore:
-    def __init__(self, root: str, key: str, schema: StructType, n_buckets: int = 64):
+    def __init__(self, root: str, key: str, schema: StructType, n_buckets: int = 64, snapshot_every: int = 64):
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
         self.n_buckets = n_buckets
+        # Every `snapshot_every` batches the full bucket -> version map is written, so
+        # a reader needs the newest map plus the few manifest entries after it.
+        self.snapshot_every = snapshot_every
 
     def bucket_of(self, col: Column) -> Column:
         return F.pmod(F.xxhash64(col), F.lit(self.n_buckets)).cast("int")
 
+    def _snapshot_ids(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshot")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        ids = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                ids.append(int(name[len("batch="):]))
+        return ids
+
     def _versions(self, spark: SparkSession, before: int | None) -> dict[int, int]:
         """bucket -> batch of its newest version (at most n_buckets entries)."""
+        snaps = [i for i in self._snapshot_ids(spark) if before is None or i < before]
+        base: dict[int, int] = {}
+        since = -1
+        if snaps:
+            since = max(snaps)
+            rows = spark.read.parquet(f"{self.root}/snapshot/batch={since}").collect()
+            base = {r["bucket"]: r["version"] for r in rows}
         try:
             m = spark.read.parquet(f"{self.root}/manifest")
         except Exception:  # no manifest yet: the store is empty
-            return {}
+            return base
+        m = m.filter(F.col("batch") > since)
         if before is not None:
             m = m.filter(F.col("batch") < before)
         rows = m.groupBy("bucket").agg(F.max("batch").alias("v")).collect()
-        return {r["bucket"]: r["v"] for r in rows}
+        base.update({r["bucket"]: r["v"] for r in rows})
+        return base
 
     def read(self, spark: SparkSession, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
         versions = self._versions(spark, before)
@@ -57,6 +82,10 @@ class BucketedStore:
         self._fill_empty(spark, data, touched)
         manifest = spark.createDataFrame([(b,) for b in touched], "bucket int")
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
+        if (batch_id + 1) % self.snapshot_every == 0:
+            full = self._versions(spark, before=batch_id + 1)
+            spark.createDataFrame(sorted(full.items()), "bucket int, version long").coalesce(1).write.mode(
+                "overwrite").parquet(f"{self.root}/snapshot/batch={batch_id}")
 
     def _fill_empty(self, spark: SparkSession, data: str, touched: list[int]) -> None:
         jvm = spark.sparkContext._jvm

@@ -115,3 +115,24 @@ def test_profile_page_stream_across_batches(spark, small):
         pq.write_table(c, f"{base}/rating_events.parquet/part-{i}.parquet")
     got = streams.stream_member_profile_page(spark, base, max_files=1).toPandas()
     assert_same(got, profiles.member_profile_page(spark, small).toPandas())
+
+
+def test_store_snapshots_give_the_same_versions(spark):
+    from pyspark.sql import functions as F
+
+    from reelrank.streaming.store import BucketedStore
+
+    schema = "k long, v long"
+    root = tempfile.mkdtemp(prefix="store-")
+    plain = BucketedStore(root + "/a", "k", spark.createDataFrame([], schema).schema, n_buckets=4)
+    snap = BucketedStore(root + "/b", "k", spark.createDataFrame([], schema).schema, n_buckets=4, snapshot_every=2)
+    for batch in range(5):
+        rows = spark.range(20).select(F.col("id").alias("k"), (F.col("id") + batch).alias("v")).filter(
+            (F.col("id") % 5) != batch)
+        touched = sorted({(batch + i) % 4 for i in range(2)})
+        for store in (plain, snap):
+            store.commit(spark, batch, rows, touched)
+    a = sorted(map(tuple, plain.read(spark).collect()))
+    b = sorted(map(tuple, snap.read(spark).collect()))
+    assert a == b and len(a) > 0
+    assert plain._versions(spark, 3) == snap._versions(spark, 3)
