@@ -75,7 +75,7 @@ WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
 
 SAMPLE_RATINGS_SQL = f"""
 SELECT user_id, movie_id, rating FROM ({_IDENTIFIED_SQL})
-WHERE {_PORTABLE_HASH_SQL.format(salt='sample', seed=42)} < 0.1
+WHERE {_PORTABLE_HASH_SQL.format(salt='sample', seed=42)} < 0.001
 """
 
 SPLIT_RATINGS_SQL = f"""
@@ -102,8 +102,8 @@ SELECT r.user_id, CAST(r.rank AS INTEGER) AS rank, r.movie_id, r.rating, r.rated
 FROM r LEFT JOIN cat USING (movie_id)
 """.replace("{catalog}", IMPORTED_CATALOG_SQL)
 
-# The fraction the registered sample job draws (large enough to check at small scale).
-DEFAULT_FRACTION = 0.1
+# The fraction the registered sample job draws: the trainer's.
+DEFAULT_FRACTION = 0.001
 
 
 def clean_ratings(spark: SparkSession, base: str) -> DataFrame:

@@ -76,3 +76,12 @@ def test_predict_ratings_are_dot_products(spark, small):
     assert len(preds) > 0
     for r in preds.itertuples():
         assert abs(r.prediction - u[r.user_id] @ i[r.movie_id]) <= 1e-5 * max(1.0, abs(r.prediction))
+
+
+def test_registered_sample_and_split_bounds(spark, medium):
+    n = ratings.clean_ratings(spark, medium).count()
+    s = ratings.sample_ratings(spark, medium).count()
+    assert abs(s - 0.001 * n) <= 4 * math.sqrt(n * 0.001 * 0.999) + 1
+    parts = ratings.split_ratings(spark, medium)
+    train = parts.filter(F.col("part") == "train").count()
+    assert parts.count() == n and abs(train - 0.8 * n) <= 4 * math.sqrt(0.16 * n) + 1
