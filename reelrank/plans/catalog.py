@@ -104,18 +104,22 @@ SELECT c.movie_id, c.title, c.genres, c.release_year,
 FROM c LEFT JOIN s USING (movie_id)
 """
 
-# The search term the registered search job uses.
-DEFAULT_TERM = "the"
+# The search term of the registered search jobs: empty keeps every movie.
+DEFAULT_TERM = ""
 
-SEARCH_TITLES_SQL = f"""
+# Titles containing a term, ignoring case; `{term}` is the lower-cased term, quoted.
+SEARCH_TITLES_TERM_SQL = f"""
 SELECT movie_id, title, genres, release_year FROM ({IMPORTED_CATALOG_SQL})
-WHERE contains(lower(title), '{DEFAULT_TERM}')
+WHERE contains(lower(title), {{term}})
 """
 
-SEARCH_CATALOG_PAGE_SQL = f"""
-SELECT * FROM ({BROWSE_CATALOG_SQL}) WHERE contains(lower(title), '{DEFAULT_TERM}')
+SEARCH_CATALOG_PAGE_TERM_SQL = f"""
+SELECT * FROM ({BROWSE_CATALOG_SQL}) WHERE contains(lower(title), {{term}})
 """
 
+SEARCH_TITLES_SQL = SEARCH_TITLES_TERM_SQL.replace("{term}", "'" + DEFAULT_TERM + "'")
+SEARCH_CATALOG_PAGE_SQL = SEARCH_CATALOG_PAGE_TERM_SQL.replace("{term}", "'" + DEFAULT_TERM + "'")
+
 
 def import_catalog(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
     """The movie catalog made from the raw export (see `operators.catalog.import_catalog`)."""

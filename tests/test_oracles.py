@@ -52,3 +52,14 @@ def test_filter_first_page_matches_sql(spark, medium, duck_medium):
     # Filtering first never yields fewer rows than filtering after the cut.
     after = recommend.personalized_recommendations(spark, medium).toPandas()
     assert len(got) >= len(after)
+
+
+@pytest.mark.parametrize("term", ["the", "THE", "ridge", "(19", "zzz"])
+def test_search_terms_match_sql(spark, medium, duck_medium, term):
+    got = catalog.search_titles(spark, medium, term).toPandas()
+    sql = catalog.SEARCH_TITLES_TERM_SQL.replace("{term}", "'" + term.lower() + "'")
+    assert_same(got, duck_medium.sql(sql).df())
+    page = catalog.search_catalog_page(spark, medium, term, page=2).toPandas()
+    browse2 = catalog.BROWSE_CATALOG_SQL.replace("OFFSET 0", "OFFSET 20")
+    want = duck_medium.sql(f"SELECT * FROM ({browse2}) WHERE contains(lower(title), '{term.lower()}')").df()
+    assert_same(page, want)
