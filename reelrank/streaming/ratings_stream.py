@@ -68,8 +68,10 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
         return
     old = state.current.read(spark, touched, before=batch_id)
     new = rt.merge_current(old, valid)
-    new.write.mode("overwrite").parquet(f"{state.root}/staging/batch={batch_id}")
-    new = spark.read.schema(CURRENT).parquet(f"{state.root}/staging/batch={batch_id}")
+    if derive:
+        # The merged buckets feed several tables: write them once (rewritten on retry).
+        new.write.mode("overwrite").parquet(f"{state.root}/staging/batch={batch_id}")
+        new = spark.read.schema(CURRENT).parquet(f"{state.root}/staging/batch={batch_id}")
     state.current.commit(spark, batch_id, new, touched)
 
     if "user_stats" in derive:
