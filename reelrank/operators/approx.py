@@ -46,7 +46,7 @@ def build_index(items: DataFrame, n_items: int, dims: int = 10, seed: int = 42,
     pts = items.select("movie_id", "features", array_to_vector(_padded(F.col("features"), dims)).alias("v"))
     fraction = min(1.0, POINTS_PER_CLUSTER * n_clusters / max(n_items, 1))
     train = pts if fraction >= 1.0 else pts.sample(withReplacement=False, fraction=fraction, seed=seed)
-    model = KMeans(k=n_clusters, seed=seed, maxIter=8, initMode="random", featuresCol="v",
+    model = KMeans(k=n_clusters, seed=seed, maxIter=4, initMode="random", featuresCol="v",
                    predictionCol="cluster").fit(train)
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     spark = items.sparkSession
