@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from reelrank.operators import scoring
+from reelrank.session import materialize
 
 
 def _padded(features, dims: int):
@@ -105,5 +106,7 @@ def probe_lists(queries: DataFrame, centers: np.ndarray, radii: np.ndarray, size
 def approx_top_k(queries: DataFrame, items: DataFrame, n_queries: int, n_items: int,
                  probe_fraction: float = 0.5, dims: int = 10, seed: int = 42) -> DataFrame:
     blocked, centers, radii, sizes, n_sub, offsets = build_index(items, n_items, dims, seed)
-    probed = probe_lists(queries, centers, radii, sizes, n_sub, offsets, probe_fraction)
+    # The probe lists feed both the query side and the (chunk, block) pairs: write once.
+    probed = materialize(probe_lists(queries, centers, radii, sizes, n_sub, offsets, probe_fraction),
+                         "probed_queries")
     return scoring.top_k_dot_probed(probed, blocked, n_queries=n_queries, n_blocks=int(n_sub.sum()))
