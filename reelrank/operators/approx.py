@@ -105,6 +105,9 @@ def probe_lists(queries: DataFrame, centers: np.ndarray, radii: np.ndarray, size
 
 def approx_top_k(queries: DataFrame, items: DataFrame, n_queries: int, n_items: int,
                  probe_fraction: float = 0.5, dims: int = 10, seed: int = 42) -> DataFrame:
+    if n_items == 0:
+        # No movie vectors: nothing to index or score.
+        return queries.sparkSession.createDataFrame([], "query_id long, rank int, movie_id long, score double")
     blocked, centers, radii, sizes, n_sub, offsets = build_index(items, n_items, dims, seed)
     # The probe lists feed both the query side and the (chunk, block) pairs: write once.
     probed = materialize(probe_lists(queries, centers, radii, sizes, n_sub, offsets, probe_fraction),

@@ -25,3 +25,11 @@ def test_approx_bounds(spark, medium):
         assert np.all(np.diff(g.score.values) <= 0)
     liked = ratings.liked_movies(spark, medium).toPandas()
     assert not set(zip(liked.user_id, liked.movie_id)) & set(zip(a.user_id, a.movie_id))
+
+
+def test_no_movie_vectors_gives_no_candidates(spark):
+    from reelrank.operators import approx
+
+    q = spark.createDataFrame([(1, [1.0, 2.0], 5)], "query_id long, vector array<double>, k int")
+    items = spark.createDataFrame([], "movie_id long, features array<float>")
+    assert approx.approx_top_k(q, items, n_queries=1, n_items=0).count() == 0
