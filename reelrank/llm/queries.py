@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm import quality
+from reelrank.llm import quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -16,3 +16,16 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     scored = quality.score_quality(_table(spark, base, "documents").select("doc_id", "text"))
     return scored.select("doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols",
                          "quality.n_dup_lines", "quality.n_repeat_words", "quality.base_failed", "quality.kept")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels outside the held-out third."""
+    docs = _table(spark, base, "documents")
+    weights = toxicity.train_on_labels(docs, _table(spark, base, "labels"))
+    return toxicity.score_toxicity(docs, weights).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
+
+
+def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(_table(spark, base, "documents"))
