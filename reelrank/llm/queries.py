@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.llm import quality, simhash, toxicity
+from reelrank.llm import packing, quality, sharding, simhash, token_counts, toxicity
+from reelrank.llm.byte_bpe import Vocabulary
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -29,3 +33,22 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(_table(spark, base, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    vocabulary = Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack_documents(_table(spark, base, "documents"), vocabulary, keep_ids=False).drop("ids")
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Shard and slot of every document along the metadata curve."""
+    placed = sharding.shard_documents(_table(spark, base, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Word-piece count of every document."""
+    vocabulary = Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_counts.count_tokens(_table(spark, base, "documents"), vocabulary)
