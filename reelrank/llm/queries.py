@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import packing, quality, sharding, simhash, token_counts, toxicity
+from reelrank.llm import packing, quality, sharding, simhash, suffix_dedup, token_counts, toxicity
 from reelrank.llm.byte_bpe import Vocabulary
 
 
@@ -52,3 +52,10 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Word-piece count of every document."""
     vocabulary = Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return token_counts.count_tokens(_table(spark, base, "documents"), vocabulary)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur elsewhere."""
+    left = suffix_dedup.remove_repeats(_table(spark, base, "documents").select("doc_id", "text"))
+    return left.select("doc_id", F.col("_bytes").alias("n_bytes"), F.col("_removed").alias("n_removed"),
+                       F.col("_runs").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))
