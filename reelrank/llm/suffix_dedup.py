@@ -293,3 +293,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     joined = keyed.join(spans, ["_id", "_text_hash"], "left").select(*docs.columns, "_spans")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return joined.mapInArrow(_cut_out, f"{fields}, _kept binary, _bytes long, _removed long, _runs long")
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with the repeated strings cut out of `text`; characters that a cut would split go, too.
+
+    All rows stay, those without any text left as well; a column `n_chars` is brought up to date.
+    """
+    @F.pandas_udf("string")
+    def decode(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+
+    text = F.when(F.col("_removed") > 0, decode("_kept")).otherwise(F.col("text"))
+    left = remove_repeats(docs).withColumn("text", text)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)

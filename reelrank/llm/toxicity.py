@@ -15,12 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 20
 #: Lengths at which a word is cut to stand for its inflected forms.
 STEMS = (4, 5)
+#: Scores from here on mark a document as toxic.
+THRESHOLD = 0.7
 _KINDS = 1 + len(STEMS)
 _CACHE_WORDS = 400_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -137,29 +140,51 @@ def train_toxicity(labelled: DataFrame, settings: Settings = Settings()) -> pd.D
     return sample.groupBy(F.lit(1).alias("all")).applyInPandas(fit, "bucket long, weight double").toPandas()
 
 
-def score_toxicity(docs: DataFrame, weights: pd.DataFrame, threshold: float = 0.7) -> DataFrame:
-    """(doc_id, score, predicted) for every row of `docs`, from its whole text.
-
-    A feature counts once however often it occurs. Null and empty texts get the score of
-    the bias alone. Rows that repeat or lack a doc_id are scored like any other.
-    """
+def _scorer(docs: DataFrame, weights: pd.DataFrame):
+    """A function from whole texts to scores, for use inside tasks."""
     known = weights[weights["bucket"] >= 0]
     bias = float(weights.loc[weights["bucket"] == -1, "weight"].sum())
     shared = docs.sparkSession.sparkContext.broadcast((known["bucket"].to_numpy(np.int32), known["weight"].to_numpy()))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(texts: list[str | None]) -> np.ndarray:
         table = np.zeros(BUCKETS)
         table[shared.value[0]] = shared.value[1]
+        owner, bucket = _features([t or "" for t in texts])
+        hit = table[bucket] != 0
+        pairs = np.unique(owner[hit].astype(np.int64) * BUCKETS + bucket[hit])
+        total = bias + np.bincount(pairs // BUCKETS, table[pairs % BUCKETS], len(texts))
+        return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+
+    return score
+
+
+def score_toxicity(docs: DataFrame, weights: pd.DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(doc_id, score, predicted) for every row of `docs`, from its whole text.
+
+    A feature counts once however often it occurs. Null and empty texts get the score of
+    the bias alone. Rows that repeat or lack a doc_id are scored like any other.
+    """
+    scorer = _scorer(docs, weights)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, bucket = _features(batch["text"].fillna("").tolist())
-            hit = table[bucket] != 0
-            pairs = np.unique(owner[hit].astype(np.int64) * BUCKETS + bucket[hit])
-            total = bias + np.bincount(pairs // BUCKETS, table[pairs % BUCKETS], len(batch))
-            p = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": p, "predicted": (p >= threshold).astype("int32")})
+            p = scorer(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p), pa.array((p >= threshold).astype("int32"))],
+                                             names=["doc_id", "score", "predicted"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {id_type}, score double, predicted int")
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double, predicted int")
+
+
+def drop_toxic(docs: DataFrame, weights: pd.DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of `docs` that score below `threshold`, with their own columns."""
+    scorer = _scorer(docs, weights)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scorer(batch.column("text").to_pylist()) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
