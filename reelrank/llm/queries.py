@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, embeddings, packing, quality, sharding, simhash, suffix_dedup, token_counts, toxicity
+from reelrank.llm import bpe, embeddings, html_text, packing, quality, sharding, simhash, suffix_dedup, token_counts, toxicity
 from reelrank.llm.byte_bpe import Vocabulary
+from reelrank.llm.page_examples import labelled_pages
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -86,3 +87,10 @@ def _decimal_ids(ranks: dict[bytes, int]) -> list[bytes]:
 def linked_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate links and component of every embedding."""
     return embeddings.link_vectors(_table(spark, base, "embeddings"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    labelled = spark.createDataFrame([(page,) for page in labelled_pages()], "html string")
+    texts = html_text.extract_text(_table(spark, base, "pages"), html_text.train_extractor(labelled))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
