@@ -16,7 +16,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 #: Words kept in a worker's memory, and the longest of them in characters.
-_KEPT_WORDS, _KEPT_CHARS = 400_000, 48
+_KEPT_WORDS, _KEPT_CHARS = 250_000, 48
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

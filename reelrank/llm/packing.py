@@ -23,6 +23,7 @@ WINDOW = 1024
 OPEN_WINDOWS = 8
 #: Tasks whose leftovers are merged by one task, each at most one window.
 MERGED_TASKS = 64
+_ROWS = 5_000  # handed on at a time
 _END = b"\0\0\0\0"
 _SCHEMA = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "offset long, ids binary, task int, leftover boolean")
@@ -120,11 +121,15 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
+                if len(rows) >= _ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
                 ids = (words.encode(text) if text else b"") + _END
                 full = list(packer.add(_Piece(None if pd.isna(doc_id) else doc_id, 0, ids, len(ids) // 4)))
                 rows += _rows(full, next_id, task, keep_ids, False)
                 next_id += len(full)
             yield pd.DataFrame(rows, columns=columns)
+        words.clear()
         last = packer.close()
         full = [w for w in last if _size(w) == window]
         rows = _rows(full, next_id, task, keep_ids, False)

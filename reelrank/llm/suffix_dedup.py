@@ -31,7 +31,7 @@ ANCHOR = 48
 #: Bytes that multikey quicksort compares before blind tries take over.
 SHALLOW = 24
 _SPAN = LENGTH - ANCHOR + 1
-_TILE = 1 << 20  # window starts hashed at a time
+_TILE = 1 << 19  # window starts hashed at a time
 _WORD = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
@@ -43,20 +43,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_tables: list[np.ndarray] = []
+def _hash_tables() -> tuple[np.ndarray, ...]:
+    """A number for each byte, and the powers of the base and of its inverse."""
+    size = 2 * _TILE + 2 * LENGTH
+    letters = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+    return letters, _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
 
 
-def _hash_tables() -> list[np.ndarray]:
-    if not _tables:
-        size = 2 * _TILE + 2 * LENGTH
-        letters = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
-        _tables.extend([letters, _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)])
-    return _tables
-
-
-def _runs(data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _runs(data: np.ndarray, ends: np.ndarray, starts: np.ndarray, tables: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor in texts laid end to end: first window, windows, anchor, key, hash of the run."""
-    letters, powers, inverse = _hash_tables()
+    letters, powers, inverse = tables
     n = len(data)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(letters[data] * powers[:n], out=sums[1:])
@@ -103,13 +99,14 @@ def _utf8(text) -> bytes:
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    tables = _hash_tables()
     for batch in batches:
         ids, hashes = batch["id"].to_numpy(), batch["text_hash"].to_numpy()
         for group in _tiles([_utf8(t) for t in batch["text"]]):
             lengths = np.array([len(part) for _, _, part in group])
             ends = np.cumsum(lengths)
             starts = ends - lengths
-            begin, count, anchor, key, run = _runs(np.frombuffer(b"".join(p for _, _, p in group), np.uint8), ends, starts)
+            begin, count, anchor, key, run = _runs(np.frombuffer(b"".join(p for _, _, p in group), np.uint8), ends, starts, tables)
             part = np.searchsorted(ends, begin, side="right")
             row = np.array([i for i, _, _ in group])[part] if len(begin) else begin
             offset = np.array([o for _, o, _ in group])[part] - starts[part] if len(begin) else begin

@@ -25,7 +25,9 @@ STEMS = (4, 5)
 #: Scores from here on mark a document as toxic.
 THRESHOLD = 0.7
 _KINDS = 1 + len(STEMS)
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 200_000
+#: Characters whose features are in memory at a time.
+_SLICE = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ENDS = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~«»„“”’¿¡…"
 
@@ -48,6 +50,10 @@ class _Words(dict):
         super().__init__()
         self.hashes = np.zeros((1024, _KINDS), np.uint64)
 
+    def clear(self) -> None:
+        super().clear()
+        self.hashes = self.hashes[:1024].copy()
+
     def __missing__(self, raw: str) -> int:
         word = raw.lower().strip(_ENDS)
         row = len(self)
@@ -59,22 +65,28 @@ class _Words(dict):
         return row
 
 
-_words = _Words()
-
-
 def _bucket(h: np.ndarray, kind: int) -> np.ndarray:
     mixed = (h + np.uint64(kind)) * _MIX
     return ((mixed ^ (mixed >> np.uint64(29))) % np.uint64(BUCKETS)).astype(np.int32)
 
 
-def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+    """`texts` in slices of about _SLICE characters, each with the number of its first text."""
+    part, size = [], 0
+    for i, text in enumerate(texts):
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= _SLICE or i == len(texts) - 1:
+            yield i + 1 - len(part), part
+            part, size = [], 0
+
+
+def _features(texts: list[str], known: _Words) -> tuple[np.ndarray, np.ndarray]:
     """(text number, bucket) of every feature occurrence in a list of whole texts."""
-    global _words
-    if len(_words) > _CACHE_WORDS:
-        _words = _Words()
+    if len(known) > _CACHE_WORDS:
+        known.clear()
     split = [t.split() for t in texts]
     counts = np.array([len(w) for w in split], np.int64)
-    known = _words
     rows = np.fromiter((known[w] for words in split for w in words), np.int64, int(counts.sum()))
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
     h = known.hashes[rows]
@@ -123,12 +135,14 @@ def train_toxicity(labelled: DataFrame, settings: Settings = Settings()) -> pd.D
     are left out. Without any labelled row the table is empty and all scores are 0.5.
     """
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _Words()
         for batch in batches:
-            owner, bucket = _features(batch["text"].fillna("").tolist())
-            pairs = np.unique(owner.astype(np.int64) * BUCKETS + bucket)
-            cuts = np.searchsorted(pairs, np.arange(1, len(batch)) * BUCKETS)
-            yield pd.DataFrame({"label": batch["label"].to_numpy(),
-                                "x": [(p % BUCKETS).astype("<i4").tobytes() for p in np.split(pairs, cuts)]})
+            for first, texts in _slices(batch["text"].tolist()):
+                owner, bucket = _features(texts, known)
+                pairs = np.unique(owner.astype(np.int64) * BUCKETS + bucket)
+                cuts = np.searchsorted(pairs, np.arange(1, len(texts)) * BUCKETS)
+                yield pd.DataFrame({"label": batch["label"].to_numpy()[first:first + len(texts)],
+                                    "x": [(p % BUCKETS).astype("<i4").tobytes() for p in np.split(pairs, cuts)]})
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["label", "x"])  # the same order whatever the partitioning
@@ -141,21 +155,24 @@ def train_toxicity(labelled: DataFrame, settings: Settings = Settings()) -> pd.D
 
 
 def _scorer(docs: DataFrame, weights: pd.DataFrame):
-    """A function from whole texts to scores, for use inside tasks."""
+    """A function that gives the scores of each batch of whole texts, for use inside tasks."""
     known = weights[weights["bucket"] >= 0]
     bias = float(weights.loc[weights["bucket"] == -1, "weight"].sum())
     shared = docs.sparkSession.sparkContext.broadcast((known["bucket"].to_numpy(np.int32), known["weight"].to_numpy()))
 
-    def score(texts: list[str | None]) -> np.ndarray:
-        table = np.zeros(BUCKETS)
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        table, known = np.zeros(BUCKETS), _Words()
         table[shared.value[0]] = shared.value[1]
-        owner, bucket = _features([t or "" for t in texts])
-        hit = table[bucket] != 0
-        pairs = np.unique(owner[hit].astype(np.int64) * BUCKETS + bucket[hit])
-        total = bias + np.bincount(pairs // BUCKETS, table[pairs % BUCKETS], len(texts))
-        return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+        for batch in batches:
+            total = np.full(len(batch), bias)
+            for first, texts in _slices(batch.column("text").to_pylist()):
+                owner, bucket = _features(texts, known)
+                hit = table[bucket] != 0
+                pairs = np.unique(owner[hit].astype(np.int64) * BUCKETS + bucket[hit])
+                total[first:first + len(texts)] += np.bincount(pairs // BUCKETS, table[pairs % BUCKETS], len(texts))
+            yield batch, 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
-    return score
+    return scores
 
 
 def score_toxicity(docs: DataFrame, weights: pd.DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -167,8 +184,7 @@ def score_toxicity(docs: DataFrame, weights: pd.DataFrame, threshold: float = TH
     scorer = _scorer(docs, weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            p = scorer(batch.column("text").to_pylist())
+        for batch, p in scorer(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p), pa.array((p >= threshold).astype("int32"))],
                                              names=["doc_id", "score", "predicted"])
 
@@ -181,8 +197,8 @@ def drop_toxic(docs: DataFrame, weights: pd.DataFrame, threshold: float = THRESH
     scorer = _scorer(docs, weights)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(scorer(batch.column("text").to_pylist()) < threshold))
+        for batch, p in scorer(batches):
+            yield batch.filter(pa.array(p < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 
