@@ -22,7 +22,7 @@ from reelrank.llm.byte_bpe import Vocabulary, WordIds, split_words
 #: Bounds of the broadcast table: words, and characters in each.
 COMMON_WORDS, COMMON_CHARS = 300_000, 24
 #: Documents of each input partition that are counted to choose the common words.
-_COUNTED = 1_000
+_COUNTED = 500
 
 
 def _common_words(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
@@ -53,52 +53,58 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     other.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_words(docs, vocabulary))
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", F.xxhash64("text").alias("a"), F.crc32("text").alias("b"))  # a, b: the text's identity
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select("doc_id", text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("a"),
+                        F.crc32(text).alias("b"))  # a, b: which text a word came from
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, seen = common.value, set()
+        known = common.value
         for batch in batches:
-            rows = []
-            for text, a, b in zip(batch["text"], batch["a"], batch["b"]):
-                if (a, b) not in seen:
-                    seen.add((a, b))
-                    rows += [(w, a, b, i) for i, w in enumerate(split_words(text)) if w not in known]
-            yield pd.DataFrame(rows, columns=["word", "a", "b", "position"])
+            words, a, b, positions = [], [], [], []
+            for text, *key in zip(batch["text"], batch["a"], batch["b"]):
+                rare = [(i, w) for i, w in enumerate(split_words(text)) if w not in known]
+                positions += [i for i, _ in rare]
+                words += [w for _, w in rare]
+                a += key[:1] * len(rare)
+                b += key[1:] * len(rare)
+            yield pd.DataFrame({"word": pd.Series(words, dtype=object), "a": np.array(a, np.int64), "b": np.array(b, np.int64),
+                                "position": np.array(positions, np.int32)})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, last, ids = vocabulary.use(WordIds).encoding, None, b""
         for batch in batches:
             out = []
-            for word in batch.pop("word"):
+            for word, position in zip(batch["word"], batch["position"].to_numpy("<u4")):
                 if word != last:
                     last, ids = word, np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                out.append(ids)
-            yield batch.assign(ids=out)
+                out.append(position.tobytes() + ids)
+            yield batch[["a", "b"]].assign(ids=out)
 
-    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor(level=3).compress
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Texts as the numbers of their common words, 0 for a rare one, byte by byte."""
+        numbers, pack = {w: i for i, w in enumerate(common.value, 1)}, zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            yield batch.assign(text=[pack(t.encode("utf-8", "surrogatepass")) for t in batch["text"]])
+            rows = [np.array([numbers.get(w, 0) for w in split_words(t)], "<u4") for t in batch.pop("text")]
+            yield batch.assign(words=[pack(r.view(np.uint8).reshape(-1, 4).T.tobytes()) for r in rows])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, unpack = common.value, zstandard.ZstdDecompressor().decompress
+        table, unpack = [b"", *common.value.values()], zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for text, rare in zip(batch.column("text"), batch.column("rare")):
-                parts = [known.get(w) for w in split_words(unpack(text.as_py()).decode("utf-8", "surrogatepass"))]
-                if rare.is_valid:
-                    for i, ids in zip(rare.values.field("position").to_pylist(), rare.values.field("ids").to_pylist()):
-                        parts[i] = ids
+            for words, rare in zip(batch.column("words"), batch.column("rare")):
+                planes = np.frombuffer(unpack(words.as_py()), np.uint8).reshape(4, -1)
+                parts = list(map(table.__getitem__, np.ascontiguousarray(planes.T).view("<u4").ravel().tolist()))
+                for piece in rare.as_py() or ():
+                    parts[int.from_bytes(piece[:4], "little")] = piece[4:]
                 out.append(b"".join(parts))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], names=["doc_id", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rare = (keyed.select("text", "a", "b").mapInPandas(explode, "word string, a long, b long, position int")
-            .repartition("word").sortWithinPartitions("word").mapInPandas(encode, "a long, b long, position int, ids binary")
-            .groupBy("a", "b").agg(F.collect_list(F.struct("position", "ids")).alias("rare")))
-    texts = keyed.mapInPandas(compress, f"doc_id {id_type}, text binary, a long, b long")
-    return texts.join(rare, ["a", "b"], "left").select("doc_id", "text", "rare").mapInArrow(
+            .repartition("word").sortWithinPartitions("word").mapInPandas(encode, "a long, b long, ids binary")
+            .groupBy("a", "b").agg(F.collect_list("ids").alias("rare")))
+    texts = keyed.mapInPandas(number, f"doc_id {id_type}, a long, b long, words binary")
+    return texts.join(rare, ["a", "b"], "left").select("doc_id", "words", "rare").mapInArrow(
         assemble, f"doc_id {id_type}, ids binary")
 
 
