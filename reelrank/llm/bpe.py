@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from reelrank.llm.byte_bpe import Vocabulary, WordIds, split_words
 
 #: Bounds of the broadcast table: words, and characters in each.
-COMMON_WORDS, COMMON_CHARS = 300_000, 24
+COMMON_WORDS, COMMON_CHARS = 250_000, 24
+#: Documents whose words are in memory at a time.
+_SLICE = 500
 #: Documents of each input partition that are counted to choose the common words.
 _COUNTED = 500
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.iloc[i:i + _SLICE].copy() for batch in batches for i in range(0, len(batch), _SLICE))
+
+
 def _common_words(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
     """The most frequent words of a sample with their ids; the choice affects speed alone."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,7 +65,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = common.value
-        for batch in batches:
+        for batch in _slices(batches):
             words, a, b, positions = [], [], [], []
             for text, *key in zip(batch["text"], batch["a"], batch["b"]):
                 rare = [(i, w) for i, w in enumerate(split_words(text)) if w not in known]
@@ -83,13 +89,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Texts as the numbers of their common words, 0 for a rare one, byte by byte."""
         numbers, pack = {w: i for i, w in enumerate(common.value, 1)}, zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
+        for batch in _slices(batches):
             rows = [np.array([numbers.get(w, 0) for w in split_words(t)], "<u4") for t in batch.pop("text")]
             yield batch.assign(words=[pack(r.view(np.uint8).reshape(-1, 4).T.tobytes()) for r in rows])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, unpack = [b"", *common.value.values()], zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in (whole.slice(i, _SLICE) for whole in batches for i in range(0, len(whole), _SLICE)):
             out = []
             for words, rare in zip(batch.column("words"), batch.column("rare")):
                 planes = np.frombuffer(unpack(words.as_py()), np.uint8).reshape(4, -1)
