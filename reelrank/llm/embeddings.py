@@ -48,27 +48,21 @@ def _cells(distinct: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
 
 
 def _join_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links between the two blocks of a group, or within its only one."""
+    """Links between a block of a cell's own vectors and a block of all that lie in or near it."""
     x = np.array(rows["vector"].tolist(), np.float64)
-    norms = np.linalg.norm(x, axis=1)
-    home, copies = rows["home"].to_numpy(), rows["copies"].to_numpy()
-    side = (rows["block"] == rows["right"]).to_numpy()
-    same = bool((rows["left"].iloc[0] == rows["right"].iloc[0]))
-    a, b = (np.arange(len(x)),) * 2 if same else (np.flatnonzero(~side), np.flatnonzero(side))
+    norms, ids = np.linalg.norm(x, axis=1), rows["id"].to_numpy()
+    home, copies, own = rows["home"].to_numpy(), rows["copies"].to_numpy(), rows["own"].to_numpy()
+    a, b = np.flatnonzero(own), np.flatnonzero(~own)
     links, root = np.zeros(len(x), np.int64), np.arange(len(x))
     for i in range(0, len(a), _TILE):
         part = a[i:i + _TILE]
         near = x[part] @ x[b].T / (norms[part][:, None] * norms[b]) >= min_cosine
-        near &= home[part][:, None] | home[b]
-        if same:
-            near &= part[:, None] != b
+        near &= ~home[b] | (ids[part][:, None] < ids[b])  # a pair of own vectors meets twice
         links[part] += near @ copies[b]
-        if not same:
-            links[b] += copies[part] @ near
+        links[b] += copies[part] @ near
         p, q = np.nonzero(near & (root[part][:, None] != root[b]))
         if len(p):
             root = local_components(len(x), np.concatenate([np.arange(len(x)), part[p]]), np.concatenate([root, b[q]]))
-    ids = rows["id"].to_numpy()
     used = links > 0
     return pd.DataFrame({"id": ids[used], "links": links[used], "other": ids[root[used]]})
 
@@ -90,11 +84,19 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
     chosen = distinct.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
     centres = [np.array(r["vector"]) / np.linalg.norm(r["vector"]) for r in chosen]
     cells = materialize(_cells(distinct, centres, math.sqrt(2 - 2 * min_cosine)), "cells")
-    sizes = cells.groupBy("cell").count().select("cell", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    met = (cells.join(F.broadcast(sizes), "cell").withColumn("block", block)  # one row a pivot
-           .withColumn("to", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .withColumn("left", F.least("block", "to")).withColumn("right", F.greatest("block", "to")))
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).alias("own_blocks"),
+                                      F.ceil(F.count("*") / BLOCK).alias("all_blocks"))
+    sized = cells.join(F.broadcast(sizes), "cell")  # one row a pivot
+
+    def blocks(own: bool) -> DataFrame:
+        """Each row in its block, once for every block of the other kind."""
+        mine, other = ("own_blocks", "all_blocks") if own else ("all_blocks", "own_blocks")
+        at, to = ("left", "right") if own else ("right", "left")
+        return (sized.where("home" if own else "own_blocks > 0").withColumn(at, F.pmod(F.xxhash64("id"), F.col(mine)))
+                .withColumn(to, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+                .select("cell", "left", "right", "id", "copies", "vector", "home", F.lit(own).alias("own")))
+
+    met = blocks(True).union(blocks(False))
     found = materialize(met.groupBy("cell", "left", "right").applyInPandas(
         lambda g: _join_blocks(g, min_cosine), "id long, links long, other long"), "vector_links")
     # A row id may carry several vectors; it is one node of the graph.
