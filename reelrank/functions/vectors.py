@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # One plain number: optional sign, digits with an optional fraction or a leading-dot
 # fraction, optional exponent.
-NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # A bracketed list or parenthesised tuple of numbers with an optional trailing comma.
 # A one-element tuple needs its comma, as in Python. Blanks may surround the numbers.
@@ -23,7 +23,19 @@ def clean_vector_text(text: Column) -> Column:
 
 
 def vector_text_is_valid(cleaned: Column) -> Column:
-    return cleaned.isNotNull() & (cleaned.rlike(LIST_TEXT) | cleaned.rlike(TUPLE_TEXT))
+    """The rule of LIST_TEXT and TUPLE_TEXT, checked number by number.
+
+    One pattern over a whole line recurses in Java for each number, so long lines would
+    overflow the stack and broken ones would be tried in many ways.
+    """
+    s = F.regexp_replace(cleaned, r"^\s+|\s+$", "")
+    is_list = s.startswith("[") & s.endswith("]")
+    is_tuple = s.startswith("(") & s.endswith(")")
+    inner = F.regexp_replace(F.substring(s, F.lit(2), F.greatest(F.length(s) - 2, F.lit(0))), r"\s+$", "")
+    pieces = F.split(F.regexp_replace(inner, r",$", ""), ",", -1)
+    numbers = F.forall(pieces, lambda p: p.rlike(rf"^\s*{NUMBER}\s*$"))
+    valid = (inner == "") | (numbers & (is_list | inner.contains(",")))
+    return F.coalesce((is_list | is_tuple) & (F.length(s) >= 2) & valid, F.lit(False))
 
 
 def parse_vector_text(cleaned: Column) -> Column:

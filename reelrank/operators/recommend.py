@@ -80,7 +80,9 @@ def recommend_from_factors(requests: DataFrame, user_factors: DataFrame, movie_f
     if overfetch < 1:
         raise ValueError(f"overfetch must be at least 1, got {overfetch}")
     resolved = resolve_request_profiles(requests, user_factors, movie_factors)
-    req = requests.select("request_id", (request_k() * F.lit(overfetch)).alias("k"),
+    # Limits beyond the range of an int ask for every movie, as its largest value does.
+    k = F.greatest(F.least(request_k().cast("long") * overfetch, F.lit((1 << 31) - 1)), F.lit(0)).cast("int")
+    req = requests.select("request_id", k.alias("k"),
                           F.filter("liked_movie_ids", lambda x: x.isNotNull()).alias("exclude"))
     # Scored and cold-start branches share this table: write it once.
     base = materialize(resolved.join(req, "request_id").filter(F.col("k") >= 1), "request_profiles")

@@ -10,9 +10,6 @@ from reelrank.session import materialize
 
 NO_FAVORITE = "N/A"
 
-# Optional sign-up email format: something@something.something, no blanks or extra @.
-EMAIL_FORMAT = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
-
 
 def user_rating_stats(members: DataFrame, current: DataFrame) -> DataFrame:
     """Per member: number of current ratings and their mean shown to one decimal.
@@ -29,10 +26,10 @@ def user_rating_stats(members: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _rated_genres(current: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(user, genre, genre position, rated_at) for every genre of every rated movie."""
+    """(user, movie, rated_at, genre, genre position) for every genre of every rated movie."""
     cat = catalog.select("movie_id", "genres")
     return (current.select("user_id", "movie_id", "rated_at").join(cat, "movie_id", "inner")
-            .select("user_id", "rated_at", F.posexplode("genres").alias("pos", "genre")))
+            .select("user_id", "movie_id", "rated_at", F.posexplode("genres").alias("pos", "genre")))
 
 
 def user_genre_counts(current: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -43,13 +40,10 @@ def favorite_genre(members: DataFrame, current: DataFrame, catalog: DataFrame) -
     """The most frequent genre among rated movies, else `N/A`.
 
     Ties go to the genre whose first appearance comes last when the ratings are
-    walked newest first and each movie's genres in list order. The first appearance
-    is min(-rated_at, position), so the rule is two aggregations with no window.
+    walked newest first (by movie id at one instant) and each movie's genres in list
+    order, so the rule is two aggregations with no window.
     """
-    # (-rated_at, position) as one exact decimal, so the per-(user, genre) aggregate
-    # stays a hash aggregate: -micros * 2^32 + pos.
-    walk_key = ((-F.unix_micros("rated_at")).cast("decimal(38,0)") * F.lit(4294967296).cast("decimal(38,0)")
-                + F.col("pos").cast("decimal(38,0)"))
+    walk_key = F.struct((-F.unix_micros("rated_at")).alias("t"), "movie_id", "pos")
     counts = _rated_genres(current, catalog).groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("n"), F.min(walk_key).alias("first_seen"))
     best = counts.groupBy("user_id").agg(
@@ -112,8 +106,7 @@ def normalise_signups(signups: DataFrame) -> DataFrame:
                           F.lower(F.col("email")).alias("email"), "preferences", "requested_at")
 
 
-def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_000,
-                   check_email: bool = False) -> DataFrame:
+def register_users(members: DataFrame, signups: DataFrame) -> DataFrame:
     """Decide sign-up attempts as if one at a time in seq order.
 
     An attempt is accepted when both normalised fields are non-empty and neither is
@@ -130,17 +123,13 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
     norm = normalise_signups(signups)
     complete = (F.col("username").isNotNull() & (F.col("username") != "")
                 & F.col("email").isNotNull() & (F.col("email") != ""))
-    if check_email:
-        complete = complete & F.col("email").rlike(EMAIL_FORMAT)
     taken_u = members.select("username")
     taken_e = members.select("email")
     pending = (norm.filter(complete).select("seq", "username", "email")
                .join(taken_u, "username", "left_anti").join(taken_e, "email", "left_anti"))
     pending = materialize(pending, "signup_round")
     accepted_parts = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         first_u = pending.groupBy("username").agg(F.min("seq").alias("seq"))
         first_e = pending.groupBy("email").agg(F.min("seq").alias("seq"))
         winners = materialize(pending.join(first_u, ["username", "seq"], "left_semi")
@@ -148,8 +137,6 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
         accepted_parts.append(winners.select("seq"))
         pending = materialize(pending.join(winners.select("username"), "username", "left_anti")
                               .join(winners.select("email"), "email", "left_anti"), "signup_round")
-    else:
-        raise RuntimeError("sign-up resolution did not settle")
     if accepted_parts:
         accepted = accepted_parts[0]
         for part in accepted_parts[1:]:
@@ -159,8 +146,7 @@ def register_users(members: DataFrame, signups: DataFrame, max_rounds: int = 10_
         accepted = norm.sparkSession.createDataFrame([], "seq bigint, _acc boolean")
     decided = norm.join(accepted, "seq", "left").withColumn("accepted", F.coalesce("_acc", F.lit(False)))
     reason = (F.when(F.col("accepted"), F.lit(None).cast("string"))
-              .when(~complete, F.lit("username and a valid email are required" if check_email
-                                     else "username and email are required"))
+              .when(~complete, F.lit("username and email are required"))
               .otherwise(F.lit("username or email already taken")))
     return decided.select("seq", "username", "email", "preferences", "requested_at", "accepted",
                           reason.alias("reject_reason"))

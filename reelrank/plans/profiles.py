@@ -29,7 +29,7 @@ FROM members m LEFT JOIN r USING (user_id)
 """
 
 _RATED_GENRES_SQL = f"""
-SELECT c.user_id, c.rated_at, g.genre, g.pos
+SELECT c.user_id, c.movie_id, c.rated_at, g.genre, g.pos
 FROM ({CURRENT_RATINGS_SQL}) c
 JOIN ({IMPORTED_CATALOG_SQL}) cat USING (movie_id),
 LATERAL (SELECT unnest(cat.genres) AS genre, generate_subscripts(cat.genres, 1) - 1 AS pos) g
@@ -40,10 +40,10 @@ SELECT user_id, genre, count(*) AS n FROM ({_RATED_GENRES_SQL}) GROUP BY user_id
 """
 
 FAVORITE_GENRE_SQL = f"""
-WITH o AS (SELECT user_id, genre, -epoch_us(rated_at) AS t, pos FROM ({_RATED_GENRES_SQL})),
-f AS (SELECT *, row_number() OVER (PARTITION BY user_id, genre ORDER BY t, pos) AS k,
+WITH o AS (SELECT user_id, genre, -epoch_us(rated_at) AS t, movie_id, pos FROM ({_RATED_GENRES_SQL})),
+f AS (SELECT *, row_number() OVER (PARTITION BY user_id, genre ORDER BY t, movie_id, pos) AS k,
              count(*) OVER (PARTITION BY user_id, genre) AS n FROM o),
-b AS (SELECT user_id, genre, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, t DESC, pos DESC,
+b AS (SELECT user_id, genre, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, t DESC, movie_id DESC, pos DESC,
                                                  genre DESC) AS w
       FROM f WHERE k = 1)
 SELECT m.user_id, coalesce(b.genre, 'N/A') AS favorite_genre

@@ -176,3 +176,42 @@ def test_rounding_passes_huge_values(spark):
     df = spark.createDataFrame([(1.23456,), (float("inf"),), (1e300,), (-0.00005,)], "x double")
     got = [r.r for r in df.select(numeric.round_half_up(F.col("x"), 4).alias("r")).collect()]
     assert got == [1.2346, float("inf"), 1e300, 0.0]
+
+
+def test_long_and_truncated_vector_lines(spark):
+    numbers = ", ".join(["1234567"] * 20)
+    rows = [("[" + ", ".join(["0.5"] * 5000) + "]", True), ("[" + numbers, False), ("[" + numbers + ", ", False),
+            ("(1)", False), ("(1,)", True), ("[1,,2]", False), ("[,]", False), ("[]", True), ("[", False), ("[1)", False)]
+    df = spark.createDataFrame(rows, "s string, want boolean")
+    got = df.select("want", vectors.vector_text_is_valid(F.col("s")).alias("ok")).collect()
+    assert [r.ok for r in got] == [r.want for r in got]
+
+
+def test_favourite_genre_of_movies_rated_at_one_instant(spark):
+    from reelrank.operators.users import favorite_genre
+
+    members = spark.createDataFrame([(1,)], "user_id long")
+    current = spark.sql("SELECT 1L AS user_id, id AS movie_id, timestamp'2026-01-01' AS rated_at FROM range(1, 3)")
+    catalog = spark.createDataFrame([(1, ["k", "g", "l"]), (2, ["l", "g", "k"])], "movie_id long, genres array<string>")
+    assert favorite_genre(members, current, catalog).first().favorite_genre == "l"
+
+
+def test_ids_beyond_the_models_range_are_dropped(spark):
+    from reelrank.operators.model import predict_ratings
+
+    class Same:  # stands in for a fitted model
+        def transform(self, data):
+            return data.withColumn("prediction", F.lit(3.0))
+
+    pairs = spark.createDataFrame([(1, 2, 4.0), (1 << 40, 2, 4.0), (1, -(1 << 40), 4.0)], "user_id long, movie_id long, rating double")
+    assert [r.user_id for r in predict_ratings(Same(), pairs).collect()] == [1]
+
+
+def test_huge_limits_ask_for_every_movie(spark):
+    from reelrank.operators.recommend import recommend_from_factors
+
+    rows = [(1, 7, None, (1 << 31) - 1), (2, 7, None, -(1 << 31)), (3, 7, None, 1)]
+    requests = spark.createDataFrame(rows, "request_id long, user_id long, liked_movie_ids array<long>, result_limit int")
+    factors = spark.createDataFrame([(i, [float(i)] * 10, 10) for i in range(5, 9)], "id long, features array<float>, n_dims int")
+    got = recommend_from_factors(requests, factors, factors, overfetch=4).collect()
+    assert sorted({(r.request_id, sum(x.request_id == r.request_id for x in got)) for r in got}) == [(1, 4), (3, 4)]

@@ -38,19 +38,6 @@ def test_catalog_csv_quotes(spark):
     assert rejected.count() == 0
 
 
-def test_email_format_option(spark):
-    members = spark.createDataFrame([], "user_id long, username string, email string")
-    # Made-up sign-ups, one with a malformed address.
-    attempts = spark.createDataFrame([(1, "a", "a@x.org"), (2, "b", "b@@x"), (3, "c", "c@x")],
-                                     "seq long, username string, email string").withColumn(
-        "preferences", F.lit(None).cast("struct<genres:array<string>,favorite_genres:array<string>>")).withColumn(
-        "requested_at", F.current_timestamp())
-    loose = {r.seq: r.accepted for r in us.register_users(members, attempts).collect()}
-    strict = {r.seq: r.accepted for r in us.register_users(members, attempts, check_email=True).collect()}
-    assert loose == {1: True, 2: True, 3: True}
-    assert strict == {1: True, 2: False, 3: False}
-
-
 def test_random_methods(spark):
     rows = spark.range(1000).selectExpr("id AS user_id", "id % 7 AS movie_id", "1.0 AS rating")
     s = rt.sample_ratings(rows, 0.5, 42, method="random")
