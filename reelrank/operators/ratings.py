@@ -139,26 +139,15 @@ def liked_movies(current: DataFrame, catalog_ids: DataFrame, threshold: float =
     return likes.join(catalog_ids, "movie_id", "left_semi").select("user_id", "movie_id", "rating")
 
 
-# Largest group a single task ranks with a plain window (rows).
-WINDOW_GROUP_LIMIT = 5_000_000
-
-
-def rank_within(df: DataFrame, group: str, order: list, out: str = "rank",
-                max_window_rows: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+def rank_within(df: DataFrame, group: str, order: list, out: str = "rank") -> DataFrame:
     """1-based row number inside each group by `order`, robust to a hot group.
 
-    One small aggregate finds the largest group. When it fits one task
-    (`max_window_rows`), a window partitioned by the group does the numbering.
-    Otherwise the rows are range-partitioned on (group, order), which splits a large
-    group over several tasks; each task numbers its rows locally and a small table of
-    per-task counts supplies each slice's offset. Those numbered rows are written
-    once (below the shared checkpoint folder) so both uses see the same numbering.
+    Rows are range-partitioned on (group, order), which splits a large group over several
+    tasks; each task numbers its rows locally and a small table of per-task counts supplies
+    each slice's offset. The numbered rows are written once (below the shared checkpoint
+    folder) so both uses see the same numbering.
     """
     order_cols = [group] + list(order)
-    largest = df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    if largest <= max_window_rows:
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("int"))
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sorted_rows = materialize(df.repartitionByRange(n, *order_cols)
@@ -174,13 +163,11 @@ def rank_within(df: DataFrame, group: str, order: list, out: str = "rank",
         "_pid", "_pos", "_first", "_cnt", "_offset")
 
 
-def rating_history(current: DataFrame, catalog: DataFrame,
-                   max_window_rows: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+def rating_history(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every current rating, newest first per user, with catalog details (left join)."""
     cat = catalog.select("movie_id", "title", "genres", "release_year")
     joined = current.join(cat, "movie_id", "left")
-    ranked = rank_within(joined, "user_id", [F.col("rated_at").desc(), F.col("movie_id")],
-                         max_window_rows=max_window_rows)
+    ranked = rank_within(joined, "user_id", [F.col("rated_at").desc(), F.col("movie_id")])
     return ranked.select("user_id", "rank", "movie_id", "rating", "rated_at", "title", "genres", "release_year")
 
 

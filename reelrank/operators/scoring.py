@@ -29,8 +29,6 @@ from pyspark.sql.window import Window
 # the query table is small; the movie block bounds memory when the catalog is large.
 QUERY_CHUNK = 1024
 ITEM_BLOCK = 8192
-# Upper bound on the scoring shuffle's partitions.
-MAX_SCORING_PARTITIONS = 4096
 _SUB_BATCH = 256
 
 SCORED_SCHEMA = "query_id long, rank int, movie_id long, score double, k int"
@@ -226,9 +224,8 @@ def _score_and_merge(q: DataFrame, it: DataFrame, digits, has_exclude, queries:
     if n_groups:
         # Scoring is compute-heavy for its data size: pin one partition per group so
         # adaptive coalescing does not fold the groups into a single task.
-        n = max(1, min(n_groups, MAX_SCORING_PARTITIONS))
-        q = q.repartition(n, "_qc", "_ib")
-        it = it.repartition(n, "_qc", "_ib")
+        q = q.repartition(n_groups, "_qc", "_ib")
+        it = it.repartition(n_groups, "_qc", "_ib")
     scored = (q.groupBy("_qc", "_ib").cogroup(it.groupBy("_qc", "_ib"))
               .applyInPandas(scorer, SCORED_SCHEMA))
     if not merge:

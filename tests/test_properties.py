@@ -55,16 +55,3 @@ def test_upserts_ignore_order_repeats_and_partitioning(spark, small):
     current = rt.current_ratings(events)
     again = rt.merge_current(current, events)
     assert sorted(map(tuple, again.collect())) == want
-
-
-def test_hot_group_ranking_equals_window(spark, small):
-    from reelrank.plans import inputs
-
-    current = inputs.current_ratings(spark, small)
-    catalog = inputs.catalog(spark, small)
-    plain = rt.rating_history(current, catalog).toPandas()
-    split = rt.rating_history(current, catalog, max_window_rows=0).toPandas()
-    key = ["user_id", "rank"]
-    a = plain.sort_values(key).reset_index(drop=True)[["user_id", "rank", "movie_id"]]
-    b = split.sort_values(key).reset_index(drop=True)[["user_id", "rank", "movie_id"]]
-    assert len(a) > 0 and a.equals(b)

@@ -46,8 +46,8 @@ def test_hot_user_matches_sql(spark, hot_base, mod, name):
     assert_same(got, want)
 
 
-def test_hot_user_history_split_path(spark, hot_base):
+def test_hot_user_history(spark, hot_base):
     current = inputs.current_ratings(spark, hot_base)
-    got = rt.rating_history(current, inputs.catalog(spark, hot_base), max_window_rows=10).toPandas()
+    got = rt.rating_history(current, inputs.catalog(spark, hot_base)).toPandas()
     want = duck_for(hot_base).sql(ratings.RATING_HISTORY_SQL).df()
     assert_same(got, want)
