@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
@@ -31,7 +32,9 @@ def run_registration_stream(spark: SparkSession, signups: DataFrame, members: Da
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
             earlier = spark.read.parquet(f"{root}/decisions").filter(F.col("batch") < batch_id)
-        except Exception:  # first batch
+        except AnalysisException as e:  # first batch
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             earlier = None
         fresh = batch
         taken = members.select("username", "email")

@@ -10,6 +10,7 @@ harmless; a batch that died before its manifest was written is simply invisible.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,7 +53,9 @@ class BucketedStore:
             base = {r["bucket"]: r["version"] for r in rows}
         try:
             m = spark.read.parquet(f"{self.root}/manifest")
-        except Exception:  # no manifest yet: the store is empty
+        except AnalysisException as e:  # no manifest yet: the store is empty
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return base
         m = m.filter(F.col("batch") > since)
         if before is not None:
