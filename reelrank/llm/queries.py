@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,20 +65,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     vocabulary = Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-
-    @F.pandas_udf("string")
-    def digest(ids: pd.Series) -> pd.Series:
-        numbers = vocabulary.use(_decimal_ids)
-        return ids.map(lambda x: hashlib.sha256(
-            b" ".join(map(numbers.__getitem__, np.frombuffer(x, "<u4").tolist()))).hexdigest())
-
     decoded = bpe.decode_documents(bpe.encode_documents(_table(spark, base, "documents"), vocabulary), vocabulary)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          digest("ids").alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
-
-
-def _decimal_ids(ranks: dict[bytes, int]) -> list[bytes]:
-    return [b"%d" % i for i in range(max(ranks.values()) + 1)]
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
 
 
 def linked_embeddings(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import os
 
-import numpy as np
 import tiktoken
 
 from reelrank.llm import bpe
@@ -22,6 +21,6 @@ def test_ids_and_round_trip(spark, monkeypatch):
         monkeypatch.setattr(bpe, "COMMON_WORDS", common)
         got = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).collect()
         key = lambda r: (-1 if r[0] is None else r[0], r[1])
-        want = sorted(((r[0], np.array(encoding.encode_ordinary(r[1] or ""), "<u4").tobytes(), (r[1] or "").encode()) for r in rows), key=key)
-        assert sorted(((r.doc_id, bytes(r.ids), bytes(r.data)) for r in got), key=key) == want
+        want = sorted(((r[0], encoding.encode_ordinary(r[1] or ""), (r[1] or "").encode()) for r in rows), key=key)
+        assert sorted(((r.doc_id, r.ids, bytes(r.data)) for r in got), key=key) == want
     assert bpe.encode_documents(docs.limit(0), vocabulary).count() == 0
