@@ -30,25 +30,22 @@ def _padded(features, dims: int):
                        lambda i: F.coalesce(F.get(features, i).cast("double"), F.lit(0.0)))
 
 
-# At most this many clusters, each fitted from about POINTS_PER_CLUSTER movies.
-MAX_CLUSTERS = 4096
-POINTS_PER_CLUSTER = 256
+# Iterations after which a fit that still moves its centres is stopped.
+MAX_ITERATIONS = 100
 
 
 def build_index(items: DataFrame, n_items: int, dims: int = 10, seed: int = 42, block: int = scoring.ITEM_BLOCK):
     """Cluster movies; returns (items with `_ib`, centroids, radii, sizes, sub-block
     counts, sub-block offsets).
 
-    The centroids are fitted on a seeded sample of about 256 movies per cluster, so
-    the fit's cost does not grow with the catalog; every movie is then assigned to
-    its nearest centroid and all of them are indexed.
+    The centroids are fitted on all movies until they settle; every movie belongs to
+    its nearest one.
     """
-    n_clusters = max(1, min(MAX_CLUSTERS, int(math.ceil(math.sqrt(max(n_items, 1))))))
+    n_clusters = max(1, math.ceil(math.sqrt(n_items)))
     pts = items.select("movie_id", "features", array_to_vector(_padded(F.col("features"), dims)).alias("v"))
-    fraction = min(1.0, POINTS_PER_CLUSTER * n_clusters / max(n_items, 1))
-    train = pts if fraction >= 1.0 else pts.sample(withReplacement=False, fraction=fraction, seed=seed)
-    model = KMeans(k=n_clusters, seed=seed, maxIter=4, initMode="random", featuresCol="v",
-                   predictionCol="cluster").fit(train)
+    pts = materialize(pts, "movie_points")
+    model = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, initMode="random", featuresCol="v",
+                   predictionCol="cluster").fit(pts)
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     spark = items.sparkSession
     # Centroids as a small table (about sqrt(n) rows) joined on the cluster id.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelrank.functions import text
+from reelrank.operators.ratings import rank_within
 
 CATALOG_COLUMNS = ["movie_id", "title", "genres", "release_year", "average_rating",
                    "total_ratings", "created_at"]
@@ -155,6 +156,22 @@ def search_catalog_page(catalog: DataFrame, term: str, page: int = 1, limit: int
     return page_rows.filter(title_contains(F.col("title"), term))
 
 
+def search_pages(catalog: DataFrame, term: str, limit: int = 20, genre: str | None = None) -> DataFrame:
+    """Every result page of a title search over the whole catalog, in movie_id order.
+
+    Rows are numbered over range partitions, so no task has to hold all results.
+    """
+    _check_page(1, limit)
+    found = filter_by_genre(catalog, genre)
+    if term:
+        found = found.filter(title_contains(F.col("title"), term))
+    ranked = rank_within(found.withColumn("_all", F.lit(0)), "_all", [F.col("movie_id")])
+    before = F.col("rank") - 1
+    return ranked.select(
+        (F.floor(before / limit) + 1).cast("bigint").alias("page"), (before % limit + 1).cast("int").alias("position"),
+        "movie_id", "title", "genres", "release_year", "average_rating", "total_ratings")
+
+
 def lookup_movies(ids: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog rows for a table of movie ids, with `found` false for unknown ids."""
     cat = catalog.select("movie_id", "title", "genres", "release_year", F.lit(True).alias("_hit"))

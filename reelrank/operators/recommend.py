@@ -210,6 +210,19 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
     return enrich_and_filter(cands, "user_id", catalog, wanted, k)
 
 
+def backtest(tiers: DataFrame, lists: DataFrame, later_likes: DataFrame) -> DataFrame:
+    """Per member of `tiers`: list length, later likes, those on the list and the best rank among them."""
+    both = lists.select("user_id", "movie_id", "rank").join(
+        later_likes.select("user_id", "movie_id", F.lit(1).alias("_liked")), ["user_id", "movie_id"], "full")
+    hit = F.col("rank").isNotNull() & F.col("_liked").isNotNull()
+    counts = both.groupBy("user_id").agg(
+        F.count("rank").alias("n_listed"), F.count("_liked").alias("n_later_likes"),
+        F.count_if(hit).alias("n_hits"), F.min(F.when(hit, F.col("rank"))).alias("first_hit_rank"))
+    numbers = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("n_listed", "n_later_likes", "n_hits")]
+    return tiers.select("user_id", "source").join(counts, "user_id", "left").select(
+        "user_id", "source", *numbers, "first_hit_rank")
+
+
 def _filter_first_page(tiers: DataFrame, catalog: DataFrame, wanted: DataFrame, user_factors: DataFrame,
                        movie_factors: DataFrame, k: int, stand_in: int, n_members: int | None,
                        n_movies: int | None) -> DataFrame:

@@ -120,6 +120,13 @@ SELECT * FROM ({BROWSE_CATALOG_SQL}) WHERE contains(lower(title), {{term}})
 SEARCH_TITLES_SQL = SEARCH_TITLES_TERM_SQL.replace("{term}", "'" + DEFAULT_TERM + "'")
 SEARCH_CATALOG_PAGE_SQL = SEARCH_CATALOG_PAGE_TERM_SQL.replace("{term}", "'" + DEFAULT_TERM + "'")
 
+CATALOG_SEARCH_RANKED_SQL = f"""
+SELECT CAST((n - 1) // 20 + 1 AS BIGINT) AS page, CAST((n - 1) % 20 + 1 AS INTEGER) AS position,
+       movie_id, title, genres, release_year, average_rating, total_ratings
+FROM (SELECT *, row_number() OVER (ORDER BY movie_id) AS n FROM ({REFRESH_ITEM_AVERAGES_SQL})
+      WHERE contains(lower(title), 'in'))
+"""
+
 
 def import_catalog(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
     """The movie catalog made from the raw export (see `operators.catalog.import_catalog`)."""
@@ -191,6 +198,12 @@ def search_catalog_page(spark: SparkSession, base: str, term: str = DEFAULT_TERM
     return ops.search_catalog_page(inputs.catalog(spark, base), term, page, limit, genre)
 
 
+def catalog_search_ranked(spark: SparkSession, base: str, term: str = "in", genre: str | None = None,
+                          limit: int = 20) -> DataFrame:
+    """All pages of a title search over the whole catalog, with rating statistics."""
+    return ops.search_pages(refresh_item_averages(spark, base), term, limit, genre)
+
+
 def lookup_movies(spark: SparkSession, base: str) -> DataFrame:
     reqs = read_table(spark, base, "rec_requests")
     ids = reqs.select(F.explode("liked_movie_ids").alias("movie_id")).filter(

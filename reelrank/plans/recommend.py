@@ -9,6 +9,7 @@ from reelrank.functions.vectors import LIST_TEXT, NUMBER, TUPLE_TEXT
 from reelrank.operators import factors as fx
 from reelrank.operators import ratings as rt
 from reelrank.operators import recommend as rec
+from reelrank.operators import sessions
 from reelrank.operators import users as us
 from reelrank.plans import inputs
 from reelrank.plans.catalog import IMPORTED_CATALOG_SQL
@@ -300,6 +301,47 @@ SELECT user_id, CAST(r2 AS INTEGER) AS rank, movie_id, score, title, genres, sou
 """
 
 
+RATE_REFRESH_CHANGES_SQL = r"""
+WITH log AS (SELECT *, lower(regexp_replace(action, '^\s+|\s+$', '', 'g')) AS act FROM session_log
+             WHERE session_id IS NOT NULL),
+r AS (SELECT entry, session_id, user_id, logged_at,
+             list_distinct(list_filter(coalesce(movie_ids, CAST([] AS BIGINT[])), lambda m: m IS NOT NULL)) AS ids
+      FROM log WHERE act = 'refresh'),
+p AS (SELECT *, lag(entry) OVER w AS old_entry, lag(logged_at) OVER w AS old_at, lag(ids) OVER w AS old_ids
+      FROM r WINDOW w AS (PARTITION BY session_id ORDER BY logged_at, entry)),
+v AS (SELECT p.entry, count(DISTINCT l.movie_id) AS n,
+             count(DISTINCT CASE WHEN list_contains(p.old_ids, l.movie_id) THEN l.movie_id END) AS s
+      FROM p JOIN log l ON l.session_id = p.session_id AND l.act = 'rate'
+           AND (l.logged_at, l.entry) > (p.old_at, p.old_entry) AND (l.logged_at, l.entry) < (p.logged_at, p.entry)
+      WHERE l.user_id IS NOT NULL AND l.movie_id IS NOT NULL AND NOT isnan(l.rating)
+        AND l.rating BETWEEN 0.5 AND 5 AND l.rating * 2 = floor(l.rating * 2)
+      GROUP BY p.entry)
+SELECT p.entry, p.session_id, p.user_id, CAST(coalesce(v.n, 0) AS INTEGER) AS n_rated,
+       CAST(coalesce(v.s, 0) AS INTEGER) AS n_rated_shown, CAST(len(p.ids) AS INTEGER) AS n_shown,
+       CAST(len(list_filter(p.ids, lambda m: NOT list_contains(p.old_ids, m))) AS INTEGER) AS n_new
+FROM p LEFT JOIN v USING (entry) WHERE p.old_entry IS NOT NULL
+"""
+
+
+def rate_refresh_changes(spark: SparkSession, base: str) -> DataFrame:
+    """How much each refreshed list differs from the one before it, and what was rated between."""
+    return sessions.refresh_changes(read_table(spark, base, "session_log"))
+
+
+def backtest_recommendations(spark: SparkSession, base: str, cutoff: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    """Would the page, made from ratings before `cutoff`, have listed what members liked later?"""
+    events = read_table(spark, base, "rating_events")
+    early = F.col("rated_at") < F.lit(cutoff).cast("timestamp")
+    known = inputs.catalog_ids(spark, base)
+    likes = rt.liked_movies(rt.current_ratings(events.filter(early)), known)
+    later = rt.liked_movies(rt.current_ratings(events.filter(~early)), known)
+    members, catalog = read_table(spark, base, "members"), inputs.catalog(spark, base)
+    users, movies = inputs.user_factors(spark, base), inputs.movie_factors(spark, base)
+    lists = rec.personalized_recommendations(members, likes, catalog, us.member_genre_filter(members), users, movies)
+    tiers = rec.member_tiers(members, likes, movies, users).filter(F.col("source").isin("profile", "stand_in"))
+    return rec.backtest(tiers, lists, later.join(likes, ["user_id", "movie_id"], "left_anti"))
+
+
 def approx_personalized_recommendations(spark: SparkSession, base: str, probe_fraction: float = 0.5) -> DataFrame:
     """The recommendation page with candidates from the k-means inverted-file search
     (exact scores, approximate candidate set); other rules as the exact page."""

@@ -74,6 +74,17 @@ REC_REQUESTS = StructType([
     StructField("requested_at", TimestampType()),
 ])
 
+SESSION_LOG = StructType([
+    StructField("entry", LongType()),
+    StructField("session_id", LongType()),
+    StructField("user_id", LongType()),
+    StructField("action", StringType()),
+    StructField("movie_ids", ArrayType(LongType())),
+    StructField("movie_id", LongType()),
+    StructField("rating", DoubleType()),
+    StructField("logged_at", TimestampType()),
+])
+
 TABLES = {
     "movie_catalog": MOVIE_CATALOG,
     "movie_ratings": MOVIE_RATINGS,
@@ -84,6 +95,7 @@ TABLES = {
     "user_vectors": FACTOR_TEXT,
     "movie_vectors": FACTOR_TEXT,
     "rec_requests": REC_REQUESTS,
+    "session_log": SESSION_LOG,
 }
 
 # Typed factor vectors after parsing.

@@ -13,7 +13,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 TABLES = ["movie_catalog", "movie_ratings", "rating_events", "members", "signup_requests",
-          "preference_patches", "user_vectors", "movie_vectors", "rec_requests"]
+          "preference_patches", "user_vectors", "movie_vectors", "rec_requests", "session_log"]
 
 
 def data_dir(scale: str) -> str:

@@ -10,7 +10,8 @@ from reelrank.plans import catalog, profiles, ratings, recommend
 CASES = {
     catalog: ["import_catalog", "item_rating_stats", "refresh_item_averages", "browse_catalog",
               "catalog_page_count", "genre_page_counts", "search_titles", "search_catalog_page",
-              "lookup_movies", "extract_title_year", "catalog_with_app_averages"],
+              "lookup_movies", "extract_title_year", "catalog_with_app_averages",
+              "catalog_search_ranked"],
     ratings: ["clean_ratings", "validate_rating_events", "upsert_ratings", "app_item_averages", "dataset_stats",
               "sample_ratings", "split_ratings", "liked_movies", "rating_history", "recent_ratings"],
     profiles: ["user_rating_stats", "user_genre_counts", "favorite_genre", "profile_statistics",
@@ -18,7 +19,8 @@ CASES = {
     recommend: ["load_factors", "factor_parse_report", "factor_info_users", "factor_info_movies", "model_stats",
                 "request_taste_profiles", "liked_taste_profiles", "resolve_profiles",
                 "cold_start_recommendations", "recommend_from_factors", "top_k_from_factors",
-                "member_profile_tiers", "personalized_recommendations", "genre_filtered_recommendations"],
+                "member_profile_tiers", "personalized_recommendations", "genre_filtered_recommendations",
+                "rate_refresh_changes"],
 }
 
 PARAMS = [(mod, name) for mod, names in CASES.items() for name in names]
