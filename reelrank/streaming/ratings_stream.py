@@ -74,21 +74,27 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
         new = spark.read.schema(CURRENT).parquet(f"{state.root}/staging/batch={batch_id}")
     state.current.commit(spark, batch_id, new, touched)
 
+    # Derived tables are worked out for the users of this batch; others keep their rows.
+    users = valid.select("user_id").distinct()
+    mine = new.join(users, "user_id", "left_semi")
+
+    def replace(store: BucketedStore, fresh: DataFrame) -> None:
+        kept = store.read(spark, touched, before=batch_id).join(users, "user_id", "left_anti")
+        store.commit(spark, batch_id, kept.unionByName(fresh.select(*store.schema.fieldNames())), touched)
+
     if "user_stats" in derive:
-        stats = new.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
-        state.user_stats.commit(spark, batch_id, stats, touched)
+        stats = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
+        replace(state.user_stats, stats)
     if "recent" in derive:
-        state.recent.commit(spark, batch_id, rt.recent_ratings(new, fixed["catalog"], 20), touched)
+        replace(state.recent, rt.recent_ratings(mine, fixed["catalog"], 20))
     if "favorites" in derive:
-        users = new.select("user_id").distinct()
-        fav = us.favorite_genre(users, new, fixed["catalog"])
-        state.favorites.commit(spark, batch_id, fav, touched)
+        replace(state.favorites, us.favorite_genre(users, mine, fixed["catalog"]))
     if "profiles" in derive or "recs" in derive:
-        likes = rt.liked_movies(new, fixed["catalog_ids"])
+        likes = rt.liked_movies(mine, fixed["catalog_ids"])
     if "profiles" in derive:
         n_liked = likes.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("n_liked"))
         prof = fx.taste_profiles(likes, fixed["movie_factors"], "user_id").join(n_liked, "user_id")
-        state.profiles.commit(spark, batch_id, prof, touched)
+        replace(state.profiles, prof)
     if "movie_sums" in derive:
         # Per-movie deltas of the touched buckets: new contents minus old contents.
         delta = (new.select("movie_id", F.col("rating"), F.lit(1).alias("c"))
@@ -103,16 +109,9 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
                   .filter(F.col("n") > 0))
         state.movie_sums.commit(spark, batch_id, merged, movies)
     if "recs" in derive:
-        members = fixed["members"]
-        touched_users = valid.select("user_id").distinct()
-        prev = state.recs.read(spark, touched, before=batch_id)
-        mem = members.join(touched_users, "user_id", "left_semi")
-        # The page needs every like of a touched user; their bucket's current rows hold them.
-        fresh = rec.personalized_recommendations(
-            mem, likes, fixed["catalog"], us.member_genre_filter(mem), fixed["user_factors"],
-            fixed["movie_factors"]).select(*RECS.fieldNames())
-        kept = prev.join(touched_users, "user_id", "left_anti")
-        state.recs.commit(spark, batch_id, kept.unionByName(fresh), touched)
+        mem = fixed["members"].join(users, "user_id", "left_semi")
+        replace(state.recs, rec.personalized_recommendations(
+            mem, likes, fixed["catalog"], us.member_genre_filter(mem), fixed["user_factors"], fixed["movie_factors"]))
 
 
 def run_rating_stream(spark: SparkSession, events: DataFrame, root: str, derive: tuple = (),

@@ -42,8 +42,21 @@ class BucketedStore:
                 ids.append(int(name[len("batch="):]))
         return ids
 
+    def _check_buckets(self, spark: SparkSession, record: bool = False) -> None:
+        """Refuse a store that was written with another number of buckets."""
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/layout")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for st in fs.listStatus(path) if fs.exists(path) else []:
+            name = st.getPath().getName()
+            if name != f"buckets={self.n_buckets}":
+                raise ValueError(f"{self.root} was written with {name}, not buckets={self.n_buckets}")
+        if record:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path, f"buckets={self.n_buckets}"))
+
     def _versions(self, spark: SparkSession, before: int | None) -> dict[int, int]:
         """bucket -> batch of its newest version (at most n_buckets entries)."""
+        self._check_buckets(spark)
         snaps = [i for i in self._snapshot_ids(spark) if before is None or i < before]
         base: dict[int, int] = {}
         since = -1
@@ -78,6 +91,7 @@ class BucketedStore:
         written as an empty version so that its old rows disappear."""
         if not touched:
             return
+        self._check_buckets(spark, record=True)
         out = rows.select(*self.schema.fieldNames()).withColumn("bucket_id", self.bucket_of(F.col(self.key)))
         out = out.filter(F.col("bucket_id").isin(touched))
         data = f"{self.root}/data/batch={batch_id}"

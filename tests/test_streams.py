@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import assert_same
 from conftest import TABLES
@@ -136,3 +137,13 @@ def test_store_snapshots_give_the_same_versions(spark):
     b = sorted(map(tuple, snap.read(spark).collect()))
     assert a == b and len(a) > 0
     assert plain._versions(spark, 3) == snap._versions(spark, 3)
+
+
+def test_store_refuses_another_bucket_count(spark):
+    from reelrank.streaming.store import BucketedStore
+
+    root = tempfile.mkdtemp(prefix="store-")
+    rows = spark.range(9).withColumnRenamed("id", "k")
+    BucketedStore(root, "k", rows.schema, n_buckets=2).commit(spark, 0, rows, [0, 1])
+    with pytest.raises(ValueError, match="buckets=2"):
+        BucketedStore(root, "k", rows.schema, n_buckets=4).read(spark)
