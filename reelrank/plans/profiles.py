@@ -190,7 +190,9 @@ def merge_preferences_job(spark: SparkSession, base: str, out_dir: str) -> dict:
     merged, rejected = ops.merge_preferences(members, read_table(spark, base, "preference_patches"))
     updated = members.join(merged, "user_id").select(
         "user_id", "username", "email",
-        F.struct(F.col("genres"), F.col("favorite_genres")).alias("preferences"), "created_at")
+        F.when(F.col("preferences").isNotNull() | F.coalesce("genres", "favorite_genres").isNotNull(),
+               F.struct("genres", "favorite_genres")).alias("preferences"),
+        "created_at")
     updated.write.mode("overwrite").parquet(f"{out_dir}/members")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/patches_rejected")
     return {"members": spark.read.parquet(f"{out_dir}/members").count(),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,7 +58,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = _configured_dir(spark)
     if not path:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
         import tempfile
@@ -76,14 +75,6 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
-
-
 def materialize(df, job: str):
     """Write `df` once as a Parquet table in a fresh folder below the shared
     checkpoint folder and return a DataFrame reading it back.
