@@ -47,6 +47,10 @@ def test_register_and_merge_jobs(spark, small):
     assert grown.select("username").distinct().count() == r["members"]
     m = profiles.merge_preferences_job(spark, small, out + "/p")
     assert m["members"] == n_members
+    merged = profiles.merge_preferences(spark, small).filter("genres IS NULL AND favorite_genres IS NULL")
+    unset = spark.read.parquet(f"{small}/members.parquet").filter("preferences IS NULL").join(merged, "user_id", "left_semi")
+    kept = spark.read.parquet(f"{out}/p/members").join(unset.select("user_id"), "user_id", "left_semi")
+    assert kept.filter("preferences IS NULL").count() == unset.count() > 0
 
 
 def test_recommendation_and_export_jobs(spark, small):
