@@ -149,7 +149,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rare = (keyed.select("text", "a", "b").mapInPandas(explode, "part int, words binary, places binary")
             .repartitionById(n_parts, F.col("part")).mapInPandas(encode, "a long, b long, ids binary")
-            .groupBy("a", "b").agg(F.collect_list("ids").alias("rare")))
+            .groupBy("a", "b").agg(F.collect_set("ids").alias("rare")))  # repeated rows bring the same words
     texts = keyed.mapInPandas(number, f"doc_id {id_type}, a long, b long, words binary")
     return texts.join(rare, ["a", "b"], "left").select("doc_id", "words", "rare").mapInArrow(
         assemble, f"doc_id {id_type}, ids array<int>")
