@@ -109,21 +109,30 @@ def stream_recommendation_refresh(spark: SparkSession, base: str, root: str | No
     return state.recs.read(spark)
 
 
+def _members_table(spark: SparkSession, base: str, root: str, signups: bool = True, patches: bool = True) -> DataFrame:
+    return members_stream.run_members_stream(
+        spark, read_table(spark, base, "members"), root,
+        stream_table(spark, base, "signup_requests") if signups else None,
+        stream_table(spark, base, "preference_patches") if patches else None).read(spark)
+
+
 def stream_user_registration(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every attempt with its decision; accepted users join the stored members table."""
     root = root or scratch_path(spark, "stream_user_registration")
-    members = read_table(spark, base, "members")
-    path = members_stream.run_registration_stream(spark, stream_table(spark, base, "signup_requests"), members, root)
-    return spark.read.parquet(path).select("seq", "username", "email", "accepted")
+    _members_table(spark, base, root, patches=False)
+    return spark.read.parquet(f"{root}/decisions").select("seq", "username", "email", "accepted")
 
 
 def stream_preference_merge(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    root = root or scratch_path(spark, "stream_preference_merge")
-    members = read_table(spark, base, "members")
-    store = members_stream.run_preference_stream(spark, stream_table(spark, base, "preference_patches"), members, root)
-    prefs = store.read(spark)
-    return members.join(prefs, "user_id", "left").select(
-        "user_id", F.coalesce(prefs["genres"], F.col("preferences.genres")).alias("genres"),
-        F.coalesce(prefs["favorite_genres"], F.col("preferences.favorite_genres")).alias("favorite_genres"))
+    """The lists in the stored members table after all preference updates."""
+    table = _members_table(spark, base, root or scratch_path(spark, "stream_preference_merge"), signups=False)
+    return table.select("user_id", "genres", "favorite_genres")
+
+
+def stream_members_table(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The one members table after both feeds: accepted sign-ups added, lists updated."""
+    table = _members_table(spark, base, root or scratch_path(spark, "stream_members_table"))
+    return table.select("user_id", "username", "email", "genres", "favorite_genres", "created_at", "signup_seq")
 
 
 def stream_member_profile_page(spark: SparkSession, base: str, root: str | None = None,

@@ -1,92 +1,85 @@
-"""Stream jobs over sign-up attempts and preference updates."""
+"""The members table, kept current from sign-up attempts and preference updates."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from reelrank.operators import users as us
-from reelrank.streaming.store import BucketedStore, touched_buckets
+from reelrank.schemas import GENRE_LIST
+from reelrank.streaming.store import KeyedTable
 
-PREFS = StructType([
-    StructField("user_id", LongType()),
-    StructField("genres", ArrayType(StringType())), StructField("g_at", TimestampType()),
-    StructField("g_seq", LongType()),
-    StructField("favorite_genres", ArrayType(StringType())), StructField("f_at", TimestampType()),
-    StructField("f_seq", LongType()),
+_PATCH = StructType([StructField("patched_at", TimestampType()), StructField("seq", LongType())])
+#: `genres_from` and `favorites_from` name the update that set a list; `signup_seq` the attempt that
+#: added a member, null for those the table started with.
+MEMBERS = StructType([
+    StructField("user_id", LongType()), StructField("username", StringType()), StructField("email", StringType()),
+    StructField("genres", GENRE_LIST), StructField("favorite_genres", GENRE_LIST),
+    StructField("created_at", TimestampType()), StructField("signup_seq", LongType()),
+    StructField("genres_from", _PATCH), StructField("favorites_from", _PATCH),
 ])
 
 
-def run_registration_stream(spark: SparkSession, signups: DataFrame, members: DataFrame, root: str) -> str:
-    """Decide sign-ups batch by batch against members and every earlier acceptance.
+def _as_members(rows: DataFrame) -> DataFrame:
+    lists = [F.col(f"preferences.{c}").alias(c) for c in ("genres", "favorite_genres")]
+    return rows.select("user_id", "username", "email", *lists, "created_at", "signup_seq",
+                       *[F.lit(None).cast(_PATCH).alias(c) for c in ("genres_from", "favorites_from")])
 
-    Each batch's decisions go to `decisions/batch=<id>` (rewritten on retry). Seqs
-    decided by an earlier batch are skipped, so no attempt is decided twice, and a
-    batch sees the acceptances of all earlier batches. Accepted users are appended
-    to `members_added/batch=<id>` with new ids.
-    """
-    root = root.rstrip("/")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.parquet(f"{root}/decisions").filter(F.col("batch") < batch_id)
-        except AnalysisException as e:  # first batch
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            earlier = None
-        fresh = batch
-        taken = members.select("username", "email")
-        if earlier is not None:
-            fresh = batch.join(earlier.select("seq"), "seq", "left_anti")
-            taken = taken.unionByName(earlier.filter("accepted").select("username", "email"))
-        decided = us.register_users(taken, fresh)
-        decided.write.mode("overwrite").parquet(f"{root}/decisions/batch={batch_id}")
-        decided = spark.read.parquet(f"{root}/decisions/batch={batch_id}")
-        max_id = members.agg(F.max("user_id")).first()[0] or 0
-        added = decided.filter("accepted").select(
-            (F.lit(max_id) + F.col("seq")).alias("user_id"), "username", "email", "preferences",
-            F.col("requested_at").alias("created_at"))
-        added.write.mode("overwrite").parquet(f"{root}/members_added/batch={batch_id}")
+def _patched(stored: DataFrame, patches: DataFrame) -> DataFrame:
+    """The rows of `stored` that `patches` name; each list is that of the newest update to supply it."""
+    at = F.struct("patched_at", "seq")
+    columns = (("genres", "genres_from"), ("favorite_genres", "favorites_from"))
+    newest = patches.groupBy("user_id").agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct(at.alias("at"), F.col(c).alias("list")))).alias(f"_{c}")
+        for c, _ in columns])
+    rows = stored.join(newest, "user_id")
+    for c, source in columns:
+        new = F.col(f"_{c}.at")
+        newer = F.coalesce(new > F.col(source), new.isNotNull())
+        rows = rows.withColumns({c: F.when(newer, F.col(f"_{c}.list")).otherwise(F.col(c)),
+                                 source: F.when(newer, new).otherwise(F.col(source))})
+    return rows.select(*MEMBERS.fieldNames())
 
-    q = (signups.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return f"{root}/decisions"
 
+def run_members_stream(spark: SparkSession, members: DataFrame, root: str, signups: DataFrame | None = None,
+                       patches: DataFrame | None = None) -> KeyedTable:
+    """Apply all that the feeds offer to one stored table, which starts as `members`.
 
-def run_preference_stream(spark: SparkSession, patches: DataFrame, members: DataFrame, root: str,
-                          n_buckets: int = 64) -> BucketedStore:
-    """Keep, per member and field, the list of the newest patch (patched_at, seq)
-    that supplied it. Patches of unknown users are ignored; an older patch arriving
-    late cannot override a newer one."""
-    store = BucketedStore(f"{root.rstrip('/')}/prefs", "user_id", PREFS, n_buckets)
+    Attempts are decided against the members stored by then; decisions with their reasons go to
+    `decisions`, updates that name none of the first members to `patches_rejected`. Both feeds run
+    as one query with one checkpoint, so a stopped run goes on where it ended.
+    """
+    root = root.rstrip("/")
+    table = KeyedTable(f"{root}/members", ["user_id"], MEMBERS)
+    if table.is_empty(spark):
+        table.commit(spark, 0, _as_members(members.withColumn("signup_seq", F.lit(None).cast("long"))))
+    feeds = []
+    if signups is not None:
+        feeds.append(signups.select(F.lit("signup").alias("feed"), F.struct(*signups.columns).alias("signup")))
+    if patches is not None:
+        feeds.append(patches.select(F.lit("patch").alias("feed"), F.struct(*patches.columns).alias("patch")))
+    feed = feeds[0] if len(feeds) == 1 else feeds[0].unionByName(feeds[1], allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(members.select("user_id"), "user_id", "left_semi")
-        g = F.when(F.col("genres").isNotNull(), F.struct("patched_at", "seq"))
-        f = F.when(F.col("favorite_genres").isNotNull(), F.struct("patched_at", "seq"))
-        agg = known.groupBy("user_id").agg(
-            F.max_by("genres", g).alias("genres"), F.max(g).alias("_g"),
-            F.max_by("favorite_genres", f).alias("favorite_genres"), F.max(f).alias("_f"))
-        new = agg.select("user_id", "genres", F.col("_g.patched_at").alias("g_at"), F.col("_g.seq").alias("g_seq"),
-                         "favorite_genres", F.col("_f.patched_at").alias("f_at"), F.col("_f.seq").alias("f_seq"))
-        touched = touched_buckets(store, new, "user_id")
-        if not touched:
-            return
-        old = store.read(spark, touched, before=batch_id)
-        both = old.unionByName(new)
-        gk = F.when(F.col("g_at").isNotNull(), F.struct("g_at", "g_seq"))
-        fk = F.when(F.col("f_at").isNotNull(), F.struct("f_at", "f_seq"))
-        merged = both.groupBy("user_id").agg(
-            F.max_by("genres", gk).alias("genres"), F.max(gk).alias("_g"),
-            F.max_by("favorite_genres", fk).alias("favorite_genres"), F.max(fk).alias("_f")).select(
-            "user_id", "genres", F.col("_g.g_at").alias("g_at"), F.col("_g.g_seq").alias("g_seq"),
-            "favorite_genres", F.col("_f.f_at").alias("f_at"), F.col("_f.f_seq").alias("f_seq"))
-        store.commit(spark, batch_id, merged, touched)
+        stored = table.read(spark, before=batch_id + 1)  # the first members are batch 0 of the table
+        first = stored.filter("signup_seq IS NULL")
+        changed = []
+        if signups is not None:
+            path = f"{root}/decisions/batch={batch_id}"
+            us.register_users(stored, batch.filter("feed = 'signup'").select("signup.*")).write.mode("overwrite").parquet(path)
+            top = first.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
+            changed.append(_as_members(spark.read.parquet(path).filter("accepted").select(
+                (top + F.col("seq")).alias("user_id"), "username", "email", "preferences",
+                F.col("requested_at").alias("created_at"), F.col("seq").alias("signup_seq"))))
+        if patches is not None:
+            updates = batch.filter("feed = 'patch'").select("patch.*")
+            changed.append(_patched(first, updates))
+            (updates.join(first, "user_id", "left_anti").withColumn("reject_reason", F.lit("unknown user"))
+             .write.mode("overwrite").parquet(f"{root}/patches_rejected/batch={batch_id}"))
+        table.commit(spark, batch_id + 1, changed[0] if len(changed) == 1 else changed[0].unionByName(changed[1]))
 
-    q = (patches.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return store
+    feed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+    return table

@@ -1,14 +1,14 @@
 """Stream jobs over the feed of submitted ratings.
 
-One `foreachBatch` pipeline maintains the current-ratings store (last valid write
-per user and movie) and, for the buckets of users a batch touches, any of these
-derived tables: per-user rating statistics, the 20 newest ratings, liked-movie
-taste vectors and refreshed recommendation lists; and per-movie rating sums kept
-by deltas. Everything is keyed and bucketed by user except the movie sums.
+One `foreachBatch` pipeline maintains the current ratings (last valid write per user
+and movie) and, for the users a batch touches, any of these derived tables: per-user
+rating statistics, the 20 newest ratings, favourite genres, liked-movie taste vectors
+and refreshed recommendation lists; and per-movie rating sums kept by deltas. A batch
+writes only the rows it changes.
 
 Ordering is by (rated_at, seq), not arrival, so late events and replays need no
 watermark and cannot change the result; batch boundaries, restarts (progress is in
-the stream checkpoint) and retried batches (see `BucketedStore`) give the same
+the stream checkpoint) and retried batches (see `KeyedTable`) give the same
 final tables.
 """
 
@@ -23,7 +23,7 @@ from reelrank.operators import ratings as rt
 from reelrank.operators import recommend as rec
 from reelrank.operators import users as us
 from reelrank.operators import factors as fx
-from reelrank.streaming.store import BucketedStore, touched_buckets
+from reelrank.streaming.store import KeyedTable
 
 CURRENT = StructType([StructField("user_id", LongType()), StructField("movie_id", LongType()),
                       StructField("rating", DoubleType()), StructField("rated_at", TimestampType()),
@@ -47,40 +47,39 @@ DERIVED = ("user_stats", "recent", "profiles", "movie_sums", "recs", "favorites"
 
 
 class RatingStreamState:
-    """The stores of one rating stream below `root`."""
+    """The tables of one rating stream below `root`."""
 
-    def __init__(self, root: str, n_buckets: int = 64):
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.current = BucketedStore(f"{self.root}/current", "user_id", CURRENT, n_buckets)
-        self.user_stats = BucketedStore(f"{self.root}/user_stats", "user_id", USER_STATS, n_buckets)
-        self.recent = BucketedStore(f"{self.root}/recent", "user_id", RECENT, n_buckets)
-        self.profiles = BucketedStore(f"{self.root}/profiles", "user_id", PROFILES, n_buckets)
-        self.movie_sums = BucketedStore(f"{self.root}/movie_sums", "movie_id", MOVIE_SUMS, n_buckets)
-        self.recs = BucketedStore(f"{self.root}/recs", "user_id", RECS, n_buckets)
-        self.favorites = BucketedStore(f"{self.root}/favorites", "user_id", FAVORITES, n_buckets)
+        self.current = KeyedTable(f"{self.root}/current", ["user_id", "movie_id"], CURRENT)
+        self.user_stats = KeyedTable(f"{self.root}/user_stats", ["user_id"], USER_STATS)
+        self.recent = KeyedTable(f"{self.root}/recent", ["user_id"], RECENT)
+        self.profiles = KeyedTable(f"{self.root}/profiles", ["user_id"], PROFILES)
+        self.movie_sums = KeyedTable(f"{self.root}/movie_sums", ["movie_id"], MOVIE_SUMS)
+        self.recs = KeyedTable(f"{self.root}/recs", ["user_id"], RECS)
+        self.favorites = KeyedTable(f"{self.root}/favorites", ["user_id"], FAVORITES)
 
 
 def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     valid = rt.validate_ratings(batch).filter("valid").select("seq", "user_id", "movie_id", "rating", "rated_at")
-    touched = touched_buckets(state.current, valid, "user_id")
-    if not touched:
+    if valid.isEmpty():
         return
-    old = state.current.read(spark, touched, before=batch_id)
+    pairs = valid.select("user_id", "movie_id").distinct()
+    old = state.current.read(spark, before=batch_id).join(pairs, ["user_id", "movie_id"], "left_semi")
     new = rt.merge_current(old, valid)
-    if derive:
-        # The merged buckets feed several tables: write them once (rewritten on retry).
-        new.write.mode("overwrite").parquet(f"{state.root}/staging/batch={batch_id}")
-        new = spark.read.schema(CURRENT).parquet(f"{state.root}/staging/batch={batch_id}")
-    state.current.commit(spark, batch_id, new, touched)
+    state.current.commit(spark, batch_id, new)
+    if not derive:
+        return
 
-    # Derived tables are worked out for the users of this batch; others keep their rows.
+    # Derived tables are worked out from all ratings of the batch's users, written once for all of them.
     users = valid.select("user_id").distinct()
-    mine = new.join(users, "user_id", "left_semi")
+    staging = f"{state.root}/staging"
+    state.current.read(spark, before=batch_id + 1).join(users, "user_id", "left_semi").write.mode("overwrite").parquet(staging)
+    mine = spark.read.schema(CURRENT).parquet(staging)
 
-    def replace(store: BucketedStore, fresh: DataFrame) -> None:
-        kept = store.read(spark, touched, before=batch_id).join(users, "user_id", "left_anti")
-        store.commit(spark, batch_id, kept.unionByName(fresh.select(*store.schema.fieldNames())), touched)
+    def replace(table: KeyedTable, fresh: DataFrame) -> None:
+        table.commit(spark, batch_id, fresh, users)
 
     if "user_stats" in derive:
         stats = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
@@ -96,18 +95,15 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
         prof = fx.taste_profiles(likes, fixed["movie_factors"], "user_id").join(n_liked, "user_id")
         replace(state.profiles, prof)
     if "movie_sums" in derive:
-        # Per-movie deltas of the touched buckets: new contents minus old contents.
-        delta = (new.select("movie_id", F.col("rating"), F.lit(1).alias("c"))
+        # What the changed ratings add to each movie's sums.
+        delta = (new.select("movie_id", "rating", F.lit(1).alias("c"))
                  .unionByName(old.select("movie_id", (-F.col("rating")).alias("rating"), F.lit(-1).alias("c")))
                  .groupBy("movie_id").agg(F.sum("rating").alias("d"), F.sum("c").alias("dc"))
                  .filter((F.col("d") != 0) | (F.col("dc") != 0)))
-        movies = touched_buckets(state.movie_sums, delta, "movie_id")
-        prev = state.movie_sums.read(spark, movies, before=batch_id)
-        merged = (prev.join(delta, "movie_id", "full")
-                  .select("movie_id", (F.coalesce("sum_rating", F.lit(0.0)) + F.coalesce("d", F.lit(0.0))).alias("sum_rating"),
-                          (F.coalesce("n", F.lit(0)) + F.coalesce("dc", F.lit(0))).cast("bigint").alias("n"))
-                  .filter(F.col("n") > 0))
-        state.movie_sums.commit(spark, batch_id, merged, movies)
+        merged = delta.join(state.movie_sums.read(spark, before=batch_id), "movie_id", "left").select(
+            "movie_id", (F.coalesce("sum_rating", F.lit(0.0)) + F.col("d")).alias("sum_rating"),
+            (F.coalesce("n", F.lit(0)) + F.col("dc")).alias("n"))
+        state.movie_sums.commit(spark, batch_id, merged)
     if "recs" in derive:
         mem = fixed["members"].join(users, "user_id", "left_semi")
         replace(state.recs, rec.personalized_recommendations(
@@ -115,13 +111,13 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
 
 
 def run_rating_stream(spark: SparkSession, events: DataFrame, root: str, derive: tuple = (),
-                      fixed: dict | None = None, n_buckets: int = 64) -> RatingStreamState:
+                      fixed: dict | None = None) -> RatingStreamState:
     """Process the whole available feed (trigger availableNow) and wait for it.
 
     `events` is a streaming DataFrame of rating events; progress is kept in
     `{root}/checkpoint`, so calling again resumes where the last run stopped.
     """
-    state = RatingStreamState(root, n_buckets)
+    state = RatingStreamState(root)
     fixed = fixed or {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:

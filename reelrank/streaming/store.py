@@ -1,121 +1,85 @@
-"""A keyed table on plain Parquet that micro-batches update bucket by bucket.
+"""A keyed Parquet table that micro-batches change by writing only the rows they change.
 
-Rows are spread over `n_buckets` hash buckets of a key. A batch rewrites only the
-buckets it touches, as a new version under `data/batch=<id>/bucket_id=<b>`, and then
-appends `(bucket, batch)` entries to `manifest/batch=<id>`. A bucket's current
-version is the newest manifest entry. A batch derives its input from the versions
-older than its own id, so a retried batch rewrites exactly the same files and is
-harmless; a batch that died before its manifest was written is simply invisible.
+A batch's rows go to `changes/batch=<id>`; for every key it names, they replace all earlier
+rows of that key. Every few batches the whole table is written to `full/batch=<id>`, so a
+reader needs the newest full copy and the few changes after it. A folder counts once its write
+has finished, and a batch builds on what earlier batches wrote, so a retried batch writes the
+same rows again and one that died halfway is not seen.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
-class BucketedStore:
-    def __init__(self, root: str, key: str, schema: StructType, n_buckets: int = 64, snapshot_every: int = 64):
+class KeyedTable:
+    def __init__(self, root: str, keys: list[str], schema: StructType, full_every: int = 16):
         self.root = root.rstrip("/")
-        self.key = key
+        self.keys = keys
         self.schema = schema
-        self.n_buckets = n_buckets
-        # Every `snapshot_every` batches the full bucket -> version map is written, so
-        # a reader needs the newest map plus the few manifest entries after it.
-        self.snapshot_every = snapshot_every
+        self.full_every = full_every
+        self._made: set[tuple[str, int]] = set()  # folders written by this object
 
-    def bucket_of(self, col: Column) -> Column:
-        return F.pmod(F.xxhash64(col), F.lit(self.n_buckets)).cast("int")
+    def _folder(self, spark: SparkSession, *parts: str):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def _snapshot_ids(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshot")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        ids = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(int(name[len("batch="):]))
-        return ids
+    def _batches(self, spark: SparkSession, kind: str) -> list[int]:
+        """Batches whose `kind` folder is complete. Only a missing folder counts as empty."""
+        fs, path = self._folder(spark, kind)
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(int(n.removeprefix("batch=")) for n in names
+                      if n.startswith("batch=") and fs.exists(self._folder(spark, kind, n, "_SUCCESS")[1]))
 
-    def _check_buckets(self, spark: SparkSession, record: bool = False) -> None:
-        """Refuse a store that was written with another number of buckets."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/layout")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in fs.listStatus(path) if fs.exists(path) else []:
-            name = st.getPath().getName()
-            if name != f"buckets={self.n_buckets}":
-                raise ValueError(f"{self.root} was written with {name}, not buckets={self.n_buckets}")
-        if record:
-            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path, f"buckets={self.n_buckets}"))
+    def is_empty(self, spark: SparkSession) -> bool:
+        return not self._batches(spark, "changes")
 
-    def _versions(self, spark: SparkSession, before: int | None) -> dict[int, int]:
-        """bucket -> batch of its newest version (at most n_buckets entries)."""
-        self._check_buckets(spark)
-        snaps = [i for i in self._snapshot_ids(spark) if before is None or i < before]
-        base: dict[int, int] = {}
-        since = -1
-        if snaps:
-            since = max(snaps)
-            rows = spark.read.parquet(f"{self.root}/snapshot/batch={since}").collect()
-            base = {r["bucket"]: r["version"] for r in rows}
-        try:
-            m = spark.read.parquet(f"{self.root}/manifest")
-        except AnalysisException as e:  # no manifest yet: the store is empty
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return base
-        m = m.filter(F.col("batch") > since)
-        if before is not None:
-            m = m.filter(F.col("batch") < before)
-        rows = m.groupBy("bucket").agg(F.max("batch").alias("v")).collect()
-        base.update({r["bucket"]: r["v"] for r in rows})
-        return base
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table as the batches before `before` (default: all) left it."""
+        return self._read(spark, before, before)
 
-    def read(self, spark: SparkSession, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
-        versions = self._versions(spark, before)
-        wanted = versions if buckets is None else {b: v for b, v in versions.items() if b in set(buckets)}
-        if not wanted:
+    def _read(self, spark: SparkSession, full_before: int | None, before: int | None) -> DataFrame:
+        base = max((b for b in self._batches(spark, "full") if full_before is None or b < full_before), default=-1)
+        later = [b for b in self._batches(spark, "changes") if b > base and (before is None or b < before)]
+        parts = []
+        if base >= 0:
+            parts.append(spark.read.schema(self.schema).parquet(f"{self.root}/full/batch={base}"))
+        if later:
+            stored = StructType([*self.schema.fields, StructField("_batch", LongType()), StructField("_mark", BooleanType())])
+            changes = spark.read.schema(stored).parquet(*[f"{self.root}/changes/batch={b}" for b in later])
+            newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
+            parts = [p.join(newest, self.keys, "left_anti") for p in parts]
+            parts.append(changes.join(newest, [*self.keys, "_batch"], "left_semi").filter("NOT _mark"))
+        names = self.schema.fieldNames()
+        if not parts:
             return spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/data/batch={v}/bucket_id={b}" for b, v in sorted(wanted.items())]
-        return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
-
-    def commit(self, spark: SparkSession, batch_id: int, rows: DataFrame, touched: list[int]) -> None:
-        """Write the full new contents of the touched buckets (rows of other buckets
-        are ignored), then publish them in the manifest. An empty touched bucket is
-        written as an empty version so that its old rows disappear."""
-        if not touched:
-            return
-        self._check_buckets(spark, record=True)
-        out = rows.select(*self.schema.fieldNames()).withColumn("bucket_id", self.bucket_of(F.col(self.key)))
-        out = out.filter(F.col("bucket_id").isin(touched))
-        data = f"{self.root}/data/batch={batch_id}"
-        out.repartition("bucket_id").write.mode("overwrite").partitionBy("bucket_id").parquet(data)
-        self._fill_empty(spark, data, touched)
-        manifest = spark.createDataFrame([(b,) for b in touched], "bucket int")
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
-        if (batch_id + 1) % self.snapshot_every == 0:
-            full = self._versions(spark, before=batch_id + 1)
-            spark.createDataFrame(sorted(full.items()), "bucket int, version long").coalesce(1).write.mode(
-                "overwrite").parquet(f"{self.root}/snapshot/batch={batch_id}")
+        return reduce(DataFrame.unionByName, [p.select(*names) for p in parts])
 
-    def _fill_empty(self, spark: SparkSession, data: str, touched: list[int]) -> None:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for b in touched:
-            path = jvm.org.apache.hadoop.fs.Path(f"{data}/bucket_id={b}")
-            fs = path.getFileSystem(conf)
-            if not fs.exists(path):
-                spark.createDataFrame([], self.schema).coalesce(1).write.mode("overwrite").parquet(
-                    f"{data}/bucket_id={b}")
+    def commit(self, spark: SparkSession, batch_id: int, rows: DataFrame, changed: DataFrame | None = None) -> None:
+        """Replace the rows of the keys in `rows` and `changed`; a key of `changed` without rows
+        loses those it had."""
+        out = rows.select(*self.schema.fieldNames(), F.lit(False).alias("_mark"))
+        if changed is not None:
+            out = out.unionByName(changed.select(*self.keys, F.lit(True).alias("_mark")), allowMissingColumns=True)
+        self._write(out.withColumn("_batch", F.lit(batch_id).cast("long")), "changes", batch_id)
+        base = max((b for b in self._batches(spark, "full") if b < batch_id), default=-1)
+        if sum(base < b <= batch_id for b in self._batches(spark, "changes")) >= self.full_every:
+            self._write(self._read(spark, batch_id, batch_id + 1), "full", batch_id)
+            self._drop_replaced(spark, base)
 
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{kind}/batch={batch_id}")
+        self._made.add((kind, batch_id))
 
-def touched_buckets(store: BucketedStore, batch: DataFrame, key: str) -> list[int]:
-    """Distinct buckets a batch touches (at most n_buckets values)."""
-    rows = batch.select(store.bucket_of(F.col(key)).alias("b")).distinct().collect()
-    return sorted(r["b"] for r in rows)
+    def _drop_replaced(self, spark: SparkSession, base: int) -> None:
+        """Remove what this object wrote and the full copy of batch `base` replaced. That copy and
+        later changes stay, as a retry of the newest batch reads them."""
+        for kind, b in sorted(self._made):
+            if b < base or (b == base and kind == "changes"):
+                fs, path = self._folder(spark, kind, f"batch={b}")
+                fs.delete(path, True)
+                self._made.discard((kind, b))

@@ -10,7 +10,10 @@ import pytest
 
 from compare import assert_same
 from conftest import TABLES
-from reelrank.plans import ratings, streams
+from reelrank.plans import profiles, ratings, streams
+from reelrank.sources.tables import read_table
+from reelrank.streaming import ratings_stream
+from reelrank.streaming.store import KeyedTable
 
 
 def _split_feed(src: str, parts: int) -> tuple[str, list]:
@@ -51,11 +54,8 @@ def test_restart_resumes(spark, small):
 
 
 def test_retried_batch_is_harmless(spark, small):
-    from reelrank.sources.tables import read_table
-    from reelrank.streaming import ratings_stream
-
     root = tempfile.mkdtemp(prefix="retry-")
-    state = ratings_stream.RatingStreamState(root, n_buckets=8)
+    state = ratings_stream.RatingStreamState(root)
     events = read_table(spark, small, "rating_events")
     first, second = events.randomSplit([0.5, 0.5], seed=3)
     ratings_stream._process_batch(state, ("movie_sums",), {}, first, 0)
@@ -70,8 +70,6 @@ def test_retried_batch_is_harmless(spark, small):
 
 
 def test_registration_restart_decides_once(spark, small):
-    from reelrank.plans import profiles
-
     base = tempfile.mkdtemp(prefix="signups-")
     for t in TABLES:
         if t != "signup_requests":
@@ -90,7 +88,7 @@ def test_registration_restart_decides_once(spark, small):
 
 def test_derived_streams_across_batches(spark, small):
     from reelrank.operators import ratings as rt
-    from reelrank.plans import profiles, recommend
+    from reelrank.plans import recommend
 
     base, chunks = _split_feed(small, 3)
     for i, c in enumerate(chunks):
@@ -109,8 +107,6 @@ def test_derived_streams_across_batches(spark, small):
 
 
 def test_profile_page_stream_across_batches(spark, small):
-    from reelrank.plans import profiles
-
     base, chunks = _split_feed(small, 3)
     for i, c in enumerate(chunks):
         pq.write_table(c, f"{base}/rating_events.parquet/part-{i}.parquet")
@@ -118,32 +114,83 @@ def test_profile_page_stream_across_batches(spark, small):
     assert_same(got, profiles.member_profile_page(spark, small).toPandas())
 
 
-def test_store_snapshots_give_the_same_versions(spark):
-    from pyspark.sql import functions as F
+def _changes(k: int, batch: int) -> list:
+    return [(k, batch), (k, -batch)]
 
-    from reelrank.streaming.store import BucketedStore
 
-    schema = "k long, v long"
+def test_full_copies_give_the_same_table(spark):
+    schema = spark.createDataFrame([], "k long, v long").schema
     root = tempfile.mkdtemp(prefix="store-")
-    plain = BucketedStore(root + "/a", "k", spark.createDataFrame([], schema).schema, n_buckets=4)
-    snap = BucketedStore(root + "/b", "k", spark.createDataFrame([], schema).schema, n_buckets=4, snapshot_every=2)
-    for batch in range(5):
-        rows = spark.range(20).select(F.col("id").alias("k"), (F.col("id") + batch).alias("v")).filter(
-            (F.col("id") % 5) != batch)
-        touched = sorted({(batch + i) % 4 for i in range(2)})
-        for store in (plain, snap):
-            store.commit(spark, batch, rows, touched)
-    a = sorted(map(tuple, plain.read(spark).collect()))
-    b = sorted(map(tuple, snap.read(spark).collect()))
-    assert a == b and len(a) > 0
-    assert plain._versions(spark, 3) == snap._versions(spark, 3)
-
-
-def test_store_refuses_another_bucket_count(spark):
-    from reelrank.streaming.store import BucketedStore
+    plain, full = KeyedTable(root + "/a", ["k"], schema), KeyedTable(root + "/b", ["k"], schema, full_every=2)
+    want = {}
+    for batch in range(7):
+        keys = [batch % 3, batch % 4, 9]
+        rows = {k: _changes(k, batch) for k in keys if (k + batch) % 3}  # the other keys lose their rows
+        want |= {k: rows.get(k, []) for k in keys}
+        for table in (plain, full, full):  # the second is retried each time
+            table.commit(spark, batch, spark.createDataFrame([r for v in rows.values() for r in v], schema),
+                         spark.createDataFrame([(k,) for k in set(keys)], "k long"))
+    expected = sorted(r for v in want.values() for r in v)
+    assert sorted(map(tuple, plain.read(spark).collect())) == expected
+    assert sorted(map(tuple, full.read(spark).collect())) == expected
+    assert len(os.listdir(f"{root}/b/full")) == 2 and len(os.listdir(f"{root}/b/changes")) < 7
+
+
+def test_a_batch_writes_only_its_own_users(spark, small):
+    state = ratings_stream.RatingStreamState(tempfile.mkdtemp(prefix="own-"))
+    events = read_table(spark, small, "rating_events")
+    ratings_stream._process_batch(state, ("user_stats",), {}, events, 0)
+    ratings_stream._process_batch(state, ("user_stats",), {}, events.filter("user_id = 3").limit(5), 1)
+    for table in (state.current, state.user_stats):
+        written = spark.read.parquet(f"{table.root}/changes/batch=1")
+        assert [r.user_id for r in written.select("user_id").distinct().collect()] == [3]
+    assert written.count() <= 2
+    assert_same(state.current.read(spark).toPandas(), ratings.upsert_ratings(spark, small).toPandas())
 
-    root = tempfile.mkdtemp(prefix="store-")
-    rows = spark.range(9).withColumnRenamed("id", "k")
-    BucketedStore(root, "k", rows.schema, n_buckets=2).commit(spark, 0, rows, [0, 1])
-    with pytest.raises(ValueError, match="buckets=2"):
-        BucketedStore(root, "k", rows.schema, n_buckets=4).read(spark)
+
+def test_a_read_error_stops_the_batch(spark, small):
+    state = ratings_stream.RatingStreamState(tempfile.mkdtemp(prefix="broken-"))
+    events = read_table(spark, small, "rating_events")
+    ratings_stream._process_batch(state, (), {}, events, 0)
+    for name in os.listdir(f"{state.current.root}/changes/batch=0"):
+        if name.startswith("part-"):
+            with open(f"{state.current.root}/changes/batch=0/{name}", "wb") as f:
+                f.write(b"not a table")  # damaged on purpose, for this test
+            os.remove(f"{state.current.root}/changes/batch=0/.{name}.crc")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        ratings_stream._process_batch(state, (), {}, events, 1)
+    assert state.current._batches(spark, "changes") == [0]
+
+
+def test_members_table_takes_both_feeds_and_resumes(spark, small):
+    base = tempfile.mkdtemp(prefix="members-")
+    feeds = {}
+    for t in TABLES:
+        if t in ("signup_requests", "preference_patches"):
+            feeds[t] = pq.read_table(f"{small}/{t}.parquet").sort_by("seq")
+            os.makedirs(f"{base}/{t}.parquet")
+        else:
+            os.symlink(f"{small}/{t}.parquet", f"{base}/{t}.parquet")
+    # Newer preference updates come first, and the second half of both feeds after a restart.
+    feeds["preference_patches"] = feeds["preference_patches"].sort_by([("seq", "descending")])
+    root = tempfile.mkdtemp(prefix="members-")
+    for part in range(2):
+        for t, table in feeds.items():
+            half = -(-table.num_rows // 2)
+            pq.write_table(table.slice(part * half, half), f"{base}/{t}.parquet/part-{part}.parquet")
+        got = streams.stream_members_table(spark, base, root=root)
+    assert got.select("user_id").distinct().count() == got.count()
+    first = got.filter("signup_seq IS NULL")
+    members = read_table(spark, small, "members")
+    assert_same(first.select("user_id", "genres", "favorite_genres").toPandas(),
+                profiles.merge_preferences(spark, small).toPandas())
+    assert_same(first.select("user_id", "username", "email", "created_at").toPandas(),
+                members.select("user_id", "username", "email", "created_at").toPandas())
+    added = got.filter("signup_seq IS NOT NULL").selectExpr(
+        "signup_seq AS seq", "username", "email", "genres", "favorite_genres", "created_at")
+    attempts = read_table(spark, small, "signup_requests").selectExpr(
+        "seq", "preferences.genres", "preferences.favorite_genres", "requested_at AS created_at")
+    accepted = profiles.register_users(spark, small).filter("accepted").drop("accepted").join(attempts, "seq")
+    assert_same(added.toPandas(), accepted.toPandas())
+    unknown = read_table(spark, small, "preference_patches").join(members, "user_id", "left_anti")
+    assert spark.read.parquet(f"{root}/patches_rejected").count() == unknown.count()
