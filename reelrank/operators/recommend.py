@@ -19,17 +19,17 @@ COLD_SCORE = 4.0
 SEED = 42
 
 
-def request_profiles(requests: DataFrame, movie_factors: DataFrame) -> DataFrame:
+def request_profiles(requests: DataFrame, movie_factors: DataFrame, rank: int = fx.MODEL_RANK) -> DataFrame:
     """Taste vector per request: mean of the usable vectors of its distinct liked ids."""
     liked = requests.select("request_id", F.explode(F.array_distinct("liked_movie_ids")).alias("movie_id")) \
         .filter(F.col("movie_id").isNotNull())
-    return fx.taste_profiles(liked, movie_factors, "request_id")
+    return fx.taste_profiles(liked, movie_factors, "request_id", rank)
 
 
 def resolve_request_profiles(requests: DataFrame, user_factors: DataFrame,
-                             movie_factors: DataFrame) -> DataFrame:
+                             movie_factors: DataFrame, rank: int = fx.MODEL_RANK) -> DataFrame:
     """Per request: liked-movie profile, else the user's trained vector, else cold start."""
-    prof = request_profiles(requests, movie_factors).select("request_id", "profile")
+    prof = request_profiles(requests, movie_factors, rank).select("request_id", "profile")
     trained = user_factors.select(F.col("id").alias("user_id"),
                                   F.col("features").cast("array<double>").alias("_trained"))
     joined = (requests.select("request_id", "user_id").join(prof, "request_id", "left")
@@ -70,7 +70,7 @@ def request_k(default: int = DEFAULT_K) -> Column:
 
 def recommend_from_factors(requests: DataFrame, user_factors: DataFrame, movie_factors: DataFrame,
                            overfetch: int = 1, n_requests: int | None = None,
-                           n_movies: int | None = None) -> DataFrame:
+                           n_movies: int | None = None, rank: int = fx.MODEL_RANK) -> DataFrame:
     """The scoring service for a table of requests.
 
     k = result_limit (10 when null), times `overfetch`; k < 1 gives no rows. Scored
@@ -79,7 +79,7 @@ def recommend_from_factors(requests: DataFrame, user_factors: DataFrame, movie_f
     """
     if overfetch < 1:
         raise ValueError(f"overfetch must be at least 1, got {overfetch}")
-    resolved = resolve_request_profiles(requests, user_factors, movie_factors)
+    resolved = resolve_request_profiles(requests, user_factors, movie_factors, rank)
     # Limits beyond the range of an int ask for every movie, as its largest value does.
     k = F.greatest(F.least(request_k().cast("long") * overfetch, F.lit((1 << 31) - 1)), F.lit(0)).cast("int")
     req = requests.select("request_id", k.alias("k"),
@@ -98,19 +98,19 @@ def recommend_from_factors(requests: DataFrame, user_factors: DataFrame, movie_f
     return out.select(F.col("query_id").alias("request_id"), "rank", "movie_id", "score", "source")
 
 
-def enrich_and_filter(recs: DataFrame, key: str, catalog: DataFrame, wanted: DataFrame,
-                      k: Column | int) -> DataFrame:
+def enrich_and_filter(recs: DataFrame, key: str, catalog: DataFrame, wanted: DataFrame | None,
+                      k: Column | int, details: tuple = ("title", "genres")) -> DataFrame:
     """Drop movies the catalog lacks, keep those sharing a genre with the key's
-    filter (an empty filter keeps all), then keep the first k in rank order."""
-    cat = catalog.select("movie_id", "title", "genres")
-    kept = recs.join(cat, "movie_id", "inner").join(wanted, key, "left")
+    filter (none or an empty one keeps all), then keep the first k in rank order."""
+    kept = recs.join(catalog.select("movie_id", *details), "movie_id", "inner")
     limit = F.lit(k) if isinstance(k, int) else k
-    w = F.coalesce(F.col("wanted_genres"), F.array().cast("array<string>"))
-    kept = kept.filter((F.size(w) == 0) | F.arrays_overlap("genres", w))
+    if wanted is not None:
+        w = F.coalesce(F.col("wanted_genres"), F.array().cast("array<string>"))
+        kept = kept.join(wanted, key, "left").filter((F.size(w) == 0) | F.arrays_overlap("genres", w))
     order = Window.partitionBy(key).orderBy("rank")
     ranked = kept.withColumn("_r", F.row_number().over(order))
     return ranked.filter(F.col("_r") <= limit).select(
-        key, F.col("_r").cast("int").alias("rank"), "movie_id", "score", "title", "genres", "source")
+        key, F.col("_r").cast("int").alias("rank"), "movie_id", "score", *details, "source")
 
 
 def member_tiers(members: DataFrame, likes: DataFrame, movie_factors: DataFrame,

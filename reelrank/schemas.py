@@ -119,6 +119,7 @@ RATINGS_CSV = StructType([
     StructField("userId", StringType()),
     StructField("movieId", StringType()),
     StructField("rating", StringType()),
+    StructField("timestamp", StringType()),
 ])
 
 CATALOG_CSV = StructType([

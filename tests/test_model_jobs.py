@@ -85,3 +85,40 @@ def test_registered_sample_and_split_bounds(spark, medium):
     parts = ratings.split_ratings(spark, medium)
     train = parts.filter(F.col("part") == "train").count()
     assert parts.count() == n and abs(train - 0.8 * n) <= 4 * math.sqrt(0.16 * n) + 1
+
+
+def test_retraining_publishes_the_best_setting(spark, small):
+    out = tempfile.mkdtemp(prefix="retrain-")
+    rows = model.retrain_model(spark, small, out_dir=out).collect()
+    assert [(r.setting, r["rank"], r.max_iter) for r in rows] == [(1, 2, 1), (2, 10, 10), (3, 20, 10)]
+    n = ratings.clean_ratings(spark, small).count() + ratings.upsert_ratings(spark, small).count()
+    assert {r.n_ratings for r in rows} == {n} and len({r.n_predictions for r in rows}) == 1
+    assert all(0 <= r.mae <= r.rmse for r in rows)
+    [best] = [r for r in rows if r.chosen]
+    assert best == min(rows, key=lambda r: (r.rmse, r.setting))
+    loaded, meta = store.load_model(spark, out)
+    assert loaded.rank == meta["rank"] == best["rank"]
+    assert store.read_factor_csv(spark, f"{out}/user_factors", "user").count() == loaded.userFactors.count()
+
+
+def test_from_csv_files_to_lists(spark):
+    # Made-up exports: users 1 to 3 rate movies 1 to 6; movie 6 is missing from the catalog.
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(f"{folder}/ratings.csv", "w") as f:
+        f.write("userId,movieId,rating,timestamp\n1,1,9,0\n,2,3,0\n")
+        f.writelines(f"{u},{m},{1 + (u * m) % 5},0\n" for u in (1, 2, 3) for m in range(1, 7))
+    with open(f"{folder}/catalog.csv", "w") as f:
+        f.write('movieId,title,genres\n1,"One,\n""first""",Drama\n')
+        f.writelines(f"{m},Movie {m} (200{m}),\n" for m in range(2, 6))
+    requests = spark.createDataFrame(
+        [(1, 1, None, 4), (2, None, [2, 6], None), (3, 99, [77], 2), (4, 2, None, 0)],
+        "request_id long, user_id long, liked_movie_ids array<long>, result_limit int")
+    got = model.recommend_from_csv(spark, f"{folder}/ratings.csv", f"{folder}/catalog.csv", requests).collect()
+    lists = {i: sorted((r for r in got if r.request_id == i), key=lambda r: r["rank"]) for i in range(1, 5)}
+    assert [len(lists[i]) for i in range(1, 5)] == [4, 4, 2, 0]
+    assert {i: {r.source for r in lists[i]} for i in (1, 2, 3)} == {
+        1: {"trained"}, 2: {"profile"}, 3: {"fallback_shuffled"}}
+    assert {r.movie_id for r in lists[2]} == {1, 3, 4, 5}
+    assert [(r.title, r.release_year) for r in lists[2] if r.movie_id == 1] == [('One,\n"first"', None)]
+    scores = [r.score for r in lists[1]]
+    assert scores == sorted(scores, reverse=True)
