@@ -113,6 +113,16 @@ def enrich_and_filter(recs: DataFrame, key: str, catalog: DataFrame, wanted: Dat
         key, F.col("_r").cast("int").alias("rank"), "movie_id", "score", *details, "source")
 
 
+def liked_profiles(likes: DataFrame, movie_factors: DataFrame, rank: int = fx.MODEL_RANK, *more: Column) -> DataFrame:
+    """Per user: n_liked, n_matched (likes with a usable vector) and the mean of those vectors,
+    from one pass over the likes; `more` are further aggregates."""
+    vecs = fx.usable(movie_factors, rank).select(F.col("id").alias("movie_id"), "features")
+    return likes.select("user_id", "movie_id").join(vecs, "movie_id", "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_liked"),
+        F.count("features").cast("int").alias("n_matched"),
+        vectors.mean_vector(F.col("features"), rank).alias("profile"), *more)
+
+
 def member_tiers(members: DataFrame, likes: DataFrame, movie_factors: DataFrame,
                  user_factors: DataFrame, stand_in: int = STAND_IN_USER,
                  rank: int = fx.MODEL_RANK) -> DataFrame:
@@ -124,12 +134,7 @@ def member_tiers(members: DataFrame, likes: DataFrame, movie_factors: DataFrame,
     from one aggregation over likes left-joined to usable vectors (likes are unique
     per user and movie, so no de-duplication is needed).
     """
-    vecs = fx.usable(movie_factors, rank).select(F.col("id").alias("movie_id"), "features")
-    per_user = likes.select("user_id", "movie_id").join(vecs, "movie_id", "left").groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_liked"),
-        F.count("features").cast("int").alias("n_matched"),
-        vectors.mean_vector(F.col("features"), rank).alias("profile"),
-        F.collect_list("movie_id").alias("exclude"))
+    per_user = liked_profiles(likes, movie_factors, rank, F.collect_list("movie_id").alias("exclude"))
     has_stand_in = user_factors.filter(F.col("id") == stand_in).select(
         (F.count(F.lit(1)) > 0).alias("h")).scalar()
     t = (members.select("user_id").join(per_user, "user_id", "left")

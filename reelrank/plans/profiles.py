@@ -10,6 +10,7 @@ from reelrank.operators import users as ops
 from reelrank.plans import inputs
 from reelrank.plans.catalog import IMPORTED_CATALOG_SQL
 from reelrank.plans.ratings import CURRENT_RATINGS_SQL
+from reelrank.session import materialize
 from reelrank.sources.tables import read_table
 
 # One-decimal half-up rounding of x = sum / n on the exact binary value of x, with the
@@ -139,7 +140,7 @@ def favorite_genre(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_statistics(spark: SparkSession, base: str) -> DataFrame:
     members = _members(spark, base)
-    current = inputs.current_ratings(spark, base)
+    current = materialize(inputs.current_ratings(spark, base), "current_ratings")  # read twice
     stats = ops.user_rating_stats(members, current)
     fav = ops.favorite_genre(members, current, inputs.catalog(spark, base))
     return stats.join(fav, "user_id").select("user_id", "n_ratings", "mean_rating", "favorite_genre")
@@ -151,7 +152,7 @@ def resolve_genre_filters(spark: SparkSession, base: str) -> DataFrame:
 
 def member_profile_page(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     members = _members(spark, base)
-    current = inputs.current_ratings(spark, base)
+    current = materialize(inputs.current_ratings(spark, base), "current_ratings")  # read three times
     catalog = inputs.catalog(spark, base)
     stats = ops.user_rating_stats(members, current).join(ops.favorite_genre(members, current, catalog), "user_id")
     recent = rt.recent_ratings(current, catalog, n).groupBy("user_id").agg(

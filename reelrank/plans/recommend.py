@@ -209,10 +209,8 @@ def _likes(spark, base):
 
 
 def liked_taste_profiles(spark: SparkSession, base: str) -> DataFrame:
-    likes = _likes(spark, base)
-    n_liked = likes.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("n_liked"))
-    prof = fx.taste_profiles(likes, inputs.movie_factors(spark, base), "user_id")
-    return prof.join(n_liked, "user_id").select("user_id", "profile", "n_liked", "n_matched")
+    found = rec.liked_profiles(_likes(spark, base), inputs.movie_factors(spark, base))
+    return found.filter("n_matched > 0").select("user_id", "profile", "n_liked", "n_matched")
 
 
 def resolve_profiles(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 from reelrank.operators import ratings as rt
 from reelrank.operators import recommend as rec
 from reelrank.operators import users as us
-from reelrank.operators import factors as fx
 from reelrank.streaming.store import KeyedTable
 
 CURRENT = StructType([StructField("user_id", LongType()), StructField("movie_id", LongType()),
@@ -91,9 +90,7 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
     if "profiles" in derive or "recs" in derive:
         likes = rt.liked_movies(mine, fixed["catalog_ids"])
     if "profiles" in derive:
-        n_liked = likes.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("n_liked"))
-        prof = fx.taste_profiles(likes, fixed["movie_factors"], "user_id").join(n_liked, "user_id")
-        replace(state.profiles, prof)
+        replace(state.profiles, rec.liked_profiles(likes, fixed["movie_factors"]).filter("n_matched > 0"))
     if "movie_sums" in derive:
         # What the changed ratings add to each movie's sums.
         delta = (new.select("movie_id", "rating", F.lit(1).alias("c"))
