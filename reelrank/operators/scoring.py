@@ -7,7 +7,8 @@ It is run as a blocked multiply on Spark: queries are hashed into chunks of at m
 pandas task that returns only the k best movies per query. A final per-query
 top-k over the blocks' survivors gives the answer. Nothing ever materialises the
 query x movie pairs, no task holds more than one chunk and one block, and the
-shuffle volume is queries x blocks + movies x chunks.
+shuffle volume is queries x blocks + movies x chunks; a query's excluded ids go only to
+the blocks that hold them.
 
 Scores follow one rule everywhere: dot product over the common leading length, in
 double, summed in index order; rounded half up to 4 decimals where requested;
@@ -25,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 # Rows of one scoring group: 256 queries x 8192 movies is 16 MiB of scores, worked
-# through 256 queries at a time. Small query chunks keep every core busy even when
-# the query table is small; the movie block bounds memory when the catalog is large.
-QUERY_CHUNK = 1024
+# through 256 queries at a time. Movies are copied once per query chunk, so chunks are
+# large; a table too small to keep every core busy with them gets smaller ones.
+QUERY_CHUNK = 16384
+LEAST_CHUNK = 1024
 ITEM_BLOCK = 8192
 _SUB_BATCH = 256
 
@@ -184,6 +186,12 @@ def _blocks(n: int, size: int) -> int:
     return max(1, int(math.ceil(n / size)))
 
 
+def _query_chunks(queries: DataFrame, n_queries: int, n_blocks: int, query_chunk: int) -> int:
+    """How many chunks to cut the queries into: no more than the cores need."""
+    busy = _blocks(2 * queries.sparkSession.sparkContext.defaultParallelism, n_blocks)
+    return max(_blocks(n_queries, query_chunk), min(_blocks(n_queries, min(query_chunk, LEAST_CHUNK)), busy))
+
+
 def top_k_dot(queries: DataFrame, items: DataFrame, *, digits: int | None = 4,
               n_queries: int | None = None, n_items: int | None = None,
               query_chunk: int = QUERY_CHUNK, item_block: int = ITEM_BLOCK) -> DataFrame:
@@ -206,13 +214,16 @@ def top_k_dot(queries: DataFrame, items: DataFrame, *, digits: int | None = 4,
         n_items = items.count()
     if n_queries is None:
         n_queries = queries.count()
-    n_chunks = _blocks(n_queries, query_chunk)
     n_blocks = _blocks(n_items, item_block)
+    n_chunks = _query_chunks(queries, n_queries, n_blocks, query_chunk)
     q = queries.select(*qcols,
                        F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).cast("int").alias("_qc"),
                        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_ib"))
+    if has_exclude and n_blocks > 1:
+        q = q.withColumn("exclude", F.filter("exclude", lambda m: F.pmod(
+            F.xxhash64(m.cast("long")), F.lit(n_blocks)) == F.col("_ib")))
     it = items.select(*icols,
-                      F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).cast("int").alias("_ib"),
+                      F.pmod(F.xxhash64(F.col("movie_id").cast("long")), F.lit(n_blocks)).cast("int").alias("_ib"),
                       F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_qc"))
     return _score_and_merge(q, it, digits, has_exclude, queries, merge=n_blocks > 1,
                             n_groups=n_chunks * n_blocks, has_genres=has_genres)
@@ -248,7 +259,7 @@ def top_k_dot_probed(queries: DataFrame, items: DataFrame, *, digits: int | None
     has_exclude = "exclude" in queries.columns
     qcols = ["query_id", "vector", "k"] + (["exclude"] if has_exclude else [])
     queries = queries.filter(F.col("k") >= 1)
-    n_chunks = _blocks(n_queries, query_chunk)
+    n_chunks = _query_chunks(queries, n_queries, n_blocks, query_chunk)
     q = queries.select(*qcols, F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).cast("int").alias("_qc"),
                        F.explode("probe").alias("_ib"))
     # Each movie block goes only to the query chunks that probe it: an equi-join with
