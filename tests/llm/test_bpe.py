@@ -14,7 +14,7 @@ TEXTS = [None, "", " ", "  a  b ", "it's we'll  <|endoftext|>\n\n x", "tab\t end
 def test_ids_and_round_trip(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoding = tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
-    rows = [(i, t, 1) for i, t in enumerate(TEXTS)] + [(None, "no id", 1), (3, "again", 1)]
+    rows = [(i, t, 1) for i, t in enumerate(TEXTS)] + [(None, "no id", 1), (3, "again", 1)] + [(11, TEXTS[11], 1)] * 3
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
     vocabulary = Vocabulary(spark, path)
     for common in (3, 100_000):  # most words by the shuffle, then most from the table
