@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 
 #: Production thresholds; each measure is a key of `_ratios`.
 RULES = (
-    Rule("n_words", 10, 1_000_000),
+    Rule("n_words", 10, None),
     Rule("mean_word_chars", 2.0, 12.0),
     Rule("symbols_per_word", None, 0.1),
     Rule("stop_word_ratio", 0.05, None),

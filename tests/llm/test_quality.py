@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from reelrank.llm.quality import keep_good_documents, score_quality
 
 
@@ -41,3 +43,11 @@ def test_keeps_prose_and_own_columns_only(spark):
     assert good.columns == docs.columns
     assert [r.doc_id for r in good.collect()] == [1, 1]
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_keeps_clean_texts_of_any_length(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(500_001)), lambda i: F.concat(F.lit("the w"), i.cast("string")))
+    docs = spark.range(1).select(F.array_join(words, " ").alias("text"))
+    row = score_quality(docs).select("quality.*").first()
+    assert row.n_words == 1_000_002 and row.kept
+    assert keep_good_documents(docs).count() == 1
