@@ -17,18 +17,23 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Words counted when looking for repeated wording.
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a an and are as at be by for from has have he her his i in is it not of on or she that the their they "
-    "this to was we were which with you "
-    "auf aus bei das dem den der des die ein eine einer er es für im ist mit nicht sich sie sind und von war zu "
-    "au aux avec ce dans de des du elle en est et il la le les ne par pas pour que qui se sur un une "
-    "al como con del el en es esta la las lo los más no para pero por que se sin su un una y"
-).split()
+#: Frequent function words by language, in lower case.
+STOP_WORDS = {
+    "en": "a an and are as at be by for from has have he her his i in is it not of on or she that the their they "
+          "this to was we were which with you",
+    "de": "auf aus bei das dem den der des die ein eine einer er es für im ist mit nicht sich sie sind und von war zu",
+    "fr": "au aux avec ce dans de des du elle en est et il la le les ne par pas pour que qui se sur un une",
+    "es": "al como con del el en es esta la las lo los más no para pero por que se sin su un una y",
+}
+#: Those of all languages, as texts often mix them.
+_ANY_STOP_WORD = sorted({word for words in STOP_WORDS.values() for word in words.split()})
 
 
 class Rule(NamedTuple):
-    """A document passes when `low <= measure <= high`; an open side is None."""
+    """A document passes when `low <= measure <= high`; an open side is None.
+
+    A measure that is null says nothing about the document, which then passes.
+    """
 
     measure: str
     low: float | None
@@ -69,8 +74,15 @@ def _repeated_words(words: Column) -> Column:
                 .otherwise(covered(g)))
 
 
-def _measures(text: Column) -> Column:
-    """The counts of one document as a struct."""
+def _has_stop_words(docs: DataFrame) -> Column:
+    """True where `lang` (such as "en" or "en-GB") names a language with stop words; an unknown one has none."""
+    if "lang" not in docs.columns:
+        return F.lit(False)
+    return F.coalesce(F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0)).isin(*STOP_WORDS), F.lit(False))
+
+
+def _measures(text: Column, has_stop_words: Column) -> Column:
+    """The counts of one document as a struct; `n_stop_words` is null in languages without a list."""
     words = F.filter(F.split(text, BLANKS), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(" \t\n\x0b\f\r")) != "")
     return _let(words, lambda w: _let(lines, lambda ls: F.struct(
@@ -80,7 +92,8 @@ def _measures(text: Column) -> Column:
         (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
         _repeated_words(w).alias("n_repeat_words"),
         F.size(ls).cast("long").alias("n_lines"),
-        F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long").alias("n_stop_words"))))
+        F.when(has_stop_words, F.size(F.filter(w, lambda x: F.lower(x).isin(_ANY_STOP_WORD))).cast("long"))
+        .alias("n_stop_words"))))
 
 
 def _ratios(m: Column) -> dict[str, Column]:
@@ -100,9 +113,9 @@ def compile_rules(measures: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     verdict, ratios = F.lit(True), _ratios(measures)
     for rule in rules:
         if rule.low is not None:
-            verdict = verdict & (ratios[rule.measure] >= rule.low)
+            verdict = verdict & F.coalesce(ratios[rule.measure] >= rule.low, F.lit(True))
         if rule.high is not None:
-            verdict = verdict & (ratios[rule.measure] <= rule.high)
+            verdict = verdict & F.coalesce(ratios[rule.measure] <= rule.high, F.lit(True))
     return verdict
 
 
@@ -111,11 +124,12 @@ def score_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 
     Words are runs of characters other than ASCII white space. `base_failed` marks
     documents of fewer than ten words or with over a fifth of their words in repeated
-    five-word windows; `kept` also asks for every rule of the table. A null text counts
+    five-word windows; `kept` also asks for every rule of the table. The stop-word rule
+    needs a column `lang` and holds only for languages with a list. A null text counts
     as empty and fails. Rows are neither merged nor dropped, and an own column named
     `quality` is replaced.
     """
-    measured = docs.withColumn("quality", _measures(F.coalesce(F.col(text), F.lit(""))))
+    measured = docs.withColumn("quality", _measures(F.coalesce(F.col(text), F.lit("")), _has_stop_words(docs)))
     m = F.col("quality")
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     return measured.withColumn("quality", m.withField("base_failed", failed)
@@ -124,6 +138,6 @@ def score_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of `docs` that pass the rules, with their own columns."""
-    measures = _measures(F.coalesce(F.col("text"), F.lit("")))
+    measures = _measures(F.coalesce(F.col("text"), F.lit("")), _has_stop_words(docs))
     return docs.where(_let(measures, lambda m: (m["n_words"] >= 10)
                            & (100 * m["n_repeat_words"] <= 20 * m["n_words"]) & compile_rules(m, rules)))

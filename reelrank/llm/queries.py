@@ -18,7 +18,7 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    scored = quality.score_quality(_table(spark, base, "documents").select("doc_id", "text"))
+    scored = quality.score_quality(_table(spark, base, "documents").select("doc_id", "text", "lang"))
     return scored.select("doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols",
                          "quality.n_dup_lines", "quality.n_repeat_words", "quality.base_failed", "quality.kept")
 

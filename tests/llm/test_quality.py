@@ -51,3 +51,15 @@ def test_keeps_clean_texts_of_any_length(spark):
     row = score_quality(docs).select("quality.*").first()
     assert row.n_words == 1_000_002 and row.kept
     assert keep_good_documents(docs).count() == 1
+
+
+def test_stop_words_count_in_any_case_and_only_where_known(spark):
+    finnish = ("Vanha kalastaja lähti aamulla järvelle, koska tuuli oli tyyntynyt yön aikana. Veneessä hän söi eväät, "
+               "katseli lintuja ja odotti kärsivällisesti, kunnes verkko painui syvälle.")
+    listing = " ".join(f"item{i}" for i in range(40))
+    capitals = "THE CAT SAT ON THE MAT AND THEN IT WENT TO SEE THE DOG IN THE YARD BY THE OLD STONE ROAD"
+    rows = [("capitals", capitals, "en", True), ("finnish", finnish, "fi", True), ("no language", finnish, None, True),
+            ("listing", listing, "en", False), ("region", listing, "en-GB", False)]
+    docs = spark.createDataFrame(rows, "name string, text string, lang string, good boolean")
+    assert {r.name: r.kept for r in score_quality(docs).select("name", "quality.kept").collect()} == {r[0]: r[3] for r in rows}
+    assert {r.name for r in keep_good_documents(docs).collect()} == {r[0] for r in rows if r[3]}
