@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 
 #: Elements that stand within a line of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
-                    "samp small span strike strong sub sup time tt u var wbr".split())
+                    "samp small span strike strong sub sup time tt u var wbr object param embed "
+                    # formulas
+                    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mlabeledtr "
+                    "mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+                    "mtable mtd mtext mtr munder munderover none".split())
+#: Inline elements that part the words before and after their start.
+_SPACED = frozenset("br mtd annotation annotation-xml".split())
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 #: Elements whose content is never shown as text of the page.
-_HIDDEN = frozenset("script style template noscript title head select option textarea button svg math iframe object".split())
+_HIDDEN = frozenset("script style template noscript title head select option textarea button svg iframe".split())
+#: Elements that can stand in a head; any other start tag, or text, ends it.
+_IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 #: A start tag on the left closes an open element on the right.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _NAME = re.compile(r"[a-z]+")
@@ -55,16 +63,16 @@ class _Page(HTMLParser):
         self.links = 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.hidden == ["head"] and tag not in _IN_HEAD):
+            self.hidden = []
         if tag in _HIDDEN:
             self._hide(tag)
             return
-        if self.hidden and tag == "body":
-            self.hidden = []
         if self.hidden:
             return
         if tag in _INLINE:
             self.links += tag == "a"
-            if tag == "br":
+            if tag in _SPACED:
                 self.text.append(" ")
             return
         self._end_block()
@@ -85,6 +93,8 @@ class _Page(HTMLParser):
         self.open.append(len(self.tags) - 1)
 
     def _hide(self, tag: str) -> None:
+        if tag == "head" and self.hidden:  # a second one means nothing
+            return
         if tag not in ("script", "style", "title", "textarea"):
             self.text.append(" ")
         self.hidden.append(tag)
@@ -108,6 +118,8 @@ class _Page(HTMLParser):
         self._end_block()
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if self.hidden:
             return
         self.text.append(data)

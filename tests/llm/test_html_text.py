@@ -33,6 +33,24 @@ def test_pages_without_text(model, html):
     assert extract(html, model) == ""
 
 
+@pytest.mark.parametrize("head", ["<head>", "<head><title>T</title><meta charset=utf-8>", "<head><head><script>x</script>",
+                                  "<head><noscript><p>no</p></noscript><style>p{}</style>", "<head><title>T</title></head>"])
+def test_a_head_ends_where_the_page_begins(model, head):
+    assert extract(f"<html>{head}<article><p>{STORY}</p></article></html>", model) == STORY.strip()
+    assert extract(f"{head}<button>Menu</button><article><p>{STORY}</p></article>", model) == STORY.strip()
+
+
+def test_text_straight_after_the_head_is_in_the_page():
+    assert _Page("<head><title>T</title>\n Plain <b>words</b>").blocks == [(0, "Plain words")]
+
+
+def test_formulas_and_fallback_text_stay_in_their_line(model):
+    formula = "<math><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></math>"
+    html = f"""<body><article><p>{STORY}So {formula} holds.</p>
+      <p>{STORY}See <object data=map.svg><param name=a value=b>a map of the town</object> here.</p></article></body>"""
+    assert extract(html, model).split("\n") == [STORY + "So E=mc2 holds.", STORY + "See a map of the town here."]
+
+
 def test_marginals_equal_a_sum_over_all_labellings(model):
     page = _Page(f"<body><div class=ad>x</div><main><p>{STORY}</p><p>b</p></main><footer>c</footer></body>")
     n = len(page.tags)
