@@ -29,9 +29,9 @@ from reelrank.llm.byte_bpe import PATTERN, Vocabulary, WordIds, split_words
 COMMON_WORDS, COMMON_CHARS = 250_000, 24
 #: Documents whose words are in memory at a time.
 _SLICE = 500
-#: Documents of each input partition that are counted to choose the common words.
-_COUNTED = 500
-#: Words seen this often in a partition's sample are counted whole, others by their parts.
+#: Different words, and characters of text, that a task counts before it passes its counts on.
+_COUNTED_WORDS, _COUNTED_CHARS = 250_000, 32_000_000
+#: Words seen this often in one such count are also counted whole, not only by their parts.
 _WHOLE = 5
 #: Packed lists of words that are in memory at a time.
 _LISTS = 50
@@ -66,18 +66,28 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
 
 
 def _common_words(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
-    """The most frequent words of a sample with their ids; the choice affects speed alone."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        whole, words, left = Counter(), Counter(), _COUNTED
-        for batch in batches:
-            for text in batch["text"].iloc[:left]:
-                whole.update(split_words(text or ""))
-            left = max(0, left - len(batch))
+    """The most frequent words of all documents with their ids; the choice affects speed alone."""
+    def totals(whole: Counter) -> pd.DataFrame:
+        words = Counter()
         for word, n in whole.items():
-            for part in [word] if n >= _WHOLE else _parts(word):
+            parts = _parts(word)
+            if n >= _WHOLE and len(parts) > 1:
+                parts.append(word)
+            for part in parts:
                 if len(part) <= COMMON_CHARS:
                     words[part] += n
-        yield pd.DataFrame({"word": list(words), "n": list(words.values())}).astype({"word": object, "n": "int64"})
+        return pd.DataFrame({"word": list(words), "n": list(words.values())}).astype({"word": object, "n": "int64"})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        whole, size = Counter(), 0
+        for batch in batches:
+            for text in batch["text"].dropna():
+                whole.update(split_words(text))
+                size += len(text)
+                if len(whole) > _COUNTED_WORDS or size > _COUNTED_CHARS:
+                    yield totals(whole)
+                    whole, size = Counter(), 0
+        yield totals(whole)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = vocabulary.use(WordIds)

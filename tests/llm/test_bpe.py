@@ -24,3 +24,13 @@ def test_ids_and_round_trip(spark, monkeypatch):
         want = sorted(((r[0], encoding.encode_ordinary(r[1] or ""), (r[1] or "").encode()) for r in rows), key=key)
         assert sorted(((r.doc_id, r.ids, bytes(r.data)) for r in got), key=key) == want
     assert bpe.encode_documents(docs.limit(0), vocabulary).count() == 0
+
+
+def test_common_words_come_from_all_documents(spark, monkeypatch):
+    vocabulary = Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = ["early"] * 1500 + [f"late-{i} late-{i}" for i in range(1500)]  # one partition, sorted by source
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    monkeypatch.setattr(bpe, "COMMON_WORDS", 5)
+    for counted in (bpe._COUNTED_WORDS, 100):  # counts passed on once, then many times
+        monkeypatch.setattr(bpe, "_COUNTED_WORDS", counted)
+        assert set(bpe._common_words(docs, vocabulary)) >= {"early", "late", " late", "-"}
