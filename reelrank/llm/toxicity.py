@@ -142,6 +142,7 @@ def train_toxicity(labelled: DataFrame, settings: Settings = Settings()) -> pd.D
                 pairs = np.unique(owner.astype(np.int64) * BUCKETS + bucket)
                 cuts = np.searchsorted(pairs, np.arange(1, len(texts)) * BUCKETS)
                 yield pd.DataFrame({"label": batch["label"].to_numpy()[first:first + len(texts)],
+                                    "chosen": batch["chosen"].to_numpy()[first:first + len(texts)],
                                     "x": [(p % BUCKETS).astype("<i4").tobytes() for p in np.split(pairs, cuts)]})
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
@@ -149,8 +150,9 @@ def train_toxicity(labelled: DataFrame, settings: Settings = Settings()) -> pd.D
         used, w, bias = fit_ftrl([(y, np.frombuffer(x, "<i4")) for y, x in zip(rows["label"], rows["x"])], settings)
         return pd.DataFrame({"bucket": np.append(used, -1), "weight": np.append(w, bias)})
 
-    sample = (labelled.select(F.col("text"), F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
-              .mapInPandas(features, "label int, x binary"))
+    sample = (labelled.select(F.col("text"), F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("chosen"))
+              .where("label IN (0, 1)").mapInPandas(features, "label int, chosen long, x binary")
+              .orderBy("chosen", "label", "x").limit(settings.max_rows).select("label", "x"))
     return sample.groupBy(F.lit(1).alias("all")).applyInPandas(fit, "bucket long, weight double").toPandas()
 
 

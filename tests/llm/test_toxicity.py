@@ -2,7 +2,8 @@
 
 import random
 
-from reelrank.llm.toxicity import held_out, score_toxicity, train_on_labels
+from reelrank.llm import toxicity
+from reelrank.llm.toxicity import Settings, held_out, score_toxicity, train_on_labels
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -43,3 +44,16 @@ def test_no_labels_and_no_documents(spark):
     weights = train_on_labels(docs, none)
     assert [r.score for r in score_toxicity(docs, weights).collect()] == [0.5, 0.5]
     assert score_toxicity(docs.limit(0), weights).count() == 0
+
+
+def test_fits_on_no_more_rows_than_allowed(spark, monkeypatch):
+    def count_rows(rows, settings):
+        return toxicity.np.array([0]), toxicity.np.array([float(len(rows))]), 0.0
+
+    monkeypatch.setattr(toxicity, "fit_ftrl", count_rows)
+    rows = [(doc_id, f"word{i} word{i + 1}") for doc_id in (0, 2, 3) for i in range(40)]  # ids that many rows repeat
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    for allowed, used in ((25, 25), (1000, docs.where(~held_out()).count())):
+        weights = train_on_labels(docs, labels, Settings(max_rows=allowed))
+        assert weights.loc[weights["bucket"] == 0, "weight"].tolist() == [used]
