@@ -159,7 +159,7 @@ def rank_within(df: DataFrame, group: str, order: list, out: str = "rank") -> Da
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     ranked = sorted_rows.join(slices, ["_pid", group])
-    return ranked.withColumn(out, (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("int")).drop(
+    return ranked.withColumn(out, (F.col("_pos") - F.col("_first") + F.col("_offset") + 1)).drop(
         "_pid", "_pos", "_first", "_cnt", "_offset")
 
 
@@ -168,7 +168,8 @@ def rating_history(current: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.select("movie_id", "title", "genres", "release_year")
     joined = current.join(cat, "movie_id", "left")
     ranked = rank_within(joined, "user_id", [F.col("rated_at").desc(), F.col("movie_id")])
-    return ranked.select("user_id", "rank", "movie_id", "rating", "rated_at", "title", "genres", "release_year")
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "rating", "rated_at", "title", "genres",
+                         "release_year")
 
 
 UNKNOWN_TITLE = "Unknown Movie"
