@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, embeddings, html_text, packing, quality, sharding, simhash, suffix_dedup, token_counts, toxicity
+from reelrank.llm import (bpe, embeddings, exact_dedup, html_text, merkle, packing, quality, sharding, simhash, source_audit,
+                          suffix_dedup, token_counts, toxicity)
 from reelrank.llm.byte_bpe import Vocabulary
 from reelrank.llm.page_examples import labelled_pages
 
@@ -80,3 +81,26 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     labelled = spark.createDataFrame([(page,) for page in labelled_pages()], "html string")
     texts = html_text.extract_text(_table(spark, base, "pages"), html_text.train_extractor(labelled))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def source_divergences(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's words lie from other sources and from its language."""
+    return source_audit.source_divergences(_table(spark, base, "documents"))
+
+
+def document_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Which document stands for each document's text, white space aside."""
+    docs = _table(spark, base, "documents")
+    docs = docs.withColumn("text_sha256", F.sha2(exact_dedup.without_space(F.col("text")), 256))
+    return exact_dedup.exact_duplicates(docs, ("text_sha256",)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle manifest of the documents, checked against a copy in which some lengths are off by one."""
+    docs = _table(spark, base, "documents")
+    n_chars = F.col("n_chars").cast("long")
+    leaf = lambda length: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), length, F.col("text"))
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    rows = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("id"), leaf(n_chars).alias("leaf"),
+                       F.when(altered, leaf(n_chars + 1)).alias("candidate"))
+    return merkle.check_rows(rows).withColumnRenamed("id", "doc_id")
