@@ -124,36 +124,47 @@ def liked_profiles(likes: DataFrame, movie_factors: DataFrame, rank: int = fx.MO
 
 
 def member_tiers(members: DataFrame, likes: DataFrame, movie_factors: DataFrame,
-                 user_factors: DataFrame, stand_in: int = STAND_IN_USER,
+                 user_factors: DataFrame, stand_in: int | None = STAND_IN_USER,
                  rank: int = fx.MODEL_RANK) -> DataFrame:
     """Per member: n_liked, n_matched, source, the taste vector and the liked ids.
 
     'profile' when some like has a usable vector; 'cold_start' when likes exist but
     none has one; with no likes, 'stand_in' when the stand-in user has a valid
-    vector, else 'cold_start'. Counts, the mean vector and the exclusion list come
-    from one aggregation over likes left-joined to usable vectors (likes are unique
-    per user and movie, so no de-duplication is needed).
+    vector, else 'cold_start'. With `stand_in=None` a member without likes is 'trained'
+    when the model has a valid vector of their own, else 'cold_start'. Counts, the mean
+    vector and the exclusion list come from one aggregation over likes left-joined to
+    usable vectors (likes are unique per user and movie, so no de-duplication is needed).
     """
     per_user = liked_profiles(likes, movie_factors, rank, F.collect_list("movie_id").alias("exclude"))
+    t = members.select("user_id").join(per_user, "user_id", "left")
+    if stand_in is None:
+        t = t.join(user_factors.select(F.col("id").alias("user_id"), F.col("features").cast("array<double>").alias("own")), "user_id", "left")
+    else:
+        t = t.withColumn("own", F.lit(None).cast("array<double>"))
     has_stand_in = user_factors.filter(F.col("id") == stand_in).select(
         (F.count(F.lit(1)) > 0).alias("h")).scalar()
-    t = (members.select("user_id").join(per_user, "user_id", "left")
-         .select("user_id", F.coalesce("n_liked", F.lit(0)).alias("n_liked"),
-                 F.coalesce("n_matched", F.lit(0)).alias("n_matched"), "profile", "exclude"))
+    t = t.select("user_id", F.coalesce("n_liked", F.lit(0)).alias("n_liked"),
+                 F.coalesce("n_matched", F.lit(0)).alias("n_matched"), "exclude", "own",
+                 F.coalesce("profile", F.when(F.col("n_liked").isNull(), F.col("own"))).alias("profile"))
     source = (F.when(F.col("n_matched") > 0, "profile")
               .when(F.col("n_liked") > 0, "cold_start")
+              .when(F.col("own").isNotNull(), "trained")
               .when(has_stand_in, "stand_in").otherwise("cold_start"))
-    return t.withColumn("source", source)
+    return t.withColumn("source", source).drop("own")
 
 
 def _member_candidates(tiers: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, fetch: int,
-                       stand_in: int, n_members: int | None, n_movies: int | None, scorer) -> DataFrame:
-    """Over-fetched, ranked candidates per member from the three tiers."""
+                       stand_in: int | None, n_members: int | None, n_movies: int | None, scorer) -> DataFrame:
+    """Over-fetched, ranked candidates per member from the tiers."""
     items = movie_factors.select(F.col("id").alias("movie_id"), "features")
-    prof_q = tiers.filter(F.col("source") == "profile").select(
+    prof_q = tiers.filter(F.col("source").isin("profile", "trained")).select(
         F.col("user_id").alias("query_id"), F.col("profile").alias("vector"), F.lit(fetch).alias("k"),
         F.coalesce("exclude", F.array().cast("array<bigint>")).alias("exclude"))
-    prof_rows = scorer(prof_q, items, n_members, n_movies).withColumn("source", F.lit("profile"))
+    prof_rows = scorer(prof_q, items, n_members, n_movies)
+    if stand_in is None:
+        prof_rows = prof_rows.join(tiers.select(F.col("user_id").alias("query_id"), "source"), "query_id")
+    else:
+        prof_rows = prof_rows.withColumn("source", F.lit("profile"))
 
     # The stand-in user's list is the same for every member without likes: score it
     # once and hand it to those members as a bounded (fetch-row) constant array. One
@@ -188,7 +199,7 @@ def exact_scorer(q: DataFrame, items: DataFrame, n_q, n_i) -> DataFrame:
 def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog: DataFrame,
                                  wanted: DataFrame, user_factors: DataFrame, movie_factors: DataFrame,
                                  k: int = DEFAULT_K, overfetch: int | None = OVERFETCH,
-                                 stand_in: int = STAND_IN_USER, n_members: int | None = None,
+                                 stand_in: int | None = STAND_IN_USER, n_members: int | None = None,
                                  n_movies: int | None = None, scorer=exact_scorer,
                                  rank: int = fx.MODEL_RANK) -> DataFrame:
     """The recommendation page for every member: likes -> taste vector (or stand-in
@@ -196,7 +207,8 @@ def personalized_recommendations(members: DataFrame, likes: DataFrame, catalog:
 
     The filter runs after the over-fetch cut, so short or empty lists are expected.
     With `overfetch=None` the catalog and genre filter run before the cut instead:
-    each member gets the k best movies among those that pass it.
+    each member gets the k best movies among those that pass it. With `stand_in=None`
+    members without likes are scored with their own trained vector ('trained').
     """
     if overfetch is None:
         if k < 1:
@@ -229,7 +241,7 @@ def backtest(tiers: DataFrame, lists: DataFrame, later_likes: DataFrame) -> Data
 
 
 def _filter_first_page(tiers: DataFrame, catalog: DataFrame, wanted: DataFrame, user_factors: DataFrame,
-                       movie_factors: DataFrame, k: int, stand_in: int, n_members: int | None,
+                       movie_factors: DataFrame, k: int, stand_in: int | None, n_members: int | None,
                        n_movies: int | None) -> DataFrame:
     """The page with the catalog and genre filter applied before the top-k cut.
 
@@ -246,10 +258,10 @@ def _filter_first_page(tiers: DataFrame, catalog: DataFrame, wanted: DataFrame,
     w = wanted.select("user_id", F.coalesce("wanted_genres", empty_genres).alias("wanted"))
     stand_vec = user_factors.filter(F.col("id") == stand_in).select(
         F.col("features").cast("array<double>")).limit(1).scalar()
-    scored_tiers = tiers.filter(F.col("source").isin("profile", "stand_in")).join(w, "user_id", "left")
+    scored_tiers = tiers.filter(F.col("source").isin("profile", "trained", "stand_in")).join(w, "user_id", "left")
     q = scored_tiers.select(
         F.col("user_id").alias("query_id"),
-        F.when(F.col("source") == "profile", F.col("profile")).otherwise(stand_vec).alias("vector"),
+        F.when(F.col("source") == "stand_in", stand_vec).otherwise(F.col("profile")).alias("vector"),
         F.lit(k).alias("k"),
         F.when(F.col("source") == "profile", F.coalesce("exclude", empty_ids)).otherwise(empty_ids).alias("exclude"),
         F.coalesce("wanted", empty_genres).alias("wanted"))

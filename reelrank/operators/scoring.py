@@ -36,7 +36,7 @@ _SUB_BATCH = 256
 SCORED_SCHEMA = "query_id long, rank int, movie_id long, score double, k int"
 
 
-def _matrix(col: pd.Series) -> np.ndarray:
+def padded_matrix(col: pd.Series) -> np.ndarray:
     """Stack ragged vectors into a zero-padded float64 matrix."""
     lens = np.fromiter((0 if a is None else len(a) for a in col), dtype=np.int64, count=len(col))
     width = int(lens.max()) if len(lens) else 0
@@ -163,8 +163,8 @@ def _make_block_scorer(digits: int | None, has_exclude: bool, has_genres: bool =
             return _empty()
         items = items.sort_values("movie_id", kind="stable")
         item_ids = items["movie_id"].to_numpy(np.int64)
-        v = _matrix(items["features"])
-        qm = _matrix(q["vector"])
+        v = padded_matrix(items["features"])
+        qm = padded_matrix(q["vector"])
         qids = q["query_id"].to_numpy(np.int64)
         kvals = q["k"].to_numpy(np.int64)
         excl = q["exclude"].tolist() if has_exclude else None

@@ -28,12 +28,16 @@ FROM (SELECT *, CASE WHEN user_id IS NULL THEN 'missing user_id'
       FROM rating_events) e
 """
 
-CURRENT_RATINGS_SQL = """
+VALID_EVENTS_SQL = """
+SELECT * FROM rating_events
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+  AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)
+"""
+
+CURRENT_RATINGS_SQL = f"""
 SELECT user_id, movie_id, rating, rated_at, seq FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, seq DESC) AS rn
-  FROM rating_events
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
-    AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)) t
+  FROM ({VALID_EVENTS_SQL})) t
 WHERE rn = 1
 """
 

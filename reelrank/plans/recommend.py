@@ -204,12 +204,12 @@ def request_taste_profiles(spark: SparkSession, base: str) -> DataFrame:
     return rec.request_profiles(read_table(spark, base, "rec_requests"), inputs.movie_factors(spark, base))
 
 
-def _likes(spark, base):
+def likes(spark, base):
     return rt.liked_movies(inputs.current_ratings(spark, base), inputs.catalog_ids(spark, base))
 
 
 def liked_taste_profiles(spark: SparkSession, base: str) -> DataFrame:
-    found = rec.liked_profiles(_likes(spark, base), inputs.movie_factors(spark, base))
+    found = rec.liked_profiles(likes(spark, base), inputs.movie_factors(spark, base))
     return found.filter("n_matched > 0").select("user_id", "profile", "n_liked", "n_matched")
 
 
@@ -243,19 +243,20 @@ def top_k_from_factors(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 
 
 def member_profile_tiers(spark: SparkSession, base: str) -> DataFrame:
-    t = rec.member_tiers(read_table(spark, base, "members"), _likes(spark, base),
+    t = rec.member_tiers(read_table(spark, base, "members"), likes(spark, base),
                          inputs.movie_factors(spark, base), inputs.user_factors(spark, base))
     return t.select("user_id", F.col("n_liked").cast("int"), F.col("n_matched").cast("int"), "source")
 
 
 def personalized_recommendations(spark: SparkSession, base: str, k: int = rec.DEFAULT_K,
-                                 overfetch: int = rec.OVERFETCH, scorer=rec.exact_scorer) -> DataFrame:
+                                 overfetch: int = rec.OVERFETCH, scorer=rec.exact_scorer,
+                                 stand_in: int | None = rec.STAND_IN_USER) -> DataFrame:
     members = read_table(spark, base, "members")
     n_members, n_mov = _counts(spark, base, "members", "movie_vectors")
     return rec.personalized_recommendations(
-        members, _likes(spark, base), inputs.catalog(spark, base), us.member_genre_filter(members),
+        members, likes(spark, base), inputs.catalog(spark, base), us.member_genre_filter(members),
         inputs.user_factors(spark, base), inputs.movie_factors(spark, base), k=k, overfetch=overfetch,
-        n_members=n_members, n_movies=n_mov, scorer=scorer)
+        n_members=n_members, n_movies=n_mov, scorer=scorer, stand_in=stand_in)
 
 
 def genre_filtered_recommendations(spark: SparkSession, base: str) -> DataFrame:

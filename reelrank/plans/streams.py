@@ -11,7 +11,7 @@ from reelrank.functions import numeric
 from reelrank.plans import inputs, profiles, ratings, recommend
 from reelrank.session import scratch_path
 from reelrank.sources.tables import read_table, stream_table
-from reelrank.streaming import members_stream, ratings_stream
+from reelrank.streaming import members_stream, ratings_stream, visits_stream
 
 
 # After the whole feed, each stream's table equals a batch job's answer.
@@ -159,3 +159,22 @@ def stream_member_profile_page(spark: SparkSession, base: str, root: str | None
 
 
 STREAM_MEMBER_PROFILE_PAGE_SQL = profiles.MEMBER_PROFILE_PAGE_SQL
+
+
+STREAM_APP_VISITS_SQL = r"""
+WITH e AS (SELECT *, lower(regexp_replace(action, '^\s+|\s+$', '', 'g')) AS act,
+                  CASE WHEN logged_at <= lag(logged_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+           FROM session_log WHERE session_id IS NOT NULL WINDOW w AS (PARTITION BY session_id ORDER BY logged_at, entry)),
+v AS (SELECT *, sum(fresh) OVER (PARTITION BY session_id ORDER BY logged_at, entry) AS visit FROM e)
+SELECT session_id, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS n_entries,
+       count(*) FILTER (act = 'refresh') AS n_lists,
+       count(*) FILTER (act = 'rate' AND user_id IS NOT NULL AND movie_id IS NOT NULL AND NOT isnan(rating)
+                        AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)) AS n_ratings
+FROM v GROUP BY session_id, visit
+"""
+
+
+def stream_app_visits(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Every visit of the session log, kept current as entries arrive, late ones included."""
+    log = stream_table(spark, base, "session_log", max_files)
+    return visits_stream.run_visits_stream(spark, log, root or scratch_path(spark, "stream_app_visits")).read(spark)

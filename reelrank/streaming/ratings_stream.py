@@ -65,7 +65,7 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
     if valid.isEmpty():
         return
     pairs = valid.select("user_id", "movie_id").distinct()
-    old = state.current.read(spark, before=batch_id).join(pairs, ["user_id", "movie_id"], "left_semi")
+    old = state.current.read(spark, batch_id, near=pairs).join(pairs, ["user_id", "movie_id"], "left_semi")
     new = rt.merge_current(old, valid)
     state.current.commit(spark, batch_id, new)
     if not derive:
@@ -74,7 +74,7 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
     # Derived tables are worked out from all ratings of the batch's users, written once for all of them.
     users = valid.select("user_id").distinct()
     staging = f"{state.root}/staging"
-    state.current.read(spark, before=batch_id + 1).join(users, "user_id", "left_semi").write.mode("overwrite").parquet(staging)
+    state.current.read(spark, batch_id + 1, near=users).join(users, "user_id", "left_semi").write.mode("overwrite").parquet(staging)
     mine = spark.read.schema(CURRENT).parquet(staging)
 
     def replace(table: KeyedTable, fresh: DataFrame) -> None:
@@ -97,7 +97,7 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
                  .unionByName(old.select("movie_id", (-F.col("rating")).alias("rating"), F.lit(-1).alias("c")))
                  .groupBy("movie_id").agg(F.sum("rating").alias("d"), F.sum("c").alias("dc"))
                  .filter((F.col("d") != 0) | (F.col("dc") != 0)))
-        merged = delta.join(state.movie_sums.read(spark, before=batch_id), "movie_id", "left").select(
+        merged = delta.join(state.movie_sums.read(spark, batch_id, near=delta), "movie_id", "left").select(
             "movie_id", (F.coalesce("sum_rating", F.lit(0.0)) + F.col("d")).alias("sum_rating"),
             (F.coalesce("n", F.lit(0)) + F.col("dc")).alias("n"))
         state.movie_sums.commit(spark, batch_id, merged)

@@ -5,6 +5,9 @@ rows of that key. Every few batches the whole table is written to `full/batch=<i
 reader needs the newest full copy and the few changes after it. A folder counts once its write
 has finished, and a batch builds on what earlier batches wrote, so a retried batch writes the
 same rows again and one that died halfway is not seen.
+
+Every folder is partitioned by a hash of the first key, so a batch that looks up a few keys
+opens only the files that can hold them.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+
+PARTS = 64
 
 
 class KeyedTable:
@@ -38,19 +43,31 @@ class KeyedTable:
     def is_empty(self, spark: SparkSession) -> bool:
         return not self._batches(spark, "changes")
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as the batches before `before` (default: all) left it."""
-        return self._read(spark, before, before)
+    def _part(self):
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(PARTS)).cast("int")
+
+    def read(self, spark: SparkSession, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as the batches before `before` (default: all) left it.
+
+        With `near`, only the parts that the first keys of its rows fall in.
+        """
+        parts = None if near is None else [r[0] for r in near.select(self._part()).distinct().collect()]
+        return self._read(spark, before, before, parts)
+
+    def _read(self, spark: SparkSession, full_before: int | None, before: int | None, only: list[int] | None = None) -> DataFrame:
+        def load(kind: str, batches: list[int], *more: StructField) -> DataFrame:
+            schema = StructType([*self.schema.fields, *more, StructField("_part", IntegerType())])
+            rows = spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(
+                *[f"{self.root}/{kind}/batch={b}" for b in batches])
+            return rows if only is None else rows.filter(F.col("_part").isin(only))
 
-    def _read(self, spark: SparkSession, full_before: int | None, before: int | None) -> DataFrame:
         base = max((b for b in self._batches(spark, "full") if full_before is None or b < full_before), default=-1)
         later = [b for b in self._batches(spark, "changes") if b > base and (before is None or b < before)]
         parts = []
         if base >= 0:
-            parts.append(spark.read.schema(self.schema).parquet(f"{self.root}/full/batch={base}"))
+            parts.append(load("full", [base]))
         if later:
-            stored = StructType([*self.schema.fields, StructField("_batch", LongType()), StructField("_mark", BooleanType())])
-            changes = spark.read.schema(stored).parquet(*[f"{self.root}/changes/batch={b}" for b in later])
+            changes = load("changes", later, StructField("_batch", LongType()), StructField("_mark", BooleanType()))
             newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
             parts = [p.join(newest, self.keys, "left_anti") for p in parts]
             parts.append(changes.join(newest, [*self.keys, "_batch"], "left_semi").filter("NOT _mark"))
@@ -72,7 +89,8 @@ class KeyedTable:
             self._drop_replaced(spark, base)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{kind}/batch={batch_id}")
+        rows = rows.withColumn("_part", self._part()).hint("rebalance", "_part")
+        rows.write.mode("overwrite").partitionBy("_part").parquet(f"{self.root}/{kind}/batch={batch_id}")
         self._made.add((kind, batch_id))
 
     def _drop_replaced(self, spark: SparkSession, base: int) -> None:

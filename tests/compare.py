@@ -16,7 +16,7 @@ def _norm(v, places):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, dt.date):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

@@ -152,11 +152,12 @@ def test_a_read_error_stops_the_batch(spark, small):
     state = ratings_stream.RatingStreamState(tempfile.mkdtemp(prefix="broken-"))
     events = read_table(spark, small, "rating_events")
     ratings_stream._process_batch(state, (), {}, events, 0)
-    for name in os.listdir(f"{state.current.root}/changes/batch=0"):
-        if name.startswith("part-"):
-            with open(f"{state.current.root}/changes/batch=0/{name}", "wb") as f:
-                f.write(b"not a table")  # damaged on purpose, for this test
-            os.remove(f"{state.current.root}/changes/batch=0/.{name}.crc")
+    for folder, _, names in os.walk(f"{state.current.root}/changes/batch=0"):
+        for name in names:
+            if name.startswith("part-"):
+                with open(f"{folder}/{name}", "wb") as f:
+                    f.write(b"not a table")  # damaged on purpose, for this test
+                os.remove(f"{folder}/.{name}.crc")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         ratings_stream._process_batch(state, (), {}, events, 1)
     assert state.current._batches(spark, "changes") == [0]
