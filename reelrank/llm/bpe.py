@@ -35,7 +35,12 @@ _COUNTED_WORDS, _COUNTED_CHARS = 250_000, 32_000_000
 _WHOLE = 5
 #: Packed lists of words that are in memory at a time.
 _LISTS = 50
-_parts = regex.compile(PATTERN).findall
+_matches = regex.compile(PATTERN).findall
+
+
+def _parts(word: str) -> list[str]:
+    """Matches of the split pattern; letters after a letter or blank are one, which needs no search."""
+    return [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else _matches(word)
 
 
 def _slices(batches: Iterator[pd.DataFrame], size: int = _SLICE) -> Iterator[pd.DataFrame]:
@@ -66,7 +71,10 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
 
 
 def _common_words(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
-    """The most frequent words of all documents with their ids; the choice affects speed alone."""
+    """The most frequent words of all documents with their ids; the choice affects speed alone.
+
+    A task counts every word and passes on those it met more than once.
+    """
     def totals(whole: Counter) -> pd.DataFrame:
         words = Counter()
         for word, n in whole.items():
@@ -76,6 +84,7 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
             for part in parts:
                 if len(part) <= COMMON_CHARS:
                     words[part] += n
+        words = {word: n for word, n in words.items() if n > 1}
         return pd.DataFrame({"word": list(words), "n": list(words.values())}).astype({"word": object, "n": "int64"})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -29,7 +29,7 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _SPACED = frozenset("br mtd annotation annotation-xml".split())
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 #: Elements whose content is never shown as text of the page.
-_HIDDEN = frozenset("script style template noscript title head select option textarea button svg iframe".split())
+_HIDDEN = frozenset("script style template noscript title head select datalist option textarea button svg iframe".split())
 #: Elements that can stand in a head; any other start tag, or text, ends it.
 _IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 #: A start tag on the left closes an open element on the right.
@@ -151,16 +151,16 @@ def train_extractor(labelled: DataFrame) -> dict[str, tuple[float, float]]:
         for batch in batches:
             for html in batch["html"].dropna():
                 page, labels = _Page(html), []
-                for node, (parent, mark) in enumerate(zip(page.parents, page.marks)):
+                for node, (parent, mark, weight) in enumerate(zip(page.parents, page.marks, evidence_weights(page))):
                     labels.append(mark == "1" if mark is not None else node > 0 and labels[parent])
-                    seen.update((f, labels[-1]) for f in page.features(node))
+                    for name in [*page.features(node), "all"]:
+                        seen[name, labels[-1]] += weight
                     if node:
                         tie = page.tie(node, labels[parent])
                         seen.update([(tie, labels[-1]), (tie.rpartition(" ")[0], labels[-1])])
-                    seen["all", labels[-1]] += 1
         yield pd.DataFrame([(f, label, n) for (f, label), n in seen.items()], columns=["feature", "main", "n"])
 
-    counts = (labelled.select("html").mapInPandas(count, "feature string, main boolean, n long").groupBy("feature")
+    counts = (labelled.select("html").mapInPandas(count, "feature string, main boolean, n double").groupBy("feature")
               .agg(F.sum(F.when(~F.col("main"), F.col("n")).otherwise(0)).alias("no"),
                    F.sum(F.when(F.col("main"), F.col("n")).otherwise(0)).alias("yes"))
               .orderBy(F.desc(F.col("no") + F.col("yes")), "feature").limit(MAX_FEATURES).collect())
@@ -185,14 +185,24 @@ def _ties(page: _Page, node: int, model: dict[str, tuple[float, float]]) -> list
     return [model.get(name) or model.get(name.rpartition(" ")[0], (0.0, 0.0)) for name in names]
 
 
+def evidence_weights(page: _Page) -> list[float]:
+    """How much each node's features count: siblings that are alike speak with one voice.
+
+    Otherwise a list of links, or many tiny paragraphs, would outvote the article around them.
+    """
+    kinds = [(parent, *sorted(page.features(node))) for node, parent in enumerate(page.parents)]
+    alike = Counter(kinds)
+    return [1 / alike[kind] for kind in kinds]
+
+
 def main_text_marginals(page: _Page, model: dict[str, tuple[float, float]]) -> list[float]:
     """Probability of every node of the page's tree to be main text."""
     n = len(page.tags)
     ties = [_ties(page, node, model) for node in range(n)]
     own = []
-    for node in range(n):
+    for node, weight in enumerate(evidence_weights(page)):
         known = [model[f] for f in page.features(node) if f in model]
-        own.append([sum(k[0] for k in known), sum(k[1] for k in known)])
+        own.append([weight * sum(k[0] for k in known), weight * sum(k[1] for k in known)])
     own[0][1] -= 20.0  # the page as a whole isn't main text
     up = [(0.0, 0.0)] * n
     for node in range(n - 1, 0, -1):  # children come after their parents

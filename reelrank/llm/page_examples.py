@@ -17,10 +17,14 @@ _MAIN = (
     "<article data-main=1>{}</article>",
     "<main><article data-main=1>{}</article></main>",
     "<div id='content'><div class='post entry-content' data-main=1>{}</div></div>",
+    "<main data-main=1>{}</main>",
     "<main data-main=1><section>{}</section></main>",
     "<div class='article-body story' data-main=1>{}</div>",
+    "<div class='content' data-main=1>{}</div>",
+    "<div class='main-content' data-main=1>{}</div>",
     "<div class='wrapper'><div class='container'><div data-main=1>{}</div></div></div>",
 )
+_LINKS = "<ul>" + "<li><a href='x'>Word</a></li>" * 5 + "</ul>"
 #: What the main text consists of.
 _TEXT = (
     f"<h1>{_SHORT}</h1><p>{_LONG}</p><p>{_LONG}</p><p>{_SHORT}</p>",
@@ -29,8 +33,13 @@ _TEXT = (
     f"<h1>{_SHORT}</h1>{_LONG}<br>{_LONG}<table><tr><td>{_SHORT}</td><td>7</td></tr></table><figure><figcaption>{_SHORT}</figcaption></figure>",
     f"<h1>{_SHORT}</h1><p>{_SHORT}</p><p>No.</p><p>{_LONG}</p><p>A</p><p>Word.</p>",
     "<h1>Word</h1><p>Words.</p><p>No</p>",
+    f"<h1>Word</h1><p>{_LONG}</p>",
+    f"<h1>Word</h1><p>{_LONG}</p><p>{_LONG}</p>",
+    f"<h1>{_SHORT}</h1><p>{_LONG}</p><p><a href='x'>{_SHORT}</a></p><p>{_LONG}</p>",
+    f"<p>{_LONG}</p>{_LINKS}<p>{_LONG}</p>",
+    f"<h1>{_SHORT}</h1><p>{_LONG}</p><table>" + f"<tr><td><a href='x'>{_SHORT}</a></td><td>7</td></tr>" * 3 + f"</table><p>{_LONG}</p>",
+    f"<h1>Word</h1><p>{_LONG}</p>" + "<p>Words.</p>" * 12,
 )
-_LINKS = "<ul>" + "<li><a href='x'>Word</a></li>" * 5 + "</ul>"
 #: What stands before and after the main text, and inside it now and then.
 _AROUND = (
     f"<nav>{_LINKS}</nav>", f"<header><div class='logo'>Name</div><p>{_SHORT}</p>{_LINKS}</header>",

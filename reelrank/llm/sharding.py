@@ -87,7 +87,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, carry: tuple[str, ...
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write all columns of `docs` to one folder per shard below `path`, in curve order."""
-    own = tuple(c for c in docs.columns if c != "doc_id")
-    placed = shard_documents(docs, shards, own)
-    placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write all columns of `docs` to one folder per shard below `path`, in curve order.
+
+    Repeated rows are written as often as they occur; an own column `shard` is replaced.
+    """
+    own = "_".join(["own", *docs.columns])
+    placed = shard_documents(docs.withColumn(own, F.struct("*")), shards, (own,)).repartition(shards, "shard")
+    placed = placed.sortWithinPartitions("shard", "slot").withColumnRenamed("shard", f"{own}_shard")
+    columns = [F.col(own)[c].alias(c) for c in docs.columns if c != "shard"]
+    placed.select(*columns, F.col(f"{own}_shard").alias("shard")).write.partitionBy("shard").parquet(path)

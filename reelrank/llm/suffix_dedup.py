@@ -33,6 +33,7 @@ SHALLOW = 24
 _SPAN = LENGTH - ANCHOR + 1
 _TILE = 1 << 19  # window starts hashed at a time
 _WORD = 8
+_ROWS = 500  # texts cut at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
 
@@ -241,7 +242,7 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
         kept, counts = [], []
         for text, value in zip(batch.column("text"), batch.column("_spans")):
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
@@ -252,20 +253,16 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)])))
             counts.append((len(data), len(data) - len(kept[-1]), len(begin)))
         table = np.array(counts, np.int64).reshape(-1, 3)
-        own = [(n, batch.column(n)) for n in batch.schema.names if n != "_spans"]
-        new = [("_kept", pa.array(kept, pa.binary()))] + [(n, pa.array(table[:, i])) for i, n in enumerate(("_bytes", "_removed", "_runs"))]
+        own = [(n, batch.column(n)) for n in ("own", "text")]
+        new = [("kept", pa.array(kept, pa.binary()))] + [(n, pa.array(table[:, i])) for i, n in enumerate(("bytes", "removed", "runs"))]
         yield pa.RecordBatch.from_arrays([c for _, c in own + new], names=[n for n, _ in own + new])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` with `_kept` (the remaining bytes), `_bytes`, `_removed` and `_runs` (maximal removed runs).
-
-    Every copy of a repeated string goes, the first one as well. Texts shorter than 200
-    bytes, null ones included, stay whole. Rows that repeat or lack a doc_id are texts of
-    their own, so copies of a row remove each other.
-    """
-    keyed = (docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
-             .withColumn("_text_hash", F.xxhash64("text")))
+def _remaining(docs: DataFrame) -> DataFrame:
+    """(own, text, kept, bytes, removed, runs) for every row; `own` holds its other columns, whatever their names."""
+    own = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    keyed = docs.select(own.alias("own"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"),
+                        F.xxhash64("text").alias("_text_hash"))
     texts = keyed.select(F.col("_id").alias("id"), F.col("_text_hash").alias("text_hash"), "text").where(
         F.octet_length("text") >= LENGTH)
     rows = texts.mapInPandas(_anchor_rows, "id long, text_hash long, key long, run long, place long")
@@ -287,9 +284,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         f"shiftleft(shiftright(place, 16), 32) | (shiftright(place, 16) + (shiftright(place, 8) & 255) + {LENGTH - 1})").alias("span"))
     spans = (whole.union(settled).groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"))
              .agg(F.collect_set("span").alias("_spans")))
-    joined = keyed.join(spans, ["_id", "_text_hash"], "left").select(*docs.columns, "_spans")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return joined.mapInArrow(_cut_out, f"{fields}, _kept binary, _bytes long, _removed long, _runs long")
+    joined = keyed.join(spans, ["_id", "_text_hash"], "left").select("own", "text", "_spans")
+    own_type = joined.schema["own"].dataType.simpleString()
+    return joined.mapInArrow(_cut_out, f"own {own_type}, text string, kept binary, bytes long, removed long, runs long")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with `_kept` (the remaining bytes), `_bytes`, `_removed` and `_runs` (maximal removed runs).
+
+    Every copy of a repeated string goes, the first one as well. Texts shorter than 200
+    bytes, null ones included, stay whole. Rows that repeat or lack a doc_id are texts of
+    their own, so copies of a row remove each other. Own columns of those names are replaced.
+    """
+    new = {f"_{c}": F.col(c) for c in ("kept", "bytes", "removed", "runs")}
+    own = [F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns if c not in new]
+    return _remaining(docs).select(*own, *[column.alias(name) for name, column in new.items()])
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -301,8 +310,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def decode(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
-    text = F.when(F.col("_removed") > 0, decode("_kept")).otherwise(F.col("text"))
-    left = remove_repeats(docs).withColumn("text", text)
+    text = F.when(F.col("removed") > 0, decode("kept")).otherwise(F.col("text"))
+    left = _remaining(docs).select("own", text.alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[new.get(c, F.col("own")[c]).alias(c) for c in docs.columns])

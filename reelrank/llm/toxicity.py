@@ -26,8 +26,8 @@ STEMS = (4, 5)
 THRESHOLD = 0.7
 _KINDS = 1 + len(STEMS)
 _CACHE_WORDS = 200_000
-#: Characters whose features are in memory at a time.
-_SLICE = 2_000_000
+#: Rows, and characters whose features are made, that are in memory at a time.
+_ROWS, _SLICE = 500, 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ENDS = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~«»„“”’¿¡…"
 
@@ -165,7 +165,7 @@ def _scorer(docs: DataFrame, weights: pd.DataFrame):
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         table, known = np.zeros(BUCKETS), _Words()
         table[shared.value[0]] = shared.value[1]
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
             total = np.full(len(batch), bias)
             for first, texts in _slices(batch.column("text").to_pylist()):
                 owner, bucket = _features(texts, known)

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from reelrank.llm.html_text import _Page, extract, extract_text, main_text_marginals, train_extractor
+from reelrank.llm.html_text import _Page, evidence_weights, extract, extract_text, main_text_marginals, train_extractor
 from reelrank.llm.page_examples import labelled_pages
 
 
@@ -51,14 +51,34 @@ def test_formulas_and_fallback_text_stay_in_their_line(model):
     assert extract(html, model).split("\n") == [STORY + "So E=mc2 holds.", STORY + "See a map of the town here."]
 
 
+LINK = "<a href=x>A link</a>"
+PARTS = {
+    "link-only paragraph": (f"<p>{LINK}</p>", ["A link"]),
+    "list of links": (f"<ul>{f'<li>{LINK}</li>' * 8}</ul>", ["A link"] * 8),
+    "table of links": (f"<table>{f'<tr><td>{LINK}</td><td>7</td></tr>' * 6}</table>", ["A link", "7"] * 6),
+    "tiny paragraphs": ("<p>Tiny.</p>" * 200, ["Tiny."] * 200),
+    "options without end": ("<input list=x><datalist id=x><option>One<option>Two</datalist>", []),
+}
+
+
+@pytest.mark.parametrize("part", PARTS)
+@pytest.mark.parametrize("wrapper", ["article", "main", "div class=content"])
+def test_articles_keep_all_their_parts(model, part, wrapper):
+    html, lines = PARTS[part]
+    for n in (1, 2, 20):
+        page = (f"<body><nav><ul><li>{LINK}</li><li>{LINK}</li></ul></nav><{wrapper}><h1>Head</h1>{f'<p>{STORY}</p>' * n}{html}"
+                f"{f'<p>{STORY}</p>' * n}</{wrapper.split()[0]}><footer><p>Legal words</p></footer></body>")
+        assert extract(page, model).split("\n") == ["Head", *[STORY.strip()] * n, *lines, *[STORY.strip()] * n]
+
+
 def test_marginals_equal_a_sum_over_all_labellings(model):
     page = _Page(f"<body><div class=ad>x</div><main><p>{STORY}</p><p>b</p></main><footer>c</footer></body>")
     n = len(page.tags)
     total, main = 0.0, [0.0] * n
     for labels in itertools.product((0, 1), repeat=n):
         score = -20.0 * labels[0]
-        for node in range(n):
-            score += sum(model[f][labels[node]] for f in page.features(node) if f in model)
+        for node, weight in enumerate(evidence_weights(page)):
+            score += weight * sum(model[f][labels[node]] for f in page.features(node) if f in model)
             if node:
                 score += model[page.tie(node, labels[page.parents[node]])][labels[node]]
         total += math.exp(score)

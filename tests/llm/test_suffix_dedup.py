@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from reelrank.llm.suffix_dedup import deep_shallow_order, remove_repeats
+from reelrank.llm.suffix_dedup import cut_repeats, deep_shallow_order, remove_repeats
 
 
 def expected(texts, length=200):
@@ -59,3 +59,14 @@ def test_order_of_strings_with_long_common_prefixes():
     order = deep_shallow_order(strings, np.array(group))
     assert sorted(order) == list(range(len(strings)))
     assert [(group[i], strings[i]) for i in order] == sorted(zip(group, strings))
+
+
+def test_long_texts_and_own_columns_of_the_same_names(spark):
+    rng = random.Random(6)
+    long, passage = prose(rng, 130_000), prose(rng, 60)
+    assert len(long.encode()) > 1 << 19
+    rows = [(1, long[:400_000] + "#" + passage + "#" + long[400_000:], "a", "k", 0), (2, "x%" + passage + "%y", "b", "k", 0), (3, None, "c", None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _kept string, n_chars int")
+    left = {r._id: r.text for r in cut_repeats(docs).collect()}
+    assert left == {"a": long[:400_000] + "##" + long[400_000:], "b": "x%%y", "c": None}
+    assert cut_repeats(docs).columns == docs.columns and remove_repeats(docs).where("_removed > 0").count() == 2

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from reelrank.llm.byte_bpe import Vocabulary, WordIds, read_ranks
 from reelrank.llm.packing import pack_documents
-from reelrank.llm.sharding import hilbert_index, shard_documents
+from reelrank.llm.sharding import _cells, hilbert_index, shard_documents, write_shards
 from reelrank.llm.token_counts import PieceCounter, count_tokens
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -111,3 +112,17 @@ def test_counts_take_the_longest_piece_first(spark):
     for n in range(1, 7):
         for word in itertools.product(b"abcdx", repeat=n):
             assert counter[bytes(word)] == greedy(bytes(word), tiny)
+
+
+def test_written_shards_follow_the_curve_and_keep_own_columns(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randint(0, 300), rng.choice(["en", "de", None]), f"s{i % 4}", "own", 99) for i in range(90)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size string, shard int")
+    write_shards(docs, str(tmp_path / "shards"), 7)
+    got = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(got.columns) == sorted(docs.columns) and {r.size for r in got.collect()} == {"own"}
+    cells = docs.select("doc_id", *[c.alias(f"c{i}") for i, c in enumerate(_cells(docs))]).distinct().collect()
+    curve = dict(zip([r.doc_id for r in cells], hilbert_index(np.array([[r.c0, r.c1, r.c2] for r in cells])).tolist()))
+    shards = [[curve[r.doc_id] for r in got.where(f"shard = {n}").collect()] for n in range(7)]
+    assert sum(shards, []) == sorted(curve[r[0]] for r in rows)
+    assert {len(s) for s in shards} == {25, 26}

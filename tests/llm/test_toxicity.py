@@ -1,9 +1,13 @@
 """Toxicity scoring: held-out accuracy on rows made up for the test."""
 
+import math
 import random
 
+import numpy as np
+import pytest
+
 from reelrank.llm import toxicity
-from reelrank.llm.toxicity import Settings, held_out, score_toxicity, train_on_labels
+from reelrank.llm.toxicity import Settings, fit_ftrl, held_out, score_toxicity, train_on_labels
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -57,3 +61,30 @@ def test_fits_on_no_more_rows_than_allowed(spark, monkeypatch):
     for allowed, used in ((25, 25), (1000, docs.where(~held_out()).count())):
         weights = train_on_labels(docs, labels, Settings(max_rows=allowed))
         assert weights.loc[weights["bucket"] == 0, "weight"].tolist() == [used]
+
+
+def test_weights_equal_a_plain_loop_over_coordinates():
+    rng = np.random.default_rng(9)
+    rows = [(int(rng.random() < 0.4), np.unique(rng.integers(0, 30, rng.integers(0, 12)))) for _ in range(80)]
+    settings = Settings(epochs=3, alpha=0.7, beta=1.3, l1=0.4, l2=0.2)
+    z, n = [0.0] * 31, [0.0] * 31  # the last coordinate is the bias
+
+    def weight(i):
+        if abs(z[i]) <= settings.l1:
+            return 0.0
+        sign = 1 if z[i] > 0 else -1
+        return -(z[i] - sign * settings.l1) / ((settings.beta + n[i] ** 0.5) / settings.alpha + settings.l2)
+
+    for epoch in range(settings.epochs):
+        for k in np.random.default_rng(epoch).permutation(len(rows)):
+            label, features = rows[k]
+            used = [*features.tolist(), 30]
+            weights = {i: weight(i) for i in used}
+            gradient = 1 / (1 + math.exp(-sum(weights.values()))) - label
+            for i in used:
+                step = ((n[i] + gradient ** 2) ** 0.5 - n[i] ** 0.5) / settings.alpha
+                z[i] += gradient - step * weights[i]
+                n[i] += gradient ** 2
+    buckets, found, bias = fit_ftrl(rows, settings)
+    want = {i: weight(i) for i in range(30) if weight(i)}
+    assert dict(zip(buckets.tolist(), found.tolist())) == pytest.approx(want) and bias == pytest.approx(weight(30))
