@@ -27,8 +27,9 @@ def catalog_ids(spark: SparkSession, base: str) -> DataFrame:
     return cat_ops.catalog_members(read_table(spark, base, "movie_catalog"))
 
 
-def current_ratings(spark: SparkSession, base: str) -> DataFrame:
-    return rt.current_ratings(read_table(spark, base, "rating_events"))
+def current_ratings(spark: SparkSession, base: str, events: DataFrame | None = None) -> DataFrame:
+    """Current app ratings, from all events unless some are given."""
+    return rt.current_ratings(read_table(spark, base, "rating_events") if events is None else events)
 
 
 def clean_training(spark: SparkSession, base: str) -> DataFrame:

@@ -204,8 +204,8 @@ def request_taste_profiles(spark: SparkSession, base: str) -> DataFrame:
     return rec.request_profiles(read_table(spark, base, "rec_requests"), inputs.movie_factors(spark, base))
 
 
-def likes(spark, base):
-    return rt.liked_movies(inputs.current_ratings(spark, base), inputs.catalog_ids(spark, base))
+def likes(spark, base, events=None):
+    return rt.liked_movies(inputs.current_ratings(spark, base, events), inputs.catalog_ids(spark, base))
 
 
 def liked_taste_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -250,11 +250,11 @@ def member_profile_tiers(spark: SparkSession, base: str) -> DataFrame:
 
 def personalized_recommendations(spark: SparkSession, base: str, k: int = rec.DEFAULT_K,
                                  overfetch: int = rec.OVERFETCH, scorer=rec.exact_scorer,
-                                 stand_in: int | None = rec.STAND_IN_USER) -> DataFrame:
+                                 stand_in: int | None = rec.STAND_IN_USER, events: DataFrame | None = None) -> DataFrame:
     members = read_table(spark, base, "members")
     n_members, n_mov = _counts(spark, base, "members", "movie_vectors")
     return rec.personalized_recommendations(
-        members, likes(spark, base), inputs.catalog(spark, base), us.member_genre_filter(members),
+        members, likes(spark, base, events), inputs.catalog(spark, base), us.member_genre_filter(members),
         inputs.user_factors(spark, base), inputs.movie_factors(spark, base), k=k, overfetch=overfetch,
         n_members=n_members, n_movies=n_mov, scorer=scorer, stand_in=stand_in)
 

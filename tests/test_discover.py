@@ -178,3 +178,19 @@ def test_members_without_likes_use_their_own_trained_vector(spark, medium):
         assert not trained & liking
     assert_same(usual[usual["source"] == "profile"], recommend.personalized_recommendations(
         spark, medium, stand_in=None).filter("source = 'profile'").toPandas())
+
+
+def test_comparison_of_recommenders_agrees_with_the_lists(spark, medium):
+    from reelrank.sources.tables import read_table
+
+    got = {r.method: r for r in discover.compare_recommenders(spark, medium).collect()}
+    assert set(got) == {"page", "varied", "own_vector", "popular"}
+    judged = recommend.backtest_recommendations(spark, medium).filter("n_later_likes > 0").toPandas()
+    page = got["page"]
+    assert (page.n_members, page.n_listed, page.n_hits) == (len(judged), judged["n_listed"].sum(), judged["n_hits"].sum())
+    assert page.hit_share == (judged["n_hits"] > 0).mean() and got["varied"].n_listed == page.n_listed
+    early = read_table(spark, medium, "rating_events").filter("rated_at < '2026-07-01'")
+    lists = discover.own_vector_recommendations(spark, medium, early).toPandas()
+    lists = lists[lists["user_id"].isin(judged["user_id"])]
+    assert (got["own_vector"].n_listed, got["own_vector"].n_movies) == (len(lists), lists["movie_id"].nunique())
+    assert all(r.n_members == page.n_members and r.n_hits <= r.n_listed for r in got.values())
