@@ -38,6 +38,8 @@ def _weigh(daily: DataFrame) -> DataFrame:
 def _chart(sums: DataFrame, size: int) -> DataFrame:
     """The best `size` movies of each day of `sums` (day, movie_id, first, weight)."""
     decayed = F.col("weight") * F.pow(F.lit(0.5), F.date_diff("day", F.col("first")) / HALF_LIFE_DAYS)
+    # 0.5^7 = 0.0078125 must round up, though a product of inexact powers may come out just below it.
+    decayed = decayed * (1 + 1e-13)
     order = Window.partitionBy("day").orderBy(F.desc("popularity"), "movie_id")
     return (sums.select("day", "movie_id", numeric.round_half_up(decayed, 6).alias("popularity")).filter("popularity > 0")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= size)

@@ -20,7 +20,7 @@ from reelrank.plans.ratings import CURRENT_RATINGS_SQL, LIKED_MOVIES_SQL
 JOBS = ["daily_popular_movies", "also_liked_movies", "ratings_with_past_preferences"]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_sql(spark, name, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
