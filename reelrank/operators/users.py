@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import numeric, text
+from reelrank.operators.components import connected_components
 from reelrank.session import materialize
 
 NO_FAVORITE = "N/A"
@@ -106,6 +110,31 @@ def normalise_signups(signups: DataFrame) -> DataFrame:
                           F.lower(F.col("email")).alias("email"), "preferences", "requested_at")
 
 
+def _in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Accepted attempts of batches (component, seq, username, email) sorted by component and seq."""
+    current, names, emails = None, set(), set()
+    for batch in batches:
+        accepted = []
+        for component, seq, name, email in zip(*(batch[c] for c in ("component", "seq", "username", "email"))):
+            if component != current:
+                current, names, emails = component, set(), set()
+            if name not in names and email not in emails:
+                names.add(name)
+                emails.add(email)
+                accepted.append(seq)
+        yield pd.DataFrame({"seq": accepted}, dtype="int64")
+
+
+def _decide_chains(pending: DataFrame) -> DataFrame:
+    """(seq) of the accepted among `pending`: attempts that clash, directly or through others, are decided in one task."""
+    links = [pending.join(pending.groupBy(key).agg(F.min("seq").alias("b")), key).select(F.col("seq").alias("a"), "b")
+             for key in ("username", "email")]
+    groups = connected_components(links[0].union(links[1])).withColumnRenamed("node", "seq")
+    return (pending.join(groups, "seq", "left")
+            .select(F.coalesce("component", "seq").alias("component"), "seq", "username", "email")
+            .repartition("component").sortWithinPartitions("component", "seq").mapInPandas(_in_turn, "seq long"))
+
+
 def register_users(members: DataFrame, signups: DataFrame) -> DataFrame:
     """Decide sign-up attempts as if one at a time in seq order.
 
@@ -113,9 +142,11 @@ def register_users(members: DataFrame, signups: DataFrame) -> DataFrame:
     held by a member or an earlier accepted attempt; rejected attempts reserve
     nothing. Done in rounds: an undecided attempt that is the earliest on both its
     username and its email must be accepted, and every later attempt sharing either
-    field with it must be rejected. Each round accepts at least the earliest attempt,
-    and the loop's lineage is cut every round by writing the undecided attempts as a
-    table below the shared checkpoint folder.
+    field with it must be rejected. Rounds go on while each decides at least half of what
+    is left. What then remains are chains, in which every answer hangs on the one before;
+    each chain is read in seq order by one task, which holds only the names and emails
+    accepted in it. So the number of jobs grows with the logarithm of the attempts at most.
+    Results between rounds are tables below the shared checkpoint folder.
 
     Returns one row per attempt: seq, username, email, preferences, requested_at,
     accepted, reject_reason.
@@ -129,7 +160,8 @@ def register_users(members: DataFrame, signups: DataFrame) -> DataFrame:
                .join(taken_u, "username", "left_anti").join(taken_e, "email", "left_anti"))
     pending = materialize(pending, "signup_round")
     accepted_parts = []
-    while not pending.isEmpty():
+    left = pending.count()
+    while left:
         first_u = pending.groupBy("username").agg(F.min("seq").alias("seq"))
         first_e = pending.groupBy("email").agg(F.min("seq").alias("seq"))
         winners = materialize(pending.join(first_u, ["username", "seq"], "left_semi")
@@ -137,6 +169,10 @@ def register_users(members: DataFrame, signups: DataFrame) -> DataFrame:
         accepted_parts.append(winners.select("seq"))
         pending = materialize(pending.join(winners.select("username"), "username", "left_anti")
                               .join(winners.select("email"), "email", "left_anti"), "signup_round")
+        before, left = left, pending.count()
+        if left > before / 2:
+            accepted_parts.append(materialize(_decide_chains(pending), "signup_chains"))
+            break
     if accepted_parts:
         accepted = accepted_parts[0]
         for part in accepted_parts[1:]:

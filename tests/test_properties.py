@@ -44,6 +44,25 @@ def test_signups_equal_sequential_loop(spark, attempts):
     assert got == _sequential(members, rows)
 
 
+def test_long_chains_of_signups_take_few_tables(spark, monkeypatch):
+    from reelrank.operators import components
+
+    written = []
+    for module in (us, components):
+        monkeypatch.setattr(module, "materialize", lambda rows, job, write=module.materialize: (written.append(job), write(rows, job))[1])
+    # Made-up attempts: each shares its name with the one before and its address with the one after.
+    chain = [(f"n{i // 2}", f"m{(i + 1) // 2}@e") for i in range(1_000)]
+    crowd = [("n400", f"x{i}@e") for i in range(300)] + [(f"y{i}", "m300@e") for i in range(300)]
+    rows = [(i, *attempt) for i, attempt in enumerate(chain + crowd + [("alone", "alone@e")], 1)]
+    a = spark.createDataFrame(rows, "seq long, username string, email string").withColumn(
+        "preferences", F.lit(None).cast("struct<genres:array<string>,favorite_genres:array<string>>")).withColumn(
+        "requested_at", F.current_timestamp())
+    m = spark.createDataFrame([(1, "c", "z@e")], "user_id long, username string, email string")
+    got = {r.seq: r.accepted for r in us.register_users(m, a).collect()}
+    assert got == _sequential([("c", "z@e")], rows)
+    assert len(written) < 60
+
+
 def test_upserts_ignore_order_repeats_and_partitioning(spark, small):
     events = spark.read.parquet(f"{small}/rating_events.parquet")
     want = sorted(map(tuple, rt.current_ratings(events).collect()))
