@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.components import connected_components, local_components
+from reelrank.llm.components import local_components
+from reelrank.operators.components import connected_components
 from reelrank.session import materialize
 
 MIN_COSINE = 0.9

@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.components import connected_components, local_components, whole_groups
+from reelrank.llm.components import local_components, whole_groups
+from reelrank.operators.components import connected_components
 from reelrank.session import materialize
 
 SHINGLE_WORDS = 3
