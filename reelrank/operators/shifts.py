@@ -33,7 +33,7 @@ def rating_shifts(ratings: DataFrame) -> DataFrame:
     """
     ratings = ratings.where("rated_ts IS NOT NULL")
     moments = _slices(ratings)
-    movies = (ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_all"), F.avg("rating").alias("mean"),
+    movies = (ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_all"), F.sum("rating").alias("total_all"),
                                               F.stddev_pop("rating").alias("spread"), F.min("rating").alias("least"),
                                               F.max("rating").alias("most")).where("least < most"))
     earlier = Window.partitionBy("movie_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,11 +45,11 @@ def rating_shifts(ratings: DataFrame) -> DataFrame:
     n_before = F.col("n_start") + F.coalesce(F.sum("n").over(before), F.lit(0))
     total_before = F.col("total_start") + F.coalesce(F.sum("total").over(before), F.lit(0.0))
     splits = (moments.join(starts, ["movie_id", "slice"])
-              .select("movie_id", "slice", F.col("rated_ts").alias("shifted_at"), "n_all", "mean", "spread",
+              .select("movie_id", "slice", F.col("rated_ts").alias("shifted_at"), "n_all", "total_all", "spread",
                       n_before.alias("n_before"), total_before.alias("total_before")).where("n_before > 0")
               .withColumn("n_after", F.col("n_all") - F.col("n_before"))
               .withColumn("mean_before", F.col("total_before") / F.col("n_before"))
-              .withColumn("mean_after", (F.col("mean") * F.col("n_all") - F.col("total_before")) / F.col("n_after"))
+              .withColumn("mean_after", (F.col("total_all") - F.col("total_before")) / F.col("n_after"))
               .withColumn("strength", F.abs(F.col("mean_after") - F.col("mean_before")) / F.col("spread")
                           * F.sqrt(F.col("n_before") / F.col("n_all") * F.col("n_after"))))
     for group in (in_slice, Window.partitionBy("movie_id")):  # few splits are left when a movie's slices meet
