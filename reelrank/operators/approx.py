@@ -4,21 +4,20 @@ Movies are clustered with MLlib's k-means (about sqrt(n) clusters). For a query
 the best score inside cluster c is at most q.c + |q| r_c, where r_c is the
 cluster's radius; each query probes the clusters with the highest bound until it
 has covered `probe_fraction` of the movies, and only those movies are scored, with
-the exact blocked scorer. Large clusters are split into sub-blocks of at most
-`block` movies so no scoring group is unbounded. Scores returned are exact; only
-the candidate set is approximate.
+the exact scorer, which keeps each cluster's movies together. Scores returned are
+exact; only the candidate set is approximate.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from reelrank.operators import scoring
 from reelrank.session import materialize
@@ -34,9 +33,8 @@ def _padded(features, dims: int):
 MAX_ITERATIONS = 100
 
 
-def build_index(items: DataFrame, n_items: int, dims: int = 10, seed: int = 42, block: int = scoring.ITEM_BLOCK):
-    """Cluster movies; returns (items with `_ib`, centroids, radii, sizes, sub-block
-    counts, sub-block offsets).
+def build_index(items: DataFrame, n_items: int, dims: int = 10, seed: int = 42):
+    """Cluster movies; returns (items with `_ib`, their cluster, centroids, radii, sizes).
 
     The centroids are fitted on all movies until they settle; every movie belongs to
     its nearest one.
@@ -62,42 +60,26 @@ def build_index(items: DataFrame, n_items: int, dims: int = 10, seed: int = 42,
     for r in per:
         radii[r["cluster"]] = r["r"]
         sizes[r["cluster"]] = r["n"]
-    n_sub = np.maximum(1, np.ceil(sizes / block)).astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(n_sub)[:-1]])
-    layout = spark.createDataFrame([(i, int(n_sub[i]), int(offsets[i])) for i in range(len(centers))],
-                                   "cluster int, n_sub long, offset long")
-    blocked = assigned.join(layout, "cluster").select(
-        "movie_id", "features", (F.col("offset") + F.pmod(F.xxhash64("movie_id"), F.col("n_sub"))).cast("int").alias("_ib"))
-    return blocked, centers, radii, sizes, n_sub, offsets
-
-
-def probe_lists(queries: DataFrame, centers: np.ndarray, radii: np.ndarray, sizes: np.ndarray,
-                n_sub: np.ndarray, offsets: np.ndarray, probe_fraction: float) -> DataFrame:
-    """Adds `probe` (block ids) to each query: clusters by descending upper bound
-    until `probe_fraction` of all movies is covered."""
-    total = float(sizes.sum())
-    dims = centers.shape[1]
-    out_schema = StructType(queries.schema.fields + [StructField("probe", ArrayType(IntegerType()))])
-
-    def probes(batches):
-        for pdf in batches:
-            lists = []
-            for v in pdf["vector"]:
-                q = np.zeros(dims)
-                if v is not None:
-                    a = np.asarray(v, dtype=np.float64)[:dims]
-                    q[:len(a)] = a
-                bound = centers @ q + np.linalg.norm(q) * radii
-                order = np.argsort(-bound, kind="stable")
-                covered = np.cumsum(sizes[order])
-                stop = int(np.searchsorted(covered, probe_fraction * total)) + 1
-                chosen = order[:stop]
-                lists.append([int(offsets[c] + j) for c in chosen for j in range(n_sub[c])])
-            pdf = pdf.copy()
-            pdf["probe"] = lists
-            yield pdf
-
-    return queries.mapInPandas(probes, out_schema)
+    return assigned.select("movie_id", "features", F.col("cluster").alias("_ib")), centers, radii, sizes
+
+
+def cluster_probe(centers: np.ndarray, radii: np.ndarray, sizes: np.ndarray,
+                  probe_fraction: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Which clusters to search for each row of a query matrix: those by descending upper
+    bound until `probe_fraction` of all movies is covered."""
+    dims, wanted = centers.shape[1], probe_fraction * float(sizes.sum())
+
+    def probe(vectors: np.ndarray) -> np.ndarray:
+        q = np.zeros((len(vectors), dims))
+        q[:, :vectors.shape[1]] = vectors[:, :dims]
+        bound = q @ centers.T + np.sqrt((q * q).sum(axis=1))[:, None] * radii
+        order = np.argsort(-bound, axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        probed = np.zeros(bound.shape, bool)
+        np.put_along_axis(probed, order, before < wanted, axis=1)
+        return probed
+
+    return probe
 
 
 def approx_top_k(queries: DataFrame, items: DataFrame, n_queries: int, n_items: int,
@@ -105,8 +87,6 @@ def approx_top_k(queries: DataFrame, items: DataFrame, n_queries: int, n_items:
     if n_items == 0:
         # No movie vectors: nothing to index or score.
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, movie_id long, score double")
-    blocked, centers, radii, sizes, n_sub, offsets = build_index(items, n_items, dims, seed)
-    # The probe lists feed both the query side and the (chunk, block) pairs: write once.
-    probed = materialize(probe_lists(queries, centers, radii, sizes, n_sub, offsets, probe_fraction),
-                         "probed_queries")
-    return scoring.top_k_dot_probed(probed, blocked, n_queries=n_queries, n_blocks=int(n_sub.sum()))
+    clustered, *clusters = build_index(items, n_items, dims, seed)
+    return scoring.top_k_dot(queries, clustered, n_queries=n_queries, n_items=n_items,
+                             probe=cluster_probe(*clusters, probe_fraction))
