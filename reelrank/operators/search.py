@@ -15,10 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import materialize
+
 MAX_EDITS = 2
 #: Shortest term: each of its parts has two letters at least.
 MIN_LETTERS = 2 * (MAX_EDITS + 1)
 _PAIRS = 2_000  # compared at a time
+_COPIED_PARTS = 100_000  # parts of terms that may be copied to every task, some 10 MB
 
 
 def part_edits(terms: list[str], titles: list[str]) -> np.ndarray:
@@ -61,8 +64,12 @@ def search_with_typos(catalog: DataFrame, terms: DataFrame) -> DataFrame:
     terms = terms.where("term IS NOT NULL").select(checked.alias("term")).distinct()
     part = F.expr(f"char_length(term) div {MAX_EDITS + 1}")
     starts = [F.substring(F.col("term"), part * i + 1, F.least(part, F.lit(3))) for i in range(MAX_EDITS + 1)]
-    wanted = terms.select("term", F.explode(F.array_distinct(F.array(*starts))).alias("letters"))
-    titles = catalog.select(F.lower("title").alias("lowered")).distinct()
+    wanted = materialize(terms.select("term", F.explode(F.array_distinct(F.array(*starts))).alias("letters")), "search_terms")
+    # The index has some sixty rows per title, which Spark's estimate of its size leaves out: it must
+    # stay where the titles lie. Titles are few bytes but much work, so every core gets some.
+    join = "broadcast" if wanted.count() <= _COPIED_PARTS else "merge"
+    tasks = 3 * catalog.sparkSession.sparkContext.defaultParallelism
+    titles = catalog.select(F.lower("title").alias("lowered")).repartition(tasks, "lowered").distinct()
     index = titles.select("lowered", F.explode(F.array_distinct(F.concat(
         _letter_groups("lowered", 2), _letter_groups("lowered", 3)))).alias("letters"))
 
@@ -74,7 +81,7 @@ def search_with_typos(catalog: DataFrame, terms: DataFrame) -> DataFrame:
                 edits = part_edits(pairs["term"].tolist(), pairs["lowered"].tolist())
                 yield pairs.assign(edits=edits.astype(np.int32))[edits <= MAX_EDITS]
 
-    found = (index.join(wanted, "letters").select("term", "lowered").distinct()
+    found = (index.join(wanted.hint(join), "letters").select("term", "lowered").distinct()
              .mapInPandas(compare, "term string, lowered string, edits int"))
     return (catalog.select("movie_id", "title", F.lower("title").alias("lowered")).join(found, "lowered")
             .select("term", "movie_id", "title", "edits"))

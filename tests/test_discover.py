@@ -62,6 +62,17 @@ def test_search_of_random_terms(spark):
         search.search_with_typos(catalog, spark.createDataFrame([("short",)], "term string")).collect()
 
 
+def test_letter_index_of_titles_is_never_copied_to_every_task(spark, monkeypatch):
+    catalog = spark.createDataFrame([(m, f"Lantern {m}") for m in range(20)], "movie_id long, title string")
+    terms = spark.createDataFrame([("latnern" + "x" * (n % 7 > 0) * n,) for n in range(300)], "term string")
+    for copied in (100_000, 0):
+        monkeypatch.setattr(search, "_COPIED_PARTS", copied, raising=False)
+        found = search.search_with_typos(catalog, terms)
+        assert {(r.term, r.movie_id, r.edits) for r in found.collect()} >= {("latnern", m, 2) for m in range(20)}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"BroadcastHashJoin \[letters#\d+\], \[letters#\d+\], Inner, BuildLeft", plan)
+
+
 def test_overlaps_of_several_blocks_with_a_busy_user(spark, monkeypatch):
     rng = random.Random(2)
     liked = {(user, movie) for user in range(60) for movie in rng.sample(range(90), rng.randint(1, 25))}
