@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from reelrank.operators import scoring
 
@@ -71,3 +73,18 @@ def test_huge_scores_pass_through():
     v = np.array([[1e10, 0.5], [1.0, 0.25]])
     s = scoring.score_matrix(q, v, 4)
     assert s[0, 0] == 1e20 + 0.5 and s[0, 1] == 1e10 + 0.25
+
+
+def test_tasks_get_movies_in_packs(spark, monkeypatch):
+    def rows_of_task(*_):
+        def count(batches):
+            n = sum(batch.num_rows for batch in batches)
+            yield pa.record_batch([pa.array([n]), pa.array([1], pa.int32()), pa.array([0]), pa.array([0.0]), pa.array([1], pa.int32())],
+                                  ["query_id", "rank", "movie_id", "score", "k"])
+        return count
+
+    monkeypatch.setattr(scoring, "_make_slice_scorer", rows_of_task)
+    queries = spark.createDataFrame([(i, [1.0, 2.0], 3) for i in range(5)], "query_id long, vector array<double>, k int")
+    items = spark.range(2000).select(F.col("id").alias("movie_id"), F.array(F.lit(1.0), F.col("id").cast("double")).alias("features"))
+    rows = sum(r.query_id for r in scoring.top_k_dot(queries, items, n_queries=5, n_items=2000).collect())
+    assert 5 < rows < 50
