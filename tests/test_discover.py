@@ -12,7 +12,7 @@ import pytest
 from compare import assert_same
 from conftest import duck_for
 from pyspark.sql import functions as F
-from reelrank.operators import also_liked, own_vectors, popular, search
+from reelrank.operators import also_liked, own_vectors, popular, scoring, search
 from reelrank.plans import discover, inputs, recommend
 from reelrank.plans.catalog import IMPORTED_CATALOG_SQL
 from reelrank.plans.ratings import CURRENT_RATINGS_SQL, LIKED_MOVIES_SQL
@@ -205,3 +205,17 @@ def test_comparison_of_recommenders_agrees_with_the_lists(spark, medium):
     lists = lists[lists["user_id"].isin(judged["user_id"])]
     assert (got["own_vector"].n_listed, got["own_vector"].n_movies) == (len(lists), lists["movie_id"].nunique())
     assert all(r.n_members == page.n_members and r.n_hits <= r.n_listed for r in got.values())
+
+
+def test_compared_lists_share_their_scores(spark, small, monkeypatch):
+    from reelrank.sources.tables import read_table
+
+    runs, top_k_dot = [], scoring.top_k_dot
+    monkeypatch.setattr(scoring, "top_k_dot", lambda *a, **b: runs.append(1) or top_k_dot(*a, **b))
+    got = {r.method: r for r in discover.compare_recommenders(spark, small).collect()}
+    assert len(runs) == 2  # taste vectors and own vectors
+    early = read_table(spark, small, "rating_events").filter("rated_at < '2026-07-01'")
+    judged = recommend.backtest_recommendations(spark, small).filter("n_later_likes > 0").select("user_id")
+    for method, job in (("page", recommend.personalized_recommendations), ("varied", discover.varied_recommendations)):
+        lists = job(spark, small, events=early).join(judged, "user_id", "left_semi").toPandas()
+        assert (got[method].n_listed, got[method].n_movies) == (len(lists), lists["movie_id"].nunique())
