op4_embedding_range_join: keep each vector once and compare in single precision

Symptom: linking near-duplicate vectors took about 2,100 task seconds per GB of embeddings, far more than the comparisons need.
Evidence: 51,282 vectors were written as 336,715 copies in double precision, two joins sorted rows by whole vectors, and link counts used slow integer matrix products.
Fix: a vector is stored once with the list of its cells, one join on a hash and the vector finds equal rows, blocks reach NumPy as Arrow data, and single-precision cosines find the links; those too close to the threshold are taken again in double precision.
Effect: at 0.6 GB of input CPU 353 -> 277 s, shuffle 0.50 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.15 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 7843 -> 2649 s, shuffle 28.64 -> 19.12 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.52 GB, longest task 57 -> 27 s, peak JVM execution memory of a task 419 -> 252 MB; with hot keys, at 0.6 GB of input CPU 306 -> 262 s, shuffle 0.39 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 67 MB.

@@ -12,9 +12,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from reelrank.llm.components import local_components
 from reelrank.operators.components import connected_components
@@ -27,12 +29,20 @@ BLOCK = 8_192
 _TILE = 256
 
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """Vectors of `size` numbers as the rows of a matrix in double precision."""
+    chunks = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    return np.concatenate([c.flatten().to_numpy() for c in chunks], dtype=np.float64).reshape(-1, size)
+
+
 def _cells(distinct: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """(id, copies, vector, cell, home) with a row for a vector's own cell and each it is copied to."""
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """`distinct` with each vector's own cell, `home`, and all `cells` in which it is compared."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size, rows in batch.groupby(batch["vector"].map(len)):
-                x = np.array(rows["vector"].tolist(), np.float64)
+            sizes = pc.list_value_length(batch.column("vector")).to_numpy()
+            for size in np.unique(sizes):
+                rows = batch.filter(pa.array(sizes == size))
+                x = _matrix(rows.column("vector"), size)
                 x /= np.linalg.norm(x, axis=1)[:, None]
                 fit = np.array([p for p in pivots if len(p) == size]).reshape(-1, size)
                 if not len(fit):
@@ -42,30 +52,48 @@ def _cells(distinct: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
                 # Each pair of cells is joined in the lower one.
                 near = far <= far.min(axis=1)[:, None] + 2 * radius + 1e-9
                 row, cell = np.nonzero(near & (np.arange(len(fit)) <= own[:, None]))
-                yield pd.DataFrame({"id": rows["id"].to_numpy()[row], "copies": rows["copies"].to_numpy()[row],
-                                    "vector": rows["vector"].to_numpy()[row], "cell": size * 1000 + cell, "home": own[row] == cell})
+                cells = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(x) + 1)).astype(np.int32), size * 1000 + cell)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(size * 1000 + own), cells],
+                                                 names=[*rows.schema.names, "home", "cells"])
 
-    return distinct.mapInPandas(assign, "id long, copies long, vector array<double>, cell long, home boolean")
+    schema = StructType([*distinct.schema.fields, StructField("home", LongType()), StructField("cells", ArrayType(LongType()))])
+    return distinct.mapInArrow(assign, schema)
 
 
-def _join_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links between a block of a cell's own vectors and a block of all that lie in or near it."""
-    x = np.array(rows["vector"].tolist(), np.float64)
-    norms, ids = np.linalg.norm(x, axis=1), rows["id"].to_numpy()
-    home, copies, own = rows["home"].to_numpy(), rows["copies"].to_numpy(), rows["own"].to_numpy()
+def _join_blocks(rows: pa.Table, min_cosine: float) -> pa.Table:
+    """Links between a block of a cell's own vectors and a block of all that lie in or near it.
+
+    Cosines in single precision find the links; those too close to `min_cosine` for it are
+    taken again in double precision.
+    """
+    size = len(rows["vector"][0])
+    x = _matrix(rows["vector"], size)
+    norms = np.linalg.norm(x, axis=1)
+    unit = (x / norms[:, None]).astype(np.float32)
+    slack = (size + 4) * float(np.finfo(np.float32).eps)
+    ids, copies, home, own = (rows[name].to_numpy() for name in ("id", "copies", "is_home", "own"))
     a, b = np.flatnonzero(own), np.flatnonzero(~own)
+    others = unit[b].T
     links, root = np.zeros(len(x), np.int64), np.arange(len(x))
     for i in range(0, len(a), _TILE):
         part = a[i:i + _TILE]
-        near = x[part] @ x[b].T / (norms[part][:, None] * norms[b]) >= min_cosine
-        near &= ~home[b] | (ids[part][:, None] < ids[b])  # a pair of own vectors meets twice
-        links[part] += near @ copies[b]
-        links[b] += copies[part] @ near
-        p, q = np.nonzero(near & (root[part][:, None] != root[b]))
-        if len(p):
-            root = local_components(len(x), np.concatenate([np.arange(len(x)), part[p]]), np.concatenate([root, b[q]]))
+        cosines = unit[part] @ others
+        p, q = np.nonzero(cosines >= min_cosine - slack)
+        near = cosines[p, q] >= min_cosine + slack
+        if not near.all():
+            (left, at), (right, to) = (np.unique(k[~near], return_inverse=True) for k in (p, q))
+            left, right = part[left], b[right]
+            near[~near] = (x[left] @ x[right].T / (norms[left][:, None] * norms[right]) >= min_cosine)[at, to]
+        p, q = part[p[near]], b[q[near]]
+        once = ~home[q] | (ids[p] < ids[q])  # a pair of own vectors meets twice
+        p, q = p[once], q[once]
+        np.add.at(links, p, copies[q])
+        np.add.at(links, q, copies[p])
+        new = root[p] != root[q]
+        if new.any():
+            root = local_components(len(x), np.concatenate([np.arange(len(x)), p[new]]), np.concatenate([root, q[new]]))
     used = links > 0
-    return pd.DataFrame({"id": ids[used], "links": links[used], "other": ids[root[used]]})
+    return pa.table({"id": ids[used], "links": links[used], "other": ids[root[used]]})
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int = PIVOTS) -> DataFrame:
@@ -76,37 +104,42 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
     without vec_id. Equal vectors are joined once and counted as often as they occur.
     """
     value = F.col("vector")
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     usable = F.coalesce(F.col("vec_id").isNotNull() & F.forall(value, lambda v: v.isNotNull() & (F.abs(v) < math.inf))
                         & F.exists(value, lambda v: v != 0), F.lit(False))
     rows = rows.withColumn("usable", usable)
     distinct = materialize(rows.where("usable").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                            "vectors")
+    # Every row with the id that stands for its vector. Hashes are sorted faster than vectors.
+    digest = F.xxhash64("vector").alias("digest")
+    stand_ins = materialize(rows.select("*", digest).join(distinct.select("*", digest, F.lit(True).alias("usable")),
+                                                          ["digest", "vector", "usable"], "left")
+                            .select("vec_id", "id", "copies"), "vector_ids")
     chosen = distinct.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
     centres = [np.array(r["vector"]) / np.linalg.norm(r["vector"]) for r in chosen]
-    cells = materialize(_cells(distinct, centres, math.sqrt(2 - 2 * min_cosine)), "cells")
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).alias("own_blocks"),
-                                      F.ceil(F.count("*") / BLOCK).alias("all_blocks"))
-    sized = cells.join(F.broadcast(sizes), "cell")  # one row a pivot
+    placed = materialize(_cells(distinct, centres, math.sqrt(2 - 2 * min_cosine)), "cells")
+    in_cells = placed.withColumn("cell", F.explode("cells")).withColumn("is_home", F.col("cell") == F.col("home"))
+    sizes = in_cells.groupBy("cell").agg(F.ceil(F.count_if("is_home") / BLOCK).alias("own_blocks"),
+                                         F.ceil(F.count("*") / BLOCK).alias("all_blocks"))
+    sized = in_cells.join(F.broadcast(sizes), "cell")  # one row a pivot
 
     def blocks(own: bool) -> DataFrame:
         """Each row in its block, once for every block of the other kind."""
         mine, other = ("own_blocks", "all_blocks") if own else ("all_blocks", "own_blocks")
         at, to = ("left", "right") if own else ("right", "left")
-        return (sized.where("home" if own else "own_blocks > 0").withColumn(at, F.pmod(F.xxhash64("id"), F.col(mine)))
+        return (sized.where("is_home" if own else "own_blocks > 0").withColumn(at, F.pmod(F.xxhash64("id"), F.col(mine)))
                 .withColumn(to, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-                .select("cell", "left", "right", "id", "copies", "vector", "home", F.lit(own).alias("own")))
+                .select("cell", "left", "right", "id", "copies", "vector", "is_home", F.lit(own).alias("own")))
 
     met = blocks(True).union(blocks(False))
-    found = materialize(met.groupBy("cell", "left", "right").applyInPandas(
+    found = materialize(met.groupBy("cell", "left", "right").applyInArrow(
         lambda g: _join_blocks(g, min_cosine), "id long, links long, other long"), "vector_links")
     # A row id may carry several vectors; it is one node of the graph.
-    ties = rows.where("usable").join(distinct, "vector").where("vec_id != id").selectExpr("id AS a", "vec_id AS b")
+    ties = stand_ins.where("vec_id != id").selectExpr("id AS a", "vec_id AS b")
     components = connected_components(found.selectExpr("id AS a", "other AS b").union(ties))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    of_vector = distinct.join(links, "id", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.lit(True).alias("usable"))
     component = F.coalesce("component", "vec_id")
-    return (rows.join(of_vector, ["vector", "usable"], "left").join(components, F.col("vec_id") == F.col("node"), "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-                    F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")))
+    return (stand_ins.join(links, "id", "left").join(components, F.col("vec_id") == F.col("node"), "left")
+            .select("vec_id", F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
+                    component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")))

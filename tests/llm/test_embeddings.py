@@ -30,3 +30,20 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     want = {i: (int(near[i].sum()), int(root[i]), bool(root[i] == i)) for i in range(len(near))} | {None: (0, None, True)}
     assert got == want
     assert embeddings.link_vectors(table.limit(0)).count() == 0
+
+
+def test_each_vector_is_kept_once_however_many_cells_it_lies_near(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(60, 16))
+    table = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "id long, copies long, vector array<double>")
+    placed = embeddings._cells(table, [v / np.linalg.norm(v) for v in x[:5]], 0.45)
+    assert sorted(r.id for r in placed.select("id").collect()) == list(range(60))
+
+
+def test_cosines_near_the_threshold_and_repeated_ids(spark):
+    def at(cosine, side):
+        return [cosine, side * (1 - cosine ** 2) ** 0.5]
+
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, at(0.9 - 1e-9, -1)), (2, at(0.9 + 1e-9, 1))]
+    got = embeddings.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
