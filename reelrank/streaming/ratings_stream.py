stream_recommendation_refresh: read each batch of events once

Symptom: one refresh of the recommendation lists read 14.2 million rows for a feed of 1.5 million events.
Evidence: the plans of one batch scanned the feed nine times (touched users, pairs, merge and every list of users), parsed all movie vectors five times and read the stored lists twice.
Fix: later steps start from the ratings that the batch has just stored, and the touched users and parsed vectors are written once; later batches first store their valid events, while the first needs no lookup of older ratings; a table with a single change set is read without searching for the newest one.
Effect: at 1 GB of input CPU 710 -> 540 s, shuffle 2.04 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 0.55 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 354 -> 168 MB; at 6 GB of input CPU 2620 -> 1700 s, shuffle 12.19 -> 8.74 GB, spill 0.37 -> 0.36 GB, read 18.53 -> 3.10 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1015 -> 944 MB; with hot keys, at 1 GB of input CPU 754 -> 425 s, shuffle 1.84 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 0.54 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 320 -> 134 MB.

@@ -61,21 +61,30 @@ class RatingStreamState:
 
 def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
+
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        """`rows`, written once for all the steps of this batch that read them."""
+        path = f"{state.root}/staging/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     valid = rt.validate_ratings(batch).filter("valid").select("seq", "user_id", "movie_id", "rating", "rated_at")
+    first = state.current.is_empty(spark, batch_id)
+    if not first:  # the first batch meets no earlier ratings, so it is read only once anyway
+        valid = staged(valid, "events")
     if valid.isEmpty():
         return
     pairs = valid.select("user_id", "movie_id").distinct()
     old = state.current.read(spark, batch_id, near=pairs).join(pairs, ["user_id", "movie_id"], "left_semi")
-    new = rt.merge_current(old, valid)
-    state.current.commit(spark, batch_id, new)
+    state.current.commit(spark, batch_id, rt.merge_current(old, valid))
     if not derive:
         return
 
-    # Derived tables are worked out from all ratings of the batch's users, written once for all of them.
-    users = valid.select("user_id").distinct()
-    staging = f"{state.root}/staging"
-    state.current.read(spark, batch_id + 1, near=users).join(users, "user_id", "left_semi").write.mode("overwrite").parquet(staging)
-    mine = spark.read.schema(CURRENT).parquet(staging)
+    # Derived tables are worked out from all ratings of the batch's users.
+    new = state.current.written(spark, batch_id)
+    users = staged(new.select("user_id").distinct(), "users")
+    mine = new if first else staged(
+        state.current.read(spark, batch_id + 1, near=users).join(users, "user_id", "left_semi"), "ratings")
 
     def replace(table: KeyedTable, fresh: DataFrame) -> None:
         table.commit(spark, batch_id, fresh, users)
@@ -103,8 +112,9 @@ def _process_batch(state: RatingStreamState, derive: tuple, fixed: dict, batch:
         state.movie_sums.commit(spark, batch_id, merged)
     if "recs" in derive:
         mem = fixed["members"].join(users, "user_id", "left_semi")
+        movie_factors = staged(fixed["movie_factors"], "movie_factors")  # else each use parses the vectors again
         replace(state.recs, rec.personalized_recommendations(
-            mem, likes, fixed["catalog"], us.member_genre_filter(mem), fixed["user_factors"], fixed["movie_factors"]))
+            mem, likes, fixed["catalog"], us.member_genre_filter(mem), fixed["user_factors"], movie_factors))
 
 
 def run_rating_stream(spark: SparkSession, events: DataFrame, root: str, derive: tuple = (),

@@ -40,8 +40,9 @@ class KeyedTable:
         return sorted(int(n.removeprefix("batch=")) for n in names
                       if n.startswith("batch=") and fs.exists(self._folder(spark, kind, n, "_SUCCESS")[1]))
 
-    def is_empty(self, spark: SparkSession) -> bool:
-        return not self._batches(spark, "changes")
+    def is_empty(self, spark: SparkSession, before: int | None = None) -> bool:
+        """Whether no batch (of those before `before`, if given) has written anything."""
+        return not any(before is None or b < before for b in self._batches(spark, "changes"))
 
     def _part(self):
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(PARTS)).cast("int")
@@ -51,29 +52,39 @@ class KeyedTable:
 
         With `near`, only the parts that the first keys of its rows fall in.
         """
-        parts = None if near is None else [r[0] for r in near.select(self._part()).distinct().collect()]
+        parts = None
+        if near is not None and not self.is_empty(spark, before):
+            parts = [r[0] for r in near.select(self._part()).distinct().collect()]
         return self._read(spark, before, before, parts)
 
-    def _read(self, spark: SparkSession, full_before: int | None, before: int | None, only: list[int] | None = None) -> DataFrame:
-        def load(kind: str, batches: list[int], *more: StructField) -> DataFrame:
-            schema = StructType([*self.schema.fields, *more, StructField("_part", IntegerType())])
-            rows = spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(
-                *[f"{self.root}/{kind}/batch={b}" for b in batches])
-            return rows if only is None else rows.filter(F.col("_part").isin(only))
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that batch `batch_id` wrote."""
+        return self._load(spark, "changes", [batch_id]).filter("NOT _mark").select(*self.schema.fieldNames())
+
+    def _load(self, spark: SparkSession, kind: str, batches: list[int], only: list[int] | None = None) -> DataFrame:
+        more = [StructField("_batch", LongType()), StructField("_mark", BooleanType())] if kind == "changes" else []
+        schema = StructType([*self.schema.fields, *more, StructField("_part", IntegerType())])
+        rows = spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(
+            *[f"{self.root}/{kind}/batch={b}" for b in batches])
+        return rows if only is None else rows.filter(F.col("_part").isin(only))
 
+    def _read(self, spark: SparkSession, full_before: int | None, before: int | None, only: list[int] | None = None) -> DataFrame:
         base = max((b for b in self._batches(spark, "full") if full_before is None or b < full_before), default=-1)
         later = [b for b in self._batches(spark, "changes") if b > base and (before is None or b < before)]
         parts = []
         if base >= 0:
-            parts.append(load("full", [base]))
+            parts.append(self._load(spark, "full", [base], only))
         if later:
-            changes = load("changes", later, StructField("_batch", LongType()), StructField("_mark", BooleanType()))
+            changes = self._load(spark, "changes", later, only)
             newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
             parts = [p.join(newest, self.keys, "left_anti") for p in parts]
-            parts.append(changes.join(newest, [*self.keys, "_batch"], "left_semi").filter("NOT _mark"))
+            if len(later) > 1:  # all rows of a single batch are the newest of their keys
+                changes = changes.join(newest, [*self.keys, "_batch"], "left_semi")
+            parts.append(changes.filter("NOT _mark"))
         names = self.schema.fieldNames()
         if not parts:
-            return spark.createDataFrame([], self.schema)
+            # The filter tells the planner that there are no rows, so it drops joins with them.
+            return spark.createDataFrame([], self.schema).filter(F.lit(False))
         return reduce(DataFrame.unionByName, [p.select(*names) for p in parts])
 
     def commit(self, spark: SparkSession, batch_id: int, rows: DataFrame, changed: DataFrame | None = None) -> None:

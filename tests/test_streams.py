@@ -148,6 +148,24 @@ def test_a_batch_writes_only_its_own_users(spark, small):
     assert_same(state.current.read(spark).toPandas(), ratings.upsert_ratings(spark, small).toPandas())
 
 
+def test_each_batch_reads_its_events_once(spark, small):
+    state = ratings_stream.RatingStreamState(tempfile.mkdtemp(prefix="reads-"))
+    events = read_table(spark, small, "rating_events")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    for batch_id, rows in enumerate((events, events.filter("user_id < 9"))):
+        before = seen.value
+        ratings_stream._process_batch(state, ("user_stats", "movie_sums"), {}, rows.mapInArrow(counted, rows.schema), batch_id)
+        # The first batch also looks for one valid event before it starts.
+        assert seen.value - before <= rows.count() * (2 if batch_id == 0 else 1)
+    assert_same(state.current.read(spark).toPandas(), ratings.upsert_ratings(spark, small).toPandas())
+
+
 def test_a_read_error_stops_the_batch(spark, small):
     state = ratings_stream.RatingStreamState(tempfile.mkdtemp(prefix="broken-"))
     events = read_table(spark, small, "rating_events")
