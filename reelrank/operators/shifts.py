rating_shifts: keep slices of a movie's ratings small

Symptom: finding the rating shifts of 52 million ratings spilled 392 MB to disk (4.5 GB of memory) with six tasks in a 3 GB heap.
Evidence: all of it came from one stage, which sorted each slice twice and held whole slices, up to a full partition, in two window functions; its largest task took 470 MB.
Fix: slices are cut at 4,096 moments in order of time, which window functions hold without a spillable buffer, and running totals are taken before the join, so one sort serves both.
Effect: at 1 GB of input CPU 586 -> 537 s, shuffle 2.14 -> 2.09 GB, spill 0.07 -> 0.00 GB, read 2.06 -> 1.88 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 974 -> 570 MB; at 6 GB of input CPU 2409 -> 2239 s, shuffle 13.23 -> 12.82 GB, spill 1.09 -> 0.00 GB, read 12.43 -> 11.03 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 1108 -> 570 MB; with hot keys, at 1 GB of input CPU 601 -> 651 s, shuffle 2.12 -> 2.07 GB, spill 0.06 -> 0.00 GB, read 2.02 -> 1.85 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 974 -> 570 MB.

@@ -14,14 +14,17 @@ from reelrank.session import materialize
 
 #: Splits this close to the strongest count as equally strong.
 TOLERANCE = 1e-9
+#: A slice has at most two to this power moments. Window functions hold a whole slice, and up to
+#: 4,096 rows they do so without a buffer that may have to go to disk.
+_SLICE_BITS = 12
 
 
 def _slices(ratings: DataFrame) -> DataFrame:
     """(movie_id, rated_ts, n, total, slice): ratings of each moment; slices follow each other in time."""
     moments = ratings.groupBy("movie_id", "rated_ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    n_slices = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(moments.repartitionByRange(n_slices, "movie_id", "rated_ts")
-                       .withColumn("slice", F.spark_partition_id()), "rating_moments")
+    n_parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(moments.repartitionByRange(n_parts, "movie_id", "rated_ts").sortWithinPartitions("movie_id", "rated_ts")
+                       .withColumn("slice", F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)), "rating_moments")
 
 
 def rating_shifts(ratings: DataFrame) -> DataFrame:
@@ -42,11 +45,14 @@ def rating_shifts(ratings: DataFrame) -> DataFrame:
                       F.coalesce(F.sum("total").over(earlier), F.lit(0.0)).alias("total_start")).join(movies, "movie_id"))
     in_slice = Window.partitionBy("movie_id", "slice")
     before = in_slice.orderBy("rated_ts").rowsBetween(Window.unboundedPreceding, -1)
-    n_before = F.col("n_start") + F.coalesce(F.sum("n").over(before), F.lit(0))
-    total_before = F.col("total_start") + F.coalesce(F.sum("total").over(before), F.lit(0.0))
-    splits = (moments.join(starts, ["movie_id", "slice"])
+    # Summed before the join, so the moments are sorted once for both.
+    running = moments.select("movie_id", "slice", "rated_ts",
+                             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_within"),
+                             F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias("total_within"))
+    splits = (running.join(starts, ["movie_id", "slice"])
               .select("movie_id", "slice", F.col("rated_ts").alias("shifted_at"), "n_all", "total_all", "spread",
-                      n_before.alias("n_before"), total_before.alias("total_before")).where("n_before > 0")
+                      (F.col("n_start") + F.col("n_within")).alias("n_before"),
+                      (F.col("total_start") + F.col("total_within")).alias("total_before")).where("n_before > 0")
               .withColumn("n_after", F.col("n_all") - F.col("n_before"))
               .withColumn("mean_before", F.col("total_before") / F.col("n_before"))
               .withColumn("mean_after", (F.col("total_all") - F.col("total_before")) / F.col("n_after"))

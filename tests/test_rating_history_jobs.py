@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import duck_for
@@ -58,13 +59,24 @@ def test_summaries_of_late_ratings_are_appended(spark):
     assert merged.collect() == quantiles.rating_quantiles(whole, *days).collect()
 
 
-def test_shifts_of_a_movie_spread_over_many_slices(spark):
+def test_slices_are_small_and_follow_each_other_in_time(spark):
+    ratings = spark.range(30_000).selectExpr("1L AS movie_id", "CAST(id % 5 AS DOUBLE) AS rating", "timestamp_seconds(id) AS rated_ts")
+    slices = shifts._slices(ratings).selectExpr("slice", "unix_seconds(rated_ts) AS at").groupBy("slice").agg(
+        F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")).orderBy("slice").collect()
+    assert max(s.n for s in slices) <= 4_096
+    assert [s.first for s in slices] == [0] + [s.last + 1 for s in slices[:-1]] and slices[-1].last == 29_999
+
+
+@pytest.mark.parametrize("slice_bits", [12, 5])
+def test_shifts_of_a_movie_spread_over_many_slices(spark, monkeypatch, slice_bits):
+    monkeypatch.setattr(shifts, "_SLICE_BITS", slice_bits)
     rng = random.Random(4)
     rows = [(1, min(5.0, rng.randint(0, 8) / 2 + (i > 2_200)), START + timedelta(minutes=i // 2)) for i in range(3_000)]
     rows += [(2, float(i % 2), START + timedelta(days=i)) for i in range(4)]  # first and last split tie
     rows += [(3, 4.0, START + timedelta(days=i)) for i in range(5)] + [(4, float(i), START) for i in range(5)]
     rng.shuffle(rows)
-    got = {r.movie_id: r for r in shifts.rating_shifts(spark.createDataFrame(rows + [(2, 5.0, None)], RATINGS)).collect()}
+    odd = [(2, 5.0, None), (None, 1.0, START), (None, 4.0, START + timedelta(days=1))]
+    got = {r.movie_id: r for r in shifts.rating_shifts(spark.createDataFrame(rows + odd, RATINGS)).collect()}
     assert got.keys() == {1, 2}
     for movie, row in got.items():
         own = sorted((t, r) for m, r, t in rows if m == movie)
